@@ -41,3 +41,30 @@ def bucketed_rank(
         .withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("long"))
         .drop("_bucket", "_offset")
     )
+
+
+def bucketed_prefix_sums(
+    df: DataFrame,
+    key: str,
+    sums: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``<c>_cum`` (inclusive running sum of ``c`` in ``key`` order) for each of ``sums``.
+
+    ``key`` lies in [0, 1) and is unique per row.  Bucket totals (at most
+    ``buckets`` rows) are broadcast as offsets, so the running sums are computed
+    by many parallel windows instead of one.
+    """
+    bucket = F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int")
+    tagged = df.withColumn("_bucket", bucket)
+    totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # The totals table has one row per non-empty bucket, so this window is small.
+    offsets = totals.select(
+        "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
+    )
+    within = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_bucket")
+    for c in sums:
+        out = out.withColumn(f"{c}_cum", F.sum(c).over(within) + F.col(f"_o_{c}"))
+    return out.drop("_bucket", *[f"_o_{c}" for c in sums])

@@ -109,3 +109,146 @@ def cohort_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits of the patients of a previously exported visit sheet."""
     chosen = read_table(spark, root, "visit_sheet").select("PatientID")
     return visit_ops.cohort_visits(visit_table(spark, root), chosen)
+
+
+# Scoring and explanation --------------------------------------------------------
+
+from ..operators import explain, metrics
+from ..operators.scoring import SCORED_COLUMNS, LinearScorer
+from ..session import new_output_dir
+
+_SCORED: dict[tuple[str, str, int], str] = {}
+
+
+def load_scorer(spark: SparkSession, root: str, model_id: int | None = None) -> LinearScorer:
+    return LinearScorer.load(read_table(spark, root, "risk_models"), read_table(spark, root, "model_features"), model_id)
+
+
+def score(spark: SparkSession, root: str, scorer: LinearScorer, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every visit of ``root`` lazily (no table written)."""
+    numbered = visit_ops.number_visits(visit_table(spark, root))
+    return scorer.score(numbered, keep=keep)
+
+
+def write_scored(spark: SparkSession, root: str, scorer: LinearScorer, out: str | None = None) -> str:
+    """Score every visit and write the scored table; returns its folder.
+
+    The written table carries ``Age`` beside the scored columns, for the
+    projections that report age.  Within one session a data folder and scorer
+    are scored once and the written table is reused.
+    """
+    key = (spark.sparkContext.applicationId, root, scorer.model_id)
+    if out is None and key in _SCORED:
+        return _SCORED[key]
+    target = out or new_output_dir(spark, f"scored-{scorer.model_id}")
+    score(spark, root, scorer, keep=("Age",)).write.mode("overwrite").parquet(target)
+    if out is None:
+        _SCORED[key] = target
+    return target
+
+
+def scored_table(spark: SparkSession, root: str, model_id: int | None = None) -> tuple[DataFrame, LinearScorer]:
+    """The written scored table of ``root`` for one scorer, and the scorer."""
+    scorer = load_scorer(spark, root, model_id)
+    return spark.read.parquet(write_scored(spark, root, scorer)), scorer
+
+
+def score_visits(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return scored.select(*SCORED_COLUMNS)
+
+
+def denormalize(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.denormalize(scored, scorer)
+
+
+def adaptive_feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.adaptive_feature_importance(scored, scorer)
+
+
+def feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.feature_importance(scored, scorer)
+
+
+def risk_curve(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.risk_curve(scored, scorer)
+
+
+def top_features(spark: SparkSession, root: str, model_id: int | None = None, k: int = 3, time_index: int = -1) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.top_features(scored, scorer, k=k, time_index=time_index)
+
+
+def counterfactual_advice(
+    spark: SparkSession, root: str, model_id: int | None = None, direction: str = "min", time_index: int = -1
+) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return explain.counterfactual_advice(scored, scorer, direction=direction, time_index=time_index)
+
+
+def bin_values(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    binned, _, _ = explain.bin_values(scored, scorer, feature)
+    return binned.select("PatientID", "RecordTime", "value", "band", "value_bin", "value_upper", "attention_bin")
+
+
+def risk_value_histogram(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    binned, lo, hi = explain.bin_values(scored, scorer, feature)
+    return explain.risk_value_histogram(binned, lo, hi)
+
+
+def attention_by_value(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    binned, lo, hi = explain.bin_values(scored, scorer, feature)
+    return explain.attention_by_value(binned, lo, hi)
+
+
+def risk_value_attention_histogram(
+    spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age"
+) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    binned, _, _ = explain.bin_values(scored, scorer, feature)
+    return explain.risk_value_attention_histogram(binned)
+
+
+def static_dynamic_split(spark: SparkSession, root: str, model_id: int | None = None, demo_dim: int = 2) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return explain.static_dynamic_split(scored, demo_dim)
+
+
+def to_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return explain.to_sequences(scored)
+
+
+def unpad_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    return explain.unpad_sequences(to_sequences(spark, root, model_id))
+
+
+def task_loss(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return metrics.task_loss(scored, metrics.scorer_tasks(scorer))
+
+
+def evaluate_outcome(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return metrics.evaluate_outcome(scored)
+
+
+def evaluate_los(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return metrics.evaluate_los(scored)
+
+
+def variable_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    scored, scorer = scored_table(spark, root, model_id)
+    return metrics.variable_importance(scored, scorer)
+
+
+def los_info(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.los_info(visit_table(spark, root))
