@@ -47,11 +47,14 @@ def bucketed_prefix_sums(
     df: DataFrame,
     key: str,
     sums: Sequence[str],
+    order: Sequence[Column] | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Add ``<c>_cum`` (inclusive running sum of ``c`` in ``key`` order) for each of ``sums``.
+    """Add ``<c>_cum`` (inclusive running sum of ``c`` in ``order``) for each of ``sums``.
 
-    ``key`` lies in [0, 1) and is unique per row.  Bucket totals (at most
+    ``key`` lies in [0, 1) and never decreases along ``order`` (by default
+    ``key`` itself, which must then be unique per row); it only assigns
+    buckets, while ``order`` sorts rows within a bucket.  Bucket totals (at most
     ``buckets`` rows) are broadcast as offsets, so the running sums are computed
     by many parallel windows instead of one.
     """
@@ -63,7 +66,7 @@ def bucketed_prefix_sums(
     offsets = totals.select(
         "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums]
     )
-    within = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_bucket").orderBy(*(order or [F.col(key)])).rowsBetween(Window.unboundedPreceding, 0)
     out = tagged.join(F.broadcast(offsets), "_bucket")
     for c in sums:
         out = out.withColumn(f"{c}_cum", F.sum(c).over(within) + F.col(f"_o_{c}"))
