@@ -25,16 +25,21 @@ def bucketed_rank(
     strata: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     out: str = "rank",
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the 1-based rank of each row by ``(key, *tiebreak)`` within its stratum.
 
-    ``key`` must lie in [0, 1).  Ranks are exact and do not depend on partitioning.
+    ``key`` must lie in [0, 1).  Ranks are exact and do not depend on
+    partitioning.  With ``total_out``, also add the stratum's row count.
     """
     bucket: Column = F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*strata).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(*strata, "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    extra = [F.sum("_n").over(Window.partitionBy(*strata)).alias(total_out)] if total_out else []
+    offsets = counts.select(
+        *strata, "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"), *extra
+    )
     within = Window.partitionBy(*strata, "_bucket").orderBy(key, *tiebreak)
     return (
         tagged.join(F.broadcast(offsets), [*strata, "_bucket"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prepare, visits as visit_ops
+from ..session import new_output_dir
 from ..sources.tables import RawTables, read_table
 
 
@@ -19,12 +20,36 @@ def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables.load(spark, root)
 
 
-def visit_table(spark: SparkSession, root: str) -> DataFrame:
-    """The merged visit table built from the raw deliveries in ``root``."""
+_VISITS: dict[tuple[str, str], str] = {}
+
+
+def build_visit_table(spark: SparkSession, root: str) -> DataFrame:
+    """The merged visit table of ``root`` as a lazy plan (nothing written)."""
     raw = _raw(spark, root)
     return prepare.build_visits(raw.labs, raw.events, raw.targets)
 
 
+def write_visit_table(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Build the merged visit table and write it; returns its folder.
+
+    Within one session each data folder is built once and the written table
+    is reused by every later job, which also cuts their lineage.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if out is None and key in _VISITS:
+        return _VISITS[key]
+    target = out or new_output_dir(spark, "visits")
+    build_visit_table(spark, root).write.mode("overwrite").parquet(target)
+    if out is None:
+        _VISITS[key] = target
+    return target
+
+
+def visit_table(spark: SparkSession, root: str) -> DataFrame:
+    """The written merged visit table of ``root``."""
+    return spark.read.parquet(write_visit_table(spark, root))
+
+
 # Preparation -----------------------------------------------------------------
 
 
@@ -115,8 +140,6 @@ def cohort_visits(spark: SparkSession, root: str) -> DataFrame:
 
 from ..operators import explain, metrics
 from ..operators.scoring import SCORED_COLUMNS, LinearScorer
-from ..session import new_output_dir
-
 _SCORED: dict[tuple[str, str, int], str] = {}
 
 
@@ -252,3 +275,168 @@ def variable_importance(spark: SparkSession, root: str, model_id: int | None = N
 
 def los_info(spark: SparkSession, root: str) -> DataFrame:
     return metrics.los_info(visit_table(spark, root))
+
+
+# Visit sheets ---------------------------------------------------------------------
+
+from ..functions.dates import DEFAULT_ZONE, instant_to_date
+from ..operators import features as feature_ops
+from ..operators import profile as profile_ops
+from ..operators import split as split_ops
+from ..operators import validate as validate_ops
+from ..session import path_join
+from ..sources import export as export_ops
+from ..sources import sheet as sheet_ops
+
+
+def _sheet(spark: SparkSession, root: str) -> DataFrame:
+    return sheet_ops.read_standard_tables(read_table(spark, root, "visit_sheet"))
+
+
+def typed_sheet(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, sheet_ops.SheetTypes]:
+    reloaded = _sheet(spark, root)
+    types = sheet_ops.decide_types(reloaded)
+    return sheet_ops.type_sheet(reloaded, types, zone), types
+
+
+def read_standard_tables(spark: SparkSession, root: str) -> DataFrame:
+    return _sheet(spark, root)
+
+
+def visit_date(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    texts = read_table(spark, root, "visit_sheet").select("RecordTime").distinct()
+    return texts.select("RecordTime", instant_to_date("RecordTime", zone).alias("visit_date"))
+
+
+def infer_numeric_columns(spark: SparkSession, root: str, pattern: str = sheet_ops.NUMERIC_PATTERN) -> DataFrame:
+    return sheet_ops.infer_numeric_columns(_sheet(spark, root), pattern)
+
+
+def _first_targets(spark: SparkSession, root: str) -> DataFrame:
+    return prepare.dedup_target(read_table(spark, root, "visit_targets"))
+
+
+def attach_target(spark: SparkSession, root: str) -> DataFrame:
+    typed, _ = typed_sheet(spark, root)
+    kept = sheet_ops.attach_target(sheet_ops.labels_as_numbers(typed), _first_targets(spark, root))
+    return kept.select("PatientID", "RecordTime", "Outcome", "LOS")
+
+
+def append_target_columns(spark: SparkSession, root: str) -> DataFrame:
+    typed, _ = typed_sheet(spark, root)
+    return sheet_ops.append_target_columns(sheet_ops.labels_as_numbers(typed), _first_targets(spark, root))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    typed, types = typed_sheet(spark, root)
+    return profile_ops.profile_sheet(typed, types.numeric, types.text)
+
+
+def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
+    """Saved sheet to labelled, typed rows split 80/20 into train and valid."""
+    typed, types = typed_sheet(spark, root)
+    kept = sheet_ops.attach_target(sheet_ops.labels_as_numbers(typed), _first_targets(spark, root))
+    skip = {"PatientID", "RecordTime", "Outcome", "LOS"}
+    numeric = [c for c in types.numeric if c not in skip]
+    text = [c for c in types.text if c not in skip]
+    feats = F.map_from_arrays(F.array(*[F.lit(c) for c in numeric]), F.array(*[F.col(c) for c in numeric])) if numeric else F.create_map().cast("map<string,double>")
+    texts = F.map_from_arrays(F.array(*[F.lit(c) for c in text]), F.array(*[F.col(c) for c in text])) if text else F.create_map().cast("map<string,string>")
+    rows = kept.select("PatientID", "RecordTime", "Outcome", "LOS", feats.alias("features"), texts.alias("text_features"))
+    return split_ops.split_rows(rows, ratio=ratio, seed=seed)
+
+
+# Profiles and splits ------------------------------------------------------------
+
+
+def profile_visits(spark: SparkSession, root: str) -> DataFrame:
+    return profile_ops.profile_visits(visit_table(spark, root))
+
+
+def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return profile_ops.profile_visits(visit_table(spark, root), approx=True)
+
+
+def split_patients(
+    spark: SparkSession, root: str, train_size: float = 70, val_size: float = 10, test_size: float = 20, seed: int = 42
+) -> DataFrame:
+    return split_ops.split_patients(visit_table(spark, root), train_size, val_size, test_size, seed)
+
+
+def split_visit_dataset(
+    spark: SparkSession, root: str, train_size: float = 70, val_size: float = 10, test_size: float = 20,
+    seed: int = 42, out: str | None = None,
+) -> DataFrame:
+    """Visits with their patient's split, written as train, val and test tables (one folder per split)."""
+    split_ops.check_sizes(train_size, val_size, test_size)
+    visits = visit_table(spark, root)
+    splits = split_ops.split_patients(visits, train_size, val_size, test_size, seed)
+    target = out or new_output_dir(spark, "split-visits")
+    split_ops.split_visits(visits, splits).write.mode("overwrite").partitionBy("split").parquet(target)
+    return spark.read.parquet(target).select("PatientID", "RecordTime", "split")
+
+
+def split_rows(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
+    return split_ops.split_rows(visit_table(spark, root), ratio, seed).select("PatientID", "RecordTime", "split")
+
+
+def split_rows_exact(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
+    return split_ops.split_rows_exact(visit_table(spark, root), ratio, seed).select("PatientID", "RecordTime", "split")
+
+
+def weighted_patient_sample(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    return split_ops.weighted_patient_sample(visit_table(spark, root), n=n, seed=seed)
+
+
+def cohort_difference(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    visits = visit_table(spark, root)
+    return split_ops.cohort_difference(visits, split_ops.weighted_patient_sample(visits, n=n, seed=seed))
+
+
+# Features -----------------------------------------------------------------------
+
+
+def feature_catalogue(spark: SparkSession, root: str) -> list[str]:
+    raw = _raw(spark, root)
+    return feature_ops.catalogue_order(prepare.list_features(raw.labs, raw.events))
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    return feature_ops.assemble_features(visit_table(spark, root), feature_catalogue(spark, root))
+
+
+def standardize(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """z-scores of every visit and feature; the fitted statistics are written beside the job's output."""
+    visits = visit_table(spark, root)
+    names = feature_ops.visit_feature_names(visits)
+    stats_df = feature_ops.fit_statistics(visits, names)
+    target = out or new_output_dir(spark, "standardize")
+    stats_df.write.mode("overwrite").parquet(path_join(target, "statistics"))
+    stats = [(r.feature, r.mean, r.std) for r in spark.read.parquet(path_join(target, "statistics")).collect()]
+    return feature_ops.standardize(visits, names, stats)
+
+
+# Export and validation -----------------------------------------------------------
+
+
+def export_standard_tables(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
+    raw = _raw(spark, root)
+    catalogue = prepare.list_features(raw.labs, raw.events).collect()
+    lab_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.LABTEST]
+    ev_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.EVENTS]
+    feature_ops._checked(lab_names + ev_names)
+    lab_wide = prepare.pivot_observations(prepare.dedup_observations(raw.labs))
+    ev_wide = prepare.pivot_observations(prepare.dedup_observations(raw.events))
+    target = out or new_output_dir(spark, "standard-tables")
+    report = export_ops.export_standard_tables(
+        target, (lab_wide, lab_names), (ev_wide, ev_names), prepare.dedup_target(raw.targets).drop("batch_id", "line_no"),
+        visit_table(spark, root), zone,
+    )
+    return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
+
+
+def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Report unusable raw rows; the report is written as a quarantine table."""
+    raw = _raw(spark, root)
+    target = out or new_output_dir(spark, "quarantine")
+    validate_ops.validate_raw_inputs(raw.labs, raw.events, raw.targets).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
