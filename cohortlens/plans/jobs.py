@@ -440,3 +440,157 @@ def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None)
     target = out or new_output_dir(spark, "quarantine")
     validate_ops.validate_raw_inputs(raw.labs, raw.events, raw.targets).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Models -----------------------------------------------------------------------------
+
+from ..ml import pipelines as ml_pipelines
+from ..ml.network import NetworkSpec
+from ..ml.trainer import save_model
+from ..operators.scoring import LOS as LOS_TASK, MULTITASK as MULTITASK_TASK, OUTCOME as OUTCOME_TASK
+
+
+def _model_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    visits = visit_table(spark, root)
+    names = feature_catalogue(spark, root)
+    splits = split_ops.split_patients(visits)
+    return ml_pipelines.visit_rows(visits, names, splits), names
+
+
+def train_mlp(
+    spark: SparkSession, root: str, model_type: str = "MLP", activation: str = "relu", epochs: int = 20,
+    out: str | None = None,
+) -> DataFrame:
+    """Fit an outcome network on train patients; risk of every labelled test visit. The model is saved."""
+    rows, names = _model_rows(spark, root)
+    spec = ml_pipelines.network_spec(model_type, len(names), activation, names=tuple(names))
+    fitted = ml_pipelines.fit_network(rows, spec, epochs)
+    save_model(spark, out or new_output_dir(spark, f"model-{model_type}"), fitted.spec, fitted.params, fitted.extra())
+    test = rows.where((F.col("split") == split_ops.TEST) & F.col("Outcome").isNotNull())
+    return fitted.transform(test).select("PatientID", "RecordTime", "risk")
+
+
+def train_dropout_mlp(
+    spark: SparkSession, root: str, activation: str = "relu", dropout: float = 0.5, lr: float = 1e-3,
+    epochs: int = 20, out: str | None = None,
+) -> DataFrame:
+    """Fit the 50-50-50 dropout network for outcome; risk of every labelled test visit."""
+    rows, names = _model_rows(spark, root)
+    spec = ml_pipelines.network_spec("dropout_mlp", len(names), activation, dropout=dropout, lr=lr, names=tuple(names))
+    fitted = ml_pipelines.fit_network(rows, spec, epochs)
+    save_model(spark, out or new_output_dir(spark, "model-dropout-mlp"), fitted.spec, fitted.params, fitted.extra())
+    test = rows.where((F.col("split") == split_ops.TEST) & F.col("Outcome").isNotNull())
+    return fitted.transform(test).select("PatientID", "RecordTime", "risk")
+
+
+def train_regressor(
+    spark: SparkSession, root: str, label: str = "LOS", model_type: str = "MLP", epochs: int = 20,
+    out: str | None = None,
+) -> DataFrame:
+    """Fit a stay regressor (linear output) on train patients; prediction for every test visit with a label."""
+    rows, names = _model_rows(spark, root)
+    if label != "LOS":
+        rows = rows.drop("LOS").withColumnRenamed(label, "LOS")
+    spec = ml_pipelines.network_spec(model_type, len(names), risk_head=False, los_head=True, names=tuple(names))
+    fitted = ml_pipelines.fit_network(rows, spec, epochs)
+    save_model(spark, out or new_output_dir(spark, f"model-regressor-{model_type}"), fitted.spec, fitted.params, fitted.extra())
+    test = rows.where((F.col("split") == split_ops.TEST) & F.col("LOS").isNotNull())
+    return fitted.transform(test).select("PatientID", "RecordTime", "los_pred")
+
+
+def _multitask_spec(names: list[str], task: str) -> NetworkSpec:
+    if task not in (OUTCOME_TASK, LOS_TASK, MULTITASK_TASK):
+        raise ValueError(f"unknown task {task!r}")
+    return NetworkSpec(
+        n_in=len(names), hidden=(32,), activation="relu", gate=True,
+        risk_head=task in (OUTCOME_TASK, MULTITASK_TASK), los_head=task in (LOS_TASK, MULTITASK_TASK),
+        lr=1e-3, weight_decay=0.01, names=tuple(names),
+    )
+
+
+def _scored_from_network(rows: DataFrame, fitted) -> DataFrame:
+    numbered = visit_ops.number_visits(rows)
+    scored = fitted.transform(numbered)
+    risk = F.col("risk") if fitted.spec.risk_head else F.lit(None).cast("double")
+    los = F.col("los_pred") if fitted.spec.los_head else F.lit(None).cast("double")
+    return scored.select(
+        "PatientID", "RecordTime", "visit_index", F.col("Outcome").cast("double").alias("Outcome"),
+        F.col("LOS").cast("double").alias("LOS"), F.col("x").alias("z"), "missing", risk.alias("risk"),
+        los.alias("los_pred"), "embedding", "attention",
+    )
+
+
+def train_multitask(
+    spark: SparkSession, root: str, task: str = "multitask", epochs: int = 20, out: str | None = None
+) -> DataFrame:
+    """Fit the attention-gated network; write and return the scored table of every visit."""
+    rows, names = _model_rows(spark, root)
+    fitted = ml_pipelines.fit_network(rows, _multitask_spec(names, task), epochs)
+    target = out or new_output_dir(spark, f"model-multitask-{task}")
+    save_model(spark, path_join(target, "model"), fitted.spec, fitted.params, fitted.extra())
+    _scored_from_network(rows, fitted).write.mode("overwrite").parquet(path_join(target, "scored"))
+    return spark.read.parquet(path_join(target, "scored"))
+
+
+def select_best_epoch(
+    spark: SparkSession, root: str, main_metric: str = "auprc", task: str = "multitask", epochs: int = 20,
+    out: str | None = None,
+) -> DataFrame:
+    """Validate after every epoch on 'val' patients and keep the model of the best epoch."""
+    if main_metric not in ("auprc", "auroc", "mse", "mae"):
+        raise ValueError(f"unknown main metric {main_metric!r}")
+    rows, names = _model_rows(spark, root)
+    val = rows.where(F.col("split") == split_ops.VAL)
+    values: list[tuple[int, float | None]] = []
+    kept: dict = {}
+
+    def on_epoch(epoch, fitted):
+        value = ml_pipelines.epoch_metric(fitted.transform(val), main_metric)
+        values.append((epoch, value))
+        if ml_pipelines.best_epoch(values, main_metric) == epoch:
+            kept["fitted"] = (fitted.spec, {k: v.copy() for k, v in fitted.params.items()}, fitted.extra())
+
+    ml_pipelines.fit_network(rows, _multitask_spec(names, task), epochs, on_epoch=on_epoch)
+    best = ml_pipelines.best_epoch(values, main_metric)
+    if "fitted" in kept:
+        spec, params, extra = kept["fitted"]
+        save_model(spark, out or new_output_dir(spark, "model-best-epoch"), spec, params, {**extra, "epoch": best})
+    return spark.createDataFrame(
+        [(e, v, e == best) for e, v in values], "epoch int, value double, best boolean"
+    )
+
+
+def _sheet_training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    prepared = prepare_training_data(spark, root)
+    names = sorted(prepared.select(F.explode(F.map_keys("features"))).distinct().rdd.map(lambda r: r[0]).collect())
+    rows = prepared.select(
+        "PatientID", "RecordTime", "Outcome", "LOS", "split",
+        F.array(*[F.col("features")[n] for n in names]).cast("array<double>").alias("features"),
+    )
+    return rows, names
+
+
+def _train_and_evaluate(spark, root, model_type, activation, dropout, lr, epochs, out):
+    rows, names = _sheet_training_rows(spark, root)
+    spec = ml_pipelines.network_spec(model_type, len(names), activation, dropout=dropout, lr=lr, names=tuple(names))
+    fitted = ml_pipelines.fit_network(rows, spec, epochs, train_split=split_ops.TRAIN)
+    save_model(spark, out or new_output_dir(spark, f"model-sheet-{model_type}"), fitted.spec, fitted.params, fitted.extra())
+    valid = rows.where((F.col("split") == split_ops.VALID) & F.col("Outcome").isNotNull())
+    report = metrics.evaluate_outcome(fitted.transform(valid))
+    keep = ["auroc", "auprc", "gini", "logloss", "mse", "rmse", "mean_per_class_error"]
+    return report.where(F.col("metric").isin(keep))
+
+
+def train_and_evaluate_mlp(
+    spark: SparkSession, root: str, activation: str = "relu", epochs: int = 20, out: str | None = None
+) -> DataFrame:
+    """From the saved sheet: fit a 50-50 network on train rows, report metrics on valid rows."""
+    return _train_and_evaluate(spark, root, "MLP", activation, None, 1e-3, epochs, out)
+
+
+def train_and_evaluate_dropout_mlp(
+    spark: SparkSession, root: str, activation: str = "relu", dropout: float = 0.5, lr: float = 1e-3,
+    epochs: int = 20, out: str | None = None,
+) -> DataFrame:
+    """From the saved sheet: fit a 50-50-50 dropout network on train rows, report metrics on valid rows."""
+    return _train_and_evaluate(spark, root, "dropout_mlp", activation, dropout, lr, epochs, out)
