@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import metrics
-from ..operators.features import assemble_features
+from ..operators.features import value_of
 from .network import NetworkSpec
 from .trainer import DataParallelTrainer, fit_input_statistics, score, standardized
 
@@ -44,12 +44,11 @@ def network_spec(
 
 def visit_rows(visits: DataFrame, names: list[str], splits: DataFrame) -> DataFrame:
     """Every visit with its feature vector, labels and its patient's split."""
-    feats = assemble_features(visits.withColumn("_all", F.lit(1)), names, label="_all").drop("label")
-    labels = visits.select("PatientID", "RecordTime", "Outcome", "LOS")
-    return (
-        feats.join(labels, ["PatientID", "RecordTime"])
-        .join(splits.select("PatientID", "split"), "PatientID")
+    feats = visits.select(
+        "PatientID", "RecordTime", "Outcome", "LOS",
+        F.array(*[value_of(n).cast("double") for n in names]).alias("features"),
     )
+    return feats.join(splits.select("PatientID", "split"), "PatientID")
 
 
 def with_inputs(rows: DataFrame, stats) -> DataFrame:

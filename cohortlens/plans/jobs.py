@@ -594,3 +594,23 @@ def train_and_evaluate_dropout_mlp(
 ) -> DataFrame:
     """From the saved sheet: fit a 50-50-50 dropout network on train rows, report metrics on valid rows."""
     return _train_and_evaluate(spark, root, "dropout_mlp", activation, dropout, lr, epochs, out)
+
+
+# Embedding projections -------------------------------------------------------------
+
+from ..operators import embedding as embedding_ops
+
+
+def embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return embedding_ops.embedding_pca(scored, dimension, target)
+
+
+def cohort_embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return embedding_ops.cohort_embedding_pca(scored, dimension, target)
+
+
+def embedding_tsne(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return embedding_ops.embedding_tsne(scored, dimension, target)
