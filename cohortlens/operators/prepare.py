@@ -127,7 +127,17 @@ def merge_tables(lab_first: DataFrame, event_first: DataFrame, target_first: Dat
     :func:`dedup_target`.  Null dates of one patient match each other.  The
     result is hash-partitioned by PatientID and nothing is filled.
     """
-    rows = _long_rows(lab_first, event_first, target_first).repartition("PatientID")
+    return visits_from_first_rows(_long_rows(lab_first, event_first, target_first))
+
+
+def visits_from_first_rows(rows: DataFrame) -> DataFrame:
+    """Per-visit aggregation of first readings (``_src`` 0 lab, 1 event, 2 target).
+
+    ``rows`` holds PatientID, RecordTime, _src, Name, Value, Outcome, LOS with
+    one row per visit, source and name.  The result is hash-partitioned by
+    PatientID and nothing is filled.
+    """
+    rows = rows.repartition("PatientID")
     src, name = F.col("_src"), F.col("Name")
     return rows.groupBy("PatientID", "RecordTime").agg(
         F.max(F.when(src == 2, F.col("Outcome"))).alias("Outcome"),
@@ -195,6 +205,44 @@ def parse_record_times(*raws: DataFrame) -> DataFrame:
     return distinct.select("RecordTime", visit_date("RecordTime").alias("visit_date"))
 
 
+def raw_rows(labs: DataFrame, events: DataFrame, targets: DataFrame) -> DataFrame:
+    """All raw rows in one shape for incremental merging: ``_src`` 0 lab, 1 event, 2 target."""
+    null_d = F.lit(None).cast("double")
+    cols = ["batch_id", "line_no", "PatientID", "RecordTime"]
+    obs = [
+        df.select(F.lit(i).alias("_src"), *cols, "Name", "Value", F.lit(None).cast("int").alias("Outcome"), null_d.alias("LOS"))
+        for i, df in ((0, labs), (1, events))
+    ]
+    tgt = targets.select(F.lit(2).alias("_src"), *cols, F.lit(None).cast("string").alias("Name"), null_d.alias("Value"), "Outcome", "LOS")
+    return obs[0].unionByName(obs[1]).unionByName(tgt)
+
+
+def first_rows(raw: DataFrame) -> DataFrame:
+    """First reading per visit, source and name (target: per visit) of :func:`raw_rows` rows.
+
+    The result has one row per key with its ``batch_id`` and ``line_no``, so
+    it can be merged again with later rows: the minimum of minimums is the
+    minimum, and replaying rows changes nothing.
+    """
+    usable = raw.where((F.col("_src") == 2) | F.col("Name").isNotNull()).select(
+        "PatientID", visit_date("RecordTime").alias("RecordTime"), "_src", "Name",
+        "batch_id", "line_no", clean_value("Value").alias("Value"), "Outcome", clean_value("LOS").alias("LOS"),
+    )
+    return merge_first_rows(usable)
+
+
+def merge_first_rows(rows: DataFrame) -> DataFrame:
+    """Keep the least (batch_id, line_no) row per (PatientID, RecordTime, _src, Name)."""
+    first = rows.groupBy("PatientID", "RecordTime", "_src", "Name").agg(
+        F.min(F.struct("batch_id", "line_no", "Value", "Outcome", "LOS")).alias("_f")
+    )
+    return first.select(
+        "PatientID", "RecordTime", "_src", "Name", F.col("_f.batch_id").alias("batch_id"),
+        F.col("_f.line_no").alias("line_no"), F.col("_f.Value").alias("Value"),
+        F.col("_f.Outcome").alias("Outcome"), F.col("_f.LOS").alias("LOS"),
+    )
+
+
 def read_raw_tables(labs: DataFrame, events: DataFrame, targets: DataFrame) -> DataFrame:
     """All raw rows under one long schema, tagged by source, repeats included.
 

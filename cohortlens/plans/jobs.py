@@ -614,3 +614,28 @@ def cohort_embedding_pca(spark: SparkSession, root: str, model_id: int | None =
 def embedding_tsne(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.embedding_tsne(scored, dimension, target)
+
+
+# Incremental visit table -------------------------------------------------------------
+
+from ..streaming import visits as streaming_visits
+from ..streaming.store import VisitStore
+
+
+def upsert_visit_batches(
+    spark: SparkSession, root: str, store_root: str | None = None, max_deliveries: int | None = None,
+    max_runs: int | None = None,
+) -> DataFrame:
+    """Merge pending deliveries into a saved visit table, run after run, and return the table.
+
+    Each run merges up to ``max_deliveries`` pending deliveries; runs repeat
+    until nothing is pending (or ``max_runs`` is reached).
+    """
+    raw = _raw(spark, root)
+    target = store_root or new_output_dir(spark, "visit-store")
+    runs = 0
+    while max_runs is None or runs < max_runs:
+        runs += 1
+        if streaming_visits.upsert_visit_batches(spark, raw.labs, raw.events, raw.targets, target, max_deliveries) == 0:
+            break
+    return VisitStore(spark, target).visits()
