@@ -639,3 +639,20 @@ def upsert_visit_batches(
         if streaming_visits.upsert_visit_batches(spark, raw.labs, raw.events, raw.targets, target, max_deliveries) == 0:
             break
     return VisitStore(spark, target).visits()
+
+
+# Neighbours ---------------------------------------------------------------------------
+
+from ..operators import neighbours as neighbour_ops
+
+
+def nearest_patients(spark: SparkSession, root: str, model_id: int | None = None, topk: int = 6) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return neighbour_ops.nearest_patients(neighbour_ops.last_embeddings(scored), topk)
+
+
+def similar_patients(
+    spark: SparkSession, root: str, model_id: int | None = None, n_clu: int = 10, topk: int = 6
+) -> DataFrame:
+    scored, _ = scored_table(spark, root, model_id)
+    return neighbour_ops.similar_patients(scored, n_clu, topk)
