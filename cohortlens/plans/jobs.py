@@ -656,3 +656,30 @@ def similar_patients(
 ) -> DataFrame:
     scored, _ = scored_table(spark, root, model_id)
     return neighbour_ops.similar_patients(scored, n_clu, topk)
+
+
+# Whole-cohort explanation ----------------------------------------------------------------
+
+
+def explain_cohort(spark: SparkSession, root: str, model_id: int | None = None, out: str | None = None) -> DataFrame:
+    """Score every patient once and write importance, risk curves, advice and projections.
+
+    Every report reads the same written scored table.  Returns one row per
+    written report with its folder and row count.
+    """
+    scored, scorer = scored_table(spark, root, model_id)
+    target = out or new_output_dir(spark, "explain-cohort")
+    reports = {
+        "feature_importance": explain.feature_importance(scored, scorer),
+        "risk_curve": explain.risk_curve(scored, scorer),
+        "top_features": explain.top_features(scored, scorer),
+        "embedding_pca": embedding_ops.embedding_pca(scored),
+    }
+    if scorer.has_risk:
+        reports["counterfactual_advice"] = explain.counterfactual_advice(scored, scorer)
+    written = []
+    for name, df in reports.items():
+        folder = path_join(target, name)
+        df.write.mode("overwrite").parquet(folder)
+        written.append((name, folder, spark.read.parquet(folder).count()))
+    return spark.createDataFrame(written, "report string, path string, row_count bigint")
