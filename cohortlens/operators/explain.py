@@ -99,13 +99,20 @@ def counterfactual_advice(
     means = scorer.means_array()
     stds = scorer.stds_array()
     i = F.col("_f.i")
-    z0 = F.col("z")[i]
-    w = weights[i]
     logit = scorer.linear(F.col("z"), scorer.risk_weights(), scorer.risk_bias)
-    rest = logit - w * z0
+    # Everything a candidate needs is computed once per row before the grid.
+    staged = rows.select(
+        "PatientID", "risk", "_pos", F.col("_f.feature").alias("feature"),
+        F.col("z")[i].alias("_z0"), weights[i].alias("_w"), means[i].alias("_mean"), stds[i].alias("_std"),
+        logit.alias("_logit"),
+    )
+    z0, w = F.col("_z0"), F.col("_w")
     c = F.least(F.greatest(z0, F.lit(-3.0)), F.lit(3.0))
-    lo = F.greatest(F.lit(-3.0), c - 1)
-    hi = F.least(F.lit(3.0), c + 1)
+    bounded = staged.select(
+        "*", (F.col("_logit") - w * z0).alias("_rest"),
+        F.greatest(F.lit(-3.0), c - 1).alias("_lo"), F.least(F.lit(3.0), c + 1).alias("_hi"),
+    )
+    lo, hi, rest = F.col("_lo"), F.col("_hi"), F.col("_rest")
     steps = F.sequence(F.lit(0), F.lit(ADVICE_STEPS))
 
     def candidate(j):
@@ -113,15 +120,16 @@ def counterfactual_advice(
         r = F.lit(1.0) / (F.lit(1.0) + F.exp(-(rest + w * zc)))
         return F.struct((F.lit(sign) * r).alias("key"), F.abs(zc - z0).alias("move"), zc.alias("z"), r.alias("risk"))
 
-    best = F.array_min(F.transform(steps, candidate))
-    return rows.select(
+    best = bounded.select("*", F.array_min(F.transform(steps, candidate)).alias("_best"))
+    b = F.col("_best")
+    return best.select(
         "PatientID",
         (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_f.feature").alias("feature"),
-        (z0 * stds[i] + means[i]).alias("old_value"),
-        (best["z"] * stds[i] + means[i]).alias("new_value"),
+        "feature",
+        (z0 * F.col("_std") + F.col("_mean")).alias("old_value"),
+        (b["z"] * F.col("_std") + F.col("_mean")).alias("new_value"),
         F.col("risk").alias("old_risk"),
-        best["risk"].alias("new_risk"),
+        b["risk"].alias("new_risk"),
     )
 
 

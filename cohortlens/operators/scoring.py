@@ -142,18 +142,27 @@ class LinearScorer:
             z_arr.alias("z"), miss.alias("missing"), *keep,
         )
         z = F.col("z")
-        weights = F.array(*[F.lit(float(w)) for w in self.contribution_weights()]) if self.features else F.array().cast("array<double>")
-        emb = F.zip_with(z, weights, lambda a, b: a * b)
+        n = len(self.features)
+        weights = self.contribution_weights()
+        emb = F.array(*[F.lit(float(w)) * z[i] for i, w in enumerate(weights)]) if n else F.array().cast("array<double>")
         scored = staged.select(
             "PatientID", "RecordTime", "visit_index", "Outcome", "LOS", "z", "missing",
             self.risk_expr(z).alias("risk"), self.los_expr(z).alias("los_pred"), emb.alias("embedding"), *keep,
         )
-        top = F.array_max(F.transform("embedding", lambda c: F.abs(c)))
-        expo = F.transform("embedding", lambda c: F.exp(F.abs(c) - top))
-        total = F.aggregate(expo, F.lit(0.0), lambda acc, e: acc + e)
-        return scored.select(
-            *SCORED_COLUMNS[:-1], F.transform(expo, lambda e: e / total).alias("attention"), *keep
-        )
+        if n == 0:
+            return scored.select(*SCORED_COLUMNS[:-1], F.array().cast("array<double>").alias("attention"), *keep)
+        # Softmax of |c| written out per element (the width is known), so it stays in codegen.
+        e = F.col("embedding")
+        top = F.greatest(*[F.abs(e[i]) for i in range(n)]) if n > 1 else F.abs(e[0])
+        with_top = scored.withColumn("_top", top)
+        expo = with_top.withColumn("_e", F.array(*[F.exp(F.abs(e[i]) - F.col("_top")) for i in range(n)]))
+        ex = F.col("_e")
+        total = ex[0]
+        for i in range(1, n):
+            total = total + ex[i]
+        summed = expo.withColumn("_t", total)
+        attention = F.array(*[ex[i] / F.col("_t") for i in range(n)])
+        return summed.select(*SCORED_COLUMNS[:-1], attention.alias("attention"), *keep)
 
     # Helpers for explanation jobs ---------------------------------------------
 
