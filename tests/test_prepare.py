@@ -119,7 +119,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf_dir):
 
 
 def test_one_exchange_by_patient_serves_window(spark, sf_dir):
-    v = number_visits(jobs.build_visits(spark, sf_dir))
+    v = number_visits(jobs.build_visit_table(spark, sf_dir))
     plan = v._jdf.queryExecution().executedPlan().toString()
     # raw labs, events, targets each shuffle once; then one exchange by patient.
     assert plan.count("Exchange") == 4, plan
