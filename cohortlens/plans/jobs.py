@@ -562,7 +562,7 @@ def select_best_epoch(
 
 def _sheet_training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     prepared = prepare_training_data(spark, root)
-    names = sorted(prepared.select(F.explode(F.map_keys("features"))).distinct().rdd.map(lambda r: r[0]).collect())
+    names = sorted(r[0] for r in prepared.select(F.explode(F.map_keys("features"))).distinct().collect())
     rows = prepared.select(
         "PatientID", "RecordTime", "Outcome", "LOS", "split",
         F.array(*[F.col("features")[n] for n in names]).cast("array<double>").alias("features"),
