@@ -72,6 +72,9 @@ def export_standard_tables(
     }
     report = []
     for name, df in tables.items():
-        write_table(df, path_join(out, name))
-        report.append((name, df.count(), len(df.columns)))
+        folder = path_join(out, name)
+        write_table(df, folder)
+        # Count what was written rather than recomputing the table.
+        written = df.sparkSession.read.option("header", True).csv(folder)
+        report.append((name, written.count(), len(df.columns)))
     return report
