@@ -2,9 +2,9 @@
 
 Columns are unpivoted to (name, value) rows and profiled by one grouped
 aggregation.  Partial aggregation runs before the shuffle, so each task
-sends one small buffer per column name.  The exact median keeps a count per
-distinct value; :func:`profile_long` with ``approx=True`` bounds that memory
-with a quantile sketch instead.
+sends one small buffer per column name.  Exact medians come from distributed
+histogram refinement (:mod:`cohortlens.functions.quantiles`); with
+``approx=True`` a quantile sketch answers in the same single pass instead.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import exact_medians
+
 APPROX_ACCURACY = 10_000
 PROFILE_COLUMNS = ["name", "count", "missing", "missing_pct", "mean", "max", "min", "median", "std"]
 
@@ -35,13 +37,19 @@ def profile_long(long: DataFrame, rows: Column | None = None, approx: bool = Fal
     most rows, so entries missing from a map count as nulls.
     """
     v = F.col("value")
-    median = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approx else F.median(v)
-    stats = long.groupBy("name").agg(
+    aggs = [
         F.count(v).cast("long").alias("count"),
         F.sum("present").alias("_rows"),
         F.avg(v).alias("mean"), F.max(v).alias("max"), F.min(v).alias("min"),
-        median.alias("median"), F.stddev_samp(v).alias("std"), F.min("order").alias("_order"),
-    )
+        F.stddev_samp(v).alias("std"), F.min("order").alias("_order"),
+    ]
+    if approx:
+        stats = long.groupBy("name").agg(*aggs, F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias("median"))
+    else:
+        medians = exact_medians(long.where(~F.col("name").isin(list(text))) if text else long)
+        table = long.sparkSession.createDataFrame(list(medians.items()), "name string, median double")
+        # One row per column name: a small, bounded table.
+        stats = long.groupBy("name").agg(*aggs).join(F.broadcast(table), "name", "left")
     # One row per column name: this window spans a small table.
     total = F.max("_rows").over(Window.partitionBy())
     pct = F.lit(100.0) * (total - F.col("count")) / total

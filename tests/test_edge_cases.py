@@ -105,3 +105,24 @@ def test_saved_instant_round_trip(spark):
     assert text == "2021-03-08T16:00:00Z"
     back = spark.createDataFrame([(text,), ("na",), ("2021-03-08",)], "t string").select(instant_to_date("t", "+08:00").alias("d"))
     assert [r.d for r in back.collect()] == [dt.date(2021, 3, 9), None, None]
+
+
+def test_exact_medians_match_numpy(spark):
+    from cohortlens.functions import quantiles
+
+    rng = np.random.default_rng(3)
+    rows = [("wide", float(x)) for x in rng.normal(size=30001)]
+    rows += [("ties", float(x)) for x in rng.integers(0, 3, size=5000)]
+    rows += [("even", x) for x in (1.0, 2.0, 3.0, 10.0)] + [("even", None)]
+    rows += [("one", 7.0), ("none", None)]
+    df = spark.createDataFrame(rows, "name string, value double")
+    old = quantiles.SMALL
+    quantiles.SMALL = 50  # force several refinement passes on this small input
+    try:
+        got = quantiles.exact_medians(df)
+    finally:
+        quantiles.SMALL = old
+    for name in ("wide", "ties"):
+        xs = np.array([v for n, v in rows if n == name])
+        assert got[name] == float(np.median(xs))
+    assert got["even"] == 2.5 and got["one"] == 7.0 and got.get("none") is None
