@@ -16,7 +16,7 @@ from .prepare import EVENTS, LABTEST
 MAX_FEATURES = 10_000
 
 
-def _checked(names: list[str]) -> list[str]:
+def check_feature_count(names: list[str]) -> list[str]:
     if len(names) > MAX_FEATURES:
         raise ValueError(f"{len(names)} feature names exceed the limit of {MAX_FEATURES}")
     return names
@@ -38,7 +38,7 @@ def catalogue_order(features: DataFrame) -> list[str]:
         if r.name not in seen:
             names.append(r.name)
             seen.add(r.name)
-    return _checked(names)
+    return check_feature_count(names)
 
 
 def visit_feature_names(visits: DataFrame) -> list[str]:
@@ -51,7 +51,7 @@ def visit_feature_names(visits: DataFrame) -> list[str]:
         .collect()
     )
     names = ["Sex", "Age"] + [r.name for r in keys if r.name not in ("Sex", "Age")]
-    return _checked(names)
+    return check_feature_count(names)
 
 
 def value_of(name: str) -> Column:

@@ -420,10 +420,11 @@ def standardize(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def export_standard_tables(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
     raw = _raw(spark, root)
-    catalogue = prepare.list_features(raw.labs, raw.events).collect()
+    # The catalogue becomes the export's columns: read at most one name past the limit.
+    catalogue = prepare.list_features(raw.labs, raw.events).limit(feature_ops.MAX_FEATURES + 3).collect()
     lab_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.LABTEST]
     ev_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.EVENTS]
-    feature_ops._checked(lab_names + ev_names)
+    feature_ops.check_feature_count(lab_names + ev_names)
     lab_wide = prepare.pivot_observations(prepare.dedup_observations(raw.labs))
     ev_wide = prepare.pivot_observations(prepare.dedup_observations(raw.events))
     target = out or new_output_dir(spark, "standard-tables")
