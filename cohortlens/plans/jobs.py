@@ -541,7 +541,8 @@ def select_best_epoch(
     if main_metric not in ("auprc", "auroc", "mse", "mae"):
         raise ValueError(f"unknown main metric {main_metric!r}")
     rows, names = _model_rows(spark, root)
-    val = rows.where(F.col("split") == split_ops.VAL)
+    # Scored after every epoch: keep the validation rows cached for the whole fit.
+    val = rows.where(F.col("split") == split_ops.VAL).cache()
     values: list[tuple[int, float | None]] = []
     kept: dict = {}
 
@@ -551,7 +552,10 @@ def select_best_epoch(
         if ml_pipelines.best_epoch(values, main_metric) == epoch:
             kept["fitted"] = (fitted.spec, {k: v.copy() for k, v in fitted.params.items()}, fitted.extra())
 
-    ml_pipelines.fit_network(rows, _multitask_spec(names, task), epochs, on_epoch=on_epoch)
+    try:
+        ml_pipelines.fit_network(rows, _multitask_spec(names, task), epochs, on_epoch=on_epoch)
+    finally:
+        val.unpersist()
     best = ml_pipelines.best_epoch(values, main_metric)
     if "fitted" in kept:
         spec, params, extra = kept["fitted"]
