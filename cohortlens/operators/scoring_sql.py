@@ -145,3 +145,109 @@ STATIC_DYNAMIC_SPLIT_SQL = (
          z[3:] AS dynamic
     FROM scored_visits"""
 )
+
+# Bins of the default feature, Age (position 2 of the default scorer).
+_BINNED = _SCORED + r""",
+age AS (SELECT f.mean, f.std FROM feats f WHERE f.feature = 'Age'),
+counted AS (
+  SELECT s.PatientID, s.RecordTime, s.risk, s.z[2] * a.std + a.mean AS value, s.attention[2] AS att
+  FROM scored_visits s CROSS JOIN age a WHERE NOT s.missing[2]),
+range_ AS (SELECT min(value) AS lo, max(value) AS hi FROM counted),
+binned AS (
+  SELECT c.PatientID, c.RecordTime, c.value,
+         CASE WHEN risk <= 0.2 THEN 1 WHEN risk <= 0.4 THEN 2 WHEN risk <= 0.6 THEN 3 WHEN risk <= 0.8 THEN 4
+              WHEN risk IS NOT NULL THEN 5 END AS band,
+         CASE WHEN r.hi = r.lo THEN 1 ELSE CAST(least(floor((c.value - r.lo) / (r.hi - r.lo) * 51) + 1, 51) AS INTEGER) END AS value_bin,
+         CAST(least(floor(c.att * 100) + 1, 100) AS INTEGER) AS attention_bin, c.att, r.lo, r.hi
+  FROM counted c CROSS JOIN range_ r)
+"""
+
+BIN_VALUES_SQL = (
+    "WITH " + _BINNED
+    + "SELECT PatientID, RecordTime, value, band, value_bin, lo + value_bin * (hi - lo) / 51.0 AS value_upper, attention_bin FROM binned"
+)
+
+RISK_VALUE_HISTOGRAM_SQL = (
+    "WITH " + _BINNED
+    + """SELECT b.band, v.value_bin, r.lo + v.value_bin * (r.hi - r.lo) / 51.0 AS value_upper,
+           (SELECT count(*) FROM binned x WHERE x.band = b.band AND x.value_bin = v.value_bin) AS visits
+    FROM range(1, 6) b(band) CROSS JOIN range(1, 52) v(value_bin) CROSS JOIN range_ r"""
+)
+
+ATTENTION_BY_VALUE_SQL = (
+    "WITH " + _BINNED
+    + """SELECT v.value_bin, r.lo + v.value_bin * (r.hi - r.lo) / 51.0 AS value_upper,
+           (SELECT avg(100 * x.att) FROM binned x WHERE x.value_bin = v.value_bin) AS mean_attention
+    FROM range(1, 52) v(value_bin) CROSS JOIN range_ r"""
+)
+
+RISK_VALUE_ATTENTION_HISTOGRAM_SQL = (
+    "WITH " + _BINNED + "SELECT band, value_bin, attention_bin, count(*) AS visits FROM binned GROUP BY ALL"
+)
+
+RISK_CURVE_SQL = (
+    "WITH " + _SCORED
+    + """, per_feature AS (
+      SELECT s.PatientID, f.feature, f.position,
+             list(s.RecordTime ORDER BY s.visit_index) AS times,
+             list(s.risk ORDER BY s.visit_index) AS risk,
+             list(s.z[f.position] * f.std + f.mean ORDER BY s.visit_index) AS "values",
+             list(s.attention[f.position] ORDER BY s.visit_index) AS attention,
+             list(s.missing[f.position] ORDER BY s.visit_index) AS missing,
+             arg_max(s.attention[f.position], s.visit_index) AS importance
+      FROM scored_visits s CROSS JOIN feats f WHERE f.position > 2
+      GROUP BY s.PatientID, f.feature, f.position)
+    SELECT PatientID, feature, times, risk, "values", attention, missing, importance,
+           CAST(row_number() OVER (PARTITION BY PatientID ORDER BY importance DESC, position) AS INTEGER) AS rank,
+           '' AS unit
+    FROM per_feature"""
+)
+
+COUNTERFACTUAL_ADVICE_SQL = (
+    "WITH " + _SCORED
+    + r""", last_visits AS (
+      SELECT * FROM scored_visits QUALIFY visit_index = max(visit_index) OVER (PARTITION BY PatientID)),
+    ranked AS (
+      SELECT l.PatientID, l.risk, f.feature, f.position, f.mean, f.std, coalesce(f.risk_weight, 0) AS w,
+             l.z[f.position] AS z0,
+             ln(l.risk / (1 - l.risk)) AS logit,
+             row_number() OVER (PARTITION BY l.PatientID ORDER BY l.attention[f.position] DESC, f.position) AS rank
+      FROM last_visits l CROSS JOIN feats f),
+    top AS (
+      SELECT *, greatest(-3.0, least(greatest(z0, -3.0), 3.0) - 1) AS lo, least(3.0, least(greatest(z0, -3.0), 3.0) + 1) AS hi
+      FROM ranked WHERE rank <= 3),
+    cand AS (
+      SELECT t.*, t.lo + j * (t.hi - t.lo) / 40.0 AS zc FROM top t CROSS JOIN range(0, 41) g(j)),
+    scored_c AS (
+      SELECT *, 1 / (1 + exp(-(s.risk_bias + (SELECT sum(coalesce(f2.risk_weight, 0) * CASE WHEN f2.position = c.position THEN c.zc ELSE lv.z[f2.position] END)
+                                                       FROM feats f2)))) AS r
+      FROM cand c JOIN last_visits lv USING (PatientID) CROSS JOIN scorer s),
+    best AS (
+      SELECT PatientID, rank, feature, mean, std, z0, risk, arg_min(zc, (r, abs(zc - z0), zc)) AS zb, min(r) AS rb
+      FROM scored_c GROUP BY ALL)
+    SELECT PatientID, CAST(rank AS INTEGER) AS rank, feature, z0 * std + mean AS old_value, zb * std + mean AS new_value,
+           risk AS old_risk, rb AS new_risk
+    FROM best"""
+)
+
+VARIABLE_IMPORTANCE_SQL = (
+    "WITH " + _SCORED
+    + r""", rows_ AS (SELECT * FROM scored_visits WHERE Outcome IS NOT NULL AND risk IS NOT NULL AND LOS IS NOT NULL AND los_pred IS NOT NULL),
+    per AS (
+      SELECT f.feature, f.position,
+             avg(
+               -(r.Outcome * ln(least(greatest(1 / (1 + exp(-(s.risk_bias + list_sum(list_transform(list_zip(r.z, (SELECT list(coalesce(risk_weight, 0) ORDER BY position) FROM feats)), lambda p, i: CASE WHEN i = f.position THEN 0 ELSE p[1] * p[2] END)))) ), 1e-7), 1 - 1e-7))
+                 + (1 - r.Outcome) * ln(1 - least(greatest(1 / (1 + exp(-(s.risk_bias + list_sum(list_transform(list_zip(r.z, (SELECT list(coalesce(risk_weight, 0) ORDER BY position) FROM feats)), lambda p, i: CASE WHEN i = f.position THEN 0 ELSE p[1] * p[2] END)))) ), 1e-7), 1 - 1e-7)))
+               + power(s.los_bias + list_sum(list_transform(list_zip(r.z, (SELECT list(coalesce(los_weight, 0) ORDER BY position) FROM feats)), lambda p, i: CASE WHEN i = f.position THEN 0 ELSE p[1] * p[2] END)) - r.LOS, 2)
+             ) AS loss
+      FROM rows_ r CROSS JOIN feats f CROSS JOIN scorer s GROUP BY f.feature, f.position),
+    base AS (
+      SELECT avg(-(Outcome * ln(least(greatest(risk, 1e-7), 1 - 1e-7)) + (1 - Outcome) * ln(1 - least(greatest(risk, 1e-7), 1 - 1e-7)))
+                 + (los_pred - LOS) * (los_pred - LOS)) AS loss FROM rows_)
+    SELECT feature, position, per.loss - base.loss AS importance,
+           CAST(row_number() OVER (ORDER BY per.loss - base.loss DESC, position) AS INTEGER) AS rank
+    FROM per CROSS JOIN base"""
+)
+
+
+UNPAD_SEQUENCES_SQL = "WITH " + _SCORED + "SELECT PatientID, visit_index, z, Outcome FROM scored_visits"

@@ -23,6 +23,14 @@ CASES = [
     ("evaluate_outcome", jobs.evaluate_outcome, scoring_sql.EVALUATE_OUTCOME_SQL),
     ("los_info", jobs.los_info, scoring_sql.LOS_INFO_SQL),
     ("static_dynamic_split", jobs.static_dynamic_split, scoring_sql.STATIC_DYNAMIC_SPLIT_SQL),
+    ("bin_values", jobs.bin_values, scoring_sql.BIN_VALUES_SQL),
+    ("risk_value_histogram", jobs.risk_value_histogram, scoring_sql.RISK_VALUE_HISTOGRAM_SQL),
+    ("attention_by_value", jobs.attention_by_value, scoring_sql.ATTENTION_BY_VALUE_SQL),
+    ("risk_value_attention_histogram", jobs.risk_value_attention_histogram, scoring_sql.RISK_VALUE_ATTENTION_HISTOGRAM_SQL),
+    ("risk_curve", jobs.risk_curve, scoring_sql.RISK_CURVE_SQL),
+    ("counterfactual_advice", jobs.counterfactual_advice, scoring_sql.COUNTERFACTUAL_ADVICE_SQL),
+    ("variable_importance", jobs.variable_importance, scoring_sql.VARIABLE_IMPORTANCE_SQL),
+    ("unpad_sequences", jobs.unpad_sequences, scoring_sql.UNPAD_SEQUENCES_SQL),
 ]
 
 
