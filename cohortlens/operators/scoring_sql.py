@@ -251,3 +251,15 @@ VARIABLE_IMPORTANCE_SQL = (
 
 
 UNPAD_SEQUENCES_SQL = "WITH " + _SCORED + "SELECT PatientID, visit_index, z, Outcome FROM scored_visits"
+
+NEAREST_PATIENTS_SQL = (
+    "WITH " + _SCORED
+    + """, last_e AS (SELECT PatientID, arg_max(embedding, visit_index) AS e FROM scored_visits GROUP BY PatientID),
+    pairs AS (
+      SELECT a.PatientID, b.PatientID AS neighbour,
+             sqrt(list_sum(list_transform(list_zip(a.e, b.e), lambda p: (p[1] - p[2]) * (p[1] - p[2])))) AS distance
+      FROM last_e a JOIN last_e b ON a.PatientID <> b.PatientID)
+    SELECT PatientID, CAST(rank AS INTEGER) AS rank, neighbour, distance
+    FROM (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY distance, neighbour) AS rank FROM pairs)
+    WHERE rank <= 6"""
+)

@@ -52,3 +52,28 @@ APPEND_TARGET_COLUMNS_SQL = (
     FROM typed s LEFT JOIN target_first t
       ON t.PatientID = s.PatientID AND t.RecordTime IS NOT DISTINCT FROM s.RecordTime"""
 )
+
+_DECIDE = ", ".join(f"coalesce(bool_and(regexp_matches({c}, '^[0-9.]+$')), true) AS {c}" for c in _TEXT)
+
+PROFILE_COLUMNS_SQL = (
+    "WITH s AS (" + READ_STANDARD_TABLES_SQL + "),\n"
+    "d AS (SELECT " + _DECIDE + " FROM s),\n"
+    "long AS (\n  SELECT 'PatientID' AS name, CAST(PatientID AS DOUBLE) AS value, true AS numeric_, PatientID IS NOT NULL AS cell FROM s\n"
+    + "".join(
+        f"  UNION ALL SELECT '{c}', CASE WHEN d.{c} THEN TRY_CAST(s.{c} AS DOUBLE) END, d.{c}, s.{c} IS NOT NULL FROM s CROSS JOIN d\n"
+        for c in _TEXT
+    )
+    + r"""),
+stats AS (
+  SELECT name, bool_and(numeric_) AS num, count(*) AS rows_,
+         CASE WHEN bool_and(numeric_) THEN count(value) ELSE count(*) FILTER (WHERE cell) END AS count,
+         avg(value) AS mean, max(value) AS max, min(value) AS min, median(value) AS median, stddev_samp(value) AS std
+  FROM long GROUP BY name)
+SELECT name, count,
+       regexp_replace(CAST(CAST(round_even(100.0 * (rows_ - count) / rows_, 2) AS DECIMAL(20, 2)) AS VARCHAR), '\.?0+$', '') || '%' AS missing,
+       round_even(100.0 * (rows_ - count) / rows_, 2) AS missing_pct,
+       CASE WHEN num THEN round_even(mean, 2) END AS mean, CASE WHEN num THEN round_even(max, 2) END AS max,
+       CASE WHEN num THEN round_even(min, 2) END AS min, CASE WHEN num THEN round_even(median, 2) END AS median,
+       CASE WHEN num THEN round_even(std, 2) END AS std
+FROM stats"""
+)

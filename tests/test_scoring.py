@@ -31,6 +31,7 @@ CASES = [
     ("counterfactual_advice", jobs.counterfactual_advice, scoring_sql.COUNTERFACTUAL_ADVICE_SQL),
     ("variable_importance", jobs.variable_importance, scoring_sql.VARIABLE_IMPORTANCE_SQL),
     ("unpad_sequences", jobs.unpad_sequences, scoring_sql.UNPAD_SEQUENCES_SQL),
+    ("nearest_patients", jobs.nearest_patients, scoring_sql.NEAREST_PATIENTS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("read_standard_tables", jobs.read_standard_tables, sheet_sql.READ_STANDARD_TABLES_SQL),
     ("visit_date", jobs.visit_date, sheet_sql.VISIT_DATE_SQL),
     ("infer_numeric_columns", jobs.infer_numeric_columns, sheet_sql.INFER_NUMERIC_COLUMNS_SQL),
+    ("profile_columns", jobs.profile_columns, sheet_sql.PROFILE_COLUMNS_SQL),
     ("attach_target", jobs.attach_target, sheet_sql.ATTACH_TARGET_SQL),
     ("append_target_columns", jobs.append_target_columns, sheet_sql.APPEND_TARGET_COLUMNS_SQL),
     ("profile_visits", jobs.profile_visits, profile_sql.PROFILE_VISITS_SQL),
