@@ -14,6 +14,7 @@ values and the result is exact.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,20 @@ MAX_PASSES = 64
 
 def exact_medians(long: DataFrame, name: str = "name", value: str = "value") -> dict[str, float | None]:
     """Median of ``value`` per ``name`` over non-null values (mean of the two middle values for even counts)."""
-    vals = long.where(F.col(value).isNotNull()).select(F.col(name).alias("_n"), F.col(value).cast("double").alias("_v"))
-    spark = long.sparkSession
+    # Every pass reads these two columns again: keep them (spilling to disk if needed).
+    vals = (
+        long.where(F.col(value).isNotNull())
+        .select(F.col(name).alias("_n"), F.col(value).cast("double").alias("_v"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        return _select_medians(vals)
+    finally:
+        vals.unpersist()
+
+
+def _select_medians(vals: DataFrame) -> dict[str, float | None]:
+    spark = vals.sparkSession
     stats = vals.groupBy("_n").agg(F.count("_v").alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
     # (name, rank) -> [lower, upper, count below lower]; ranks are 1-based.
     open_: dict[tuple[str, int], list] = {}
