@@ -11,9 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import prepare, visits as visit_ops
-from ..session import new_output_dir
+from ..functions.dates import DEFAULT_ZONE, instant_to_date
+from ..ml import pipelines as ml_pipelines
+from ..ml.network import NetworkSpec
+from ..ml.trainer import save_model
+from ..operators import embedding as embedding_ops
+from ..operators import explain, metrics, prepare
+from ..operators import features as feature_ops
+from ..operators import neighbours as neighbour_ops
+from ..operators import profile as profile_ops
+from ..operators import split as split_ops
+from ..operators import validate as validate_ops
+from ..operators import visits as visit_ops
+from ..operators.scoring import LOS as LOS_TASK
+from ..operators.scoring import MULTITASK as MULTITASK_TASK
+from ..operators.scoring import OUTCOME as OUTCOME_TASK
+from ..operators.scoring import SCORED_COLUMNS, LinearScorer
+from ..session import new_output_dir, path_join
+from ..sources import export as export_ops
+from ..sources import sheet as sheet_ops
 from ..sources.tables import RawTables, read_table
+from ..streaming import visits as streaming_visits
+from ..streaming.store import VisitStore
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -138,8 +157,6 @@ def cohort_visits(spark: SparkSession, root: str) -> DataFrame:
 
 # Scoring and explanation --------------------------------------------------------
 
-from ..operators import explain, metrics
-from ..operators.scoring import SCORED_COLUMNS, LinearScorer
 _SCORED: dict[tuple[str, str, int], str] = {}
 
 
@@ -279,15 +296,6 @@ def los_info(spark: SparkSession, root: str) -> DataFrame:
 
 # Visit sheets ---------------------------------------------------------------------
 
-from ..functions.dates import DEFAULT_ZONE, instant_to_date
-from ..operators import features as feature_ops
-from ..operators import profile as profile_ops
-from ..operators import split as split_ops
-from ..operators import validate as validate_ops
-from ..session import path_join
-from ..sources import export as export_ops
-from ..sources import sheet as sheet_ops
-
 
 def _sheet(spark: SparkSession, root: str) -> DataFrame:
     return sheet_ops.read_standard_tables(read_table(spark, root, "visit_sheet"))
@@ -445,11 +453,6 @@ def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None)
 
 # Models -----------------------------------------------------------------------------
 
-from ..ml import pipelines as ml_pipelines
-from ..ml.network import NetworkSpec
-from ..ml.trainer import save_model
-from ..operators.scoring import LOS as LOS_TASK, MULTITASK as MULTITASK_TASK, OUTCOME as OUTCOME_TASK
-
 
 def _model_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     visits = visit_table(spark, root)
@@ -603,8 +606,6 @@ def train_and_evaluate_dropout_mlp(
 
 # Embedding projections -------------------------------------------------------------
 
-from ..operators import embedding as embedding_ops
-
 
 def embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
     scored, _ = scored_table(spark, root, model_id)
@@ -623,9 +624,6 @@ def embedding_tsne(spark: SparkSession, root: str, model_id: int | None = None,
 
 # Incremental visit table -------------------------------------------------------------
 
-from ..streaming import visits as streaming_visits
-from ..streaming.store import VisitStore
-
 
 def upsert_visit_batches(
     spark: SparkSession, root: str, store_root: str | None = None, max_deliveries: int | None = None,
@@ -648,8 +646,6 @@ def upsert_visit_batches(
 
 # Neighbours ---------------------------------------------------------------------------
 
-from ..operators import neighbours as neighbour_ops
-
 
 def nearest_patients(spark: SparkSession, root: str, model_id: int | None = None, topk: int = 6) -> DataFrame:
     scored, _ = scored_table(spark, root, model_id)
