@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Leading year/month/day separated by '/', month and day of one or two
@@ -26,21 +26,28 @@ def visit_date(text: Column | str) -> Column:
     return F.try_to_date(F.nullif(prefix, F.lit("")), "yyyy/M/d")
 
 
+def _session_zone() -> str:
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+
+
 def instant_to_date(text: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Calendar date in ``zone`` of an instant saved as ``yyyy-MM-ddTHH:mm:ssZ``.
 
-    Any other text, such as the missing marker, gives null.
+    Any other text, such as the missing marker, gives null.  The result does
+    not depend on the session time zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    ts = F.try_to_timestamp(c, F.lit(INSTANT_FORMAT))
-    return F.to_date(F.from_utc_timestamp(ts, zone))
+    instant = F.try_to_timestamp(c, F.lit(INSTANT_FORMAT))
+    session_wall = instant.cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit(_session_zone()), F.lit(zone), session_wall))
 
 
 def date_to_instant_text(d: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """Text of the UTC instant of local midnight of date ``d`` in ``zone``."""
+    """Text of the UTC instant of local midnight of date ``d`` in ``zone``, whatever the session zone."""
     c = F.col(d) if isinstance(d, str) else d
-    utc = F.to_utc_timestamp(F.to_timestamp(c), zone)
-    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), c.cast("timestamp_ntz"))
+    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def clean_value(v: Column | str) -> Column:

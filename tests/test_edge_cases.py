@@ -126,3 +126,16 @@ def test_exact_medians_match_numpy(spark):
         xs = np.array([v for n, v in rows if n == name])
         assert got[name] == float(np.median(xs))
     assert got["even"] == 2.5 and got["one"] == 7.0 and got.get("none") is None
+
+
+def test_saved_instants_ignore_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2021-03-08T16:00:00Z",), ("2021-12-31T16:00:00Z",)], "t string")
+        dates = [r.d for r in df.select(instant_to_date("t", "+08:00").alias("d")).collect()]
+        assert dates == [dt.date(2021, 3, 9), dt.date(2022, 1, 1)]
+        back = spark.createDataFrame([(dt.date(2021, 3, 9),)], "d date").select(date_to_instant_text("d", "+08:00").alias("t"))
+        assert back.first().t == "2021-03-08T16:00:00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
