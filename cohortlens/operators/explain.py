@@ -66,14 +66,15 @@ def _ranked_by_attention(scorer: LinearScorer, attention: Column) -> Column:
 
 def top_features(scored: DataFrame, scorer: LinearScorer, k: int = 3, time_index: int = -1) -> DataFrame:
     """Each patient's k most attended features at one visit, demographics included."""
+    if k < 1 or not scorer.names:
+        return scored.sparkSession.createDataFrame([], "PatientID long, rank int, feature string, attention double")
     picked = at_time_index(scored, time_index)
-    top = F.slice(_ranked_by_attention(scorer, F.col("attention")), 1, max(0, min(k, len(scorer.names))) or 1)
+    top = F.slice(_ranked_by_attention(scorer, F.col("attention")), 1, k)
     rows = picked.select("PatientID", F.posexplode(top).alias("_pos", "_f"))
-    out = rows.select(
+    return rows.select(
         "PatientID", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_f.feature").alias("feature"),
         F.col("_f.attention").alias("attention"),
     )
-    return out if k > 0 and scorer.names else out.limit(0)
 
 
 def counterfactual_advice(
