@@ -19,8 +19,8 @@ from ..operators.features import value_of
 from .network import NetworkSpec
 from .trainer import DataParallelTrainer, fit_input_statistics, score, standardized
 
-# Network shapes by model type.  "GRU" names the dropout network for callers
-# of the original package, where that name was used for it.
+# Network shapes by model type.  "GRU" is accepted as another name for the
+# dropout network; the network is feed-forward, not recurrent.
 MODEL_TYPES = {
     "MLP": {"hidden": (50, 50), "dropout": 0.0},
     "dropout_mlp": {"hidden": (50, 50, 50), "dropout": 0.5},
