@@ -47,6 +47,8 @@ TGT = "batch_id long, line_no int, received_at timestamp_ntz, PatientID long, Re
 
 
 def _frames(spark):
+    # Made-up patient rows for the test: a null first value, two spellings of one date,
+    # conflicting targets, a target-only visit and a null date in two sources.
     labs = spark.createDataFrame(
         [
             (1, 1, None, 1, "2021/3/9", "Age", 60.0),
