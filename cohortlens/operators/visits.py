@@ -49,21 +49,16 @@ def select_patient(
     """All visits of one patient, by id or by 1-based position among distinct ids.
 
     ``patient_index`` wins when both are given; with neither, the first patient.
-    The position is an exact rank computed with bucketed windows over the id
-    range, so no task gathers the ids that precede it.
+    The position is an exact rank computed with windows over equal-count id
+    buckets, so no task gathers the ids that precede it.
     """
     if patient_index is None and patient_id is None:
         patient_index = 1
     if patient_index is not None:
         if patient_index < 1:
             return numbered.limit(0)
-        ids = numbered.select("PatientID").distinct()
-        span = ids.agg(F.min("PatientID").alias("lo"), F.max("PatientID").alias("hi")).first()
-        if span["lo"] is None:
-            return numbered.limit(0)
-        lo, width = float(span["lo"]), float(span["hi"]) - float(span["lo"]) + 1.0
-        keyed = ids.withColumn("_k", (F.col("PatientID").cast("double") - F.lit(lo)) / F.lit(width))
-        ranked = bucketed_rank(keyed, "_k", ["PatientID"], out="_rank")
+        ids = numbered.select("PatientID").distinct().withColumn("_k", F.col("PatientID").cast("double"))
+        ranked = bucketed_rank(ids, "_k", ["PatientID"], out="_rank", uniform=False)
         chosen = ranked.where(F.col("_rank") == patient_index).select("PatientID")
         return numbered.join(chosen, "PatientID", "left_semi")
     return numbered.where(F.col("PatientID") == F.lit(patient_id))
