@@ -123,3 +123,31 @@ def test_projection_jobs_keep_every_visit(spark, sf_dir):
         df = job(spark, sf_dir)
         assert df.count() == n
         assert df.where(F.size("coords") != 2).count() == 0
+
+
+def test_model_save_load_round_trip(spark, tmp_path):
+    from cohortlens.ml.trainer import load_model, save_model
+
+    spec = network.NetworkSpec(n_in=3, hidden=(4,), gate=True, los_head=True, names=("a", "b", "c"))
+    params = network.init_params(spec)
+    save_model(spark, str(tmp_path / "m"), spec, params, {"los_mean": 1.5})
+    spec2, params2, meta = load_model(spark, str(tmp_path / "m"))
+    assert spec2 == spec and meta["los_mean"] == 1.5
+    assert all(np.array_equal(params[k], params2[k]) for k in params)
+
+
+def test_training_repeats_with_the_same_seed(spark):
+    from cohortlens.ml.trainer import DataParallelTrainer
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 3))
+    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(float)
+    rows = [(i, None, [float(v) for v in x[i]], float(y[i]), None) for i in range(600)]
+    frame = spark.createDataFrame(rows, "PatientID long, RecordTime date, x array<double>, y_risk double, y_los double")
+    spec = network.NetworkSpec(n_in=3, hidden=(8,), seed=3)
+    a = DataParallelTrainer(spec, epochs=20, rows_per_task=200).fit(frame)
+    b = DataParallelTrainer(spec, epochs=20, rows_per_task=200).fit(frame.repartition(5))
+    assert all(np.allclose(a[k], b[k]) for k in a)
+    out, _ = network.forward(spec, a, x)
+    acc = np.mean((out["risk"] > 0.5) == (y == 1))
+    assert acc > 0.8
