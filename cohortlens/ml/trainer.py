@@ -25,6 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .network import NetworkSpec, flatten, forward, init_params, local_epoch, unflatten
 
 ROWS_PER_TASK = 2_000
@@ -77,6 +78,7 @@ class DataParallelTrainer:
         on_epoch: Callable[[int, dict], None] | None = None,
     ) -> dict[str, np.ndarray]:
         spark = frame.sparkSession
+        ship_package(spark)
         n_rows = frame.count()
         tasks = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_rows / self.rows_per_task)))
         data = (
@@ -124,6 +126,7 @@ class DataParallelTrainer:
 def score(frame: DataFrame, spec: NetworkSpec, params: dict[str, np.ndarray], x: str = "x") -> DataFrame:
     """Add ``risk``, ``los_out``, ``embedding`` and ``attention`` (null without gate) to every row."""
     spark = frame.sparkSession
+    ship_package(spark)
     weights = spark.sparkContext.broadcast(flatten(params))
     template = {k: v.copy() for k, v in params.items()}
     schema = frame.schema.simpleString()[len("struct<"):-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -61,3 +62,26 @@ def path_join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python in tasks (training, projections, neighbour blocks)
+    pickle functions that refer to this package.  Like ``--py-files``, the
+    package is zipped on the driver and distributed with ``addPyFile``, so
+    the workers need no installation of their own.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="cohortlens-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "cohortlens"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
