@@ -73,16 +73,19 @@ def visit_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All raw lab, event and target rows under one long schema, tagged by source; repeats kept."""
     raw = _raw(spark, root)
     return prepare.read_raw_tables(raw.labs, raw.events, raw.targets)
 
 
 def parse_record_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw RecordTime text with the visit date it denotes (null when unusable)."""
     raw = _raw(spark, root)
     return prepare.parse_record_times(raw.labs, raw.events, raw.targets)
 
 
 def dedup_target(spark: SparkSession, root: str) -> DataFrame:
+    """The first target row of every visit in input order, with the batch_id and line_no kept."""
     return prepare.dedup_target(_raw(spark, root).targets)
 
 
@@ -95,19 +98,23 @@ def _source(raw: RawTables, source: str) -> DataFrame:
 
 
 def dedup_observations(spark: SparkSession, root: str, source: str = "lab_tests") -> DataFrame:
+    """The first reading per visit and name of one source in input order, even a null one."""
     return prepare.dedup_observations(_source(_raw(spark, root), source))
 
 
 def pivot_observations(spark: SparkSession, root: str, source: str = "lab_tests") -> DataFrame:
+    """One row per visit of one source with a name -> first value map."""
     return prepare.pivot_observations(prepare.dedup_observations(_source(_raw(spark, root), source)))
 
 
 def list_features(spark: SparkSession, root: str) -> DataFrame:
+    """Names per source in order of first appearance, and the target's label columns."""
     raw = _raw(spark, root)
     return prepare.list_features(raw.labs, raw.events)
 
 
 def merge_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Labs, events and targets joined per visit, keeping visits found in any of them; nothing filled."""
     raw = _raw(spark, root)
     return prepare.merge_tables(
         prepare.dedup_observations(raw.labs),
@@ -117,31 +124,37 @@ def merge_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit's Sex after carrying the patient's last known value forward."""
     return prepare.forward_fill(merge_tables(spark, root)).select("PatientID", "RecordTime", "Sex")
 
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The merged visit table: dates parsed, first values kept, sources joined, Sex filled; written once per session."""
     return visit_table(spark, root)
 
 
 def number_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit's 1-based position in its patient's history (null date first) and the patient's visit count."""
     return visit_ops.number_visits(visit_table(spark, root)).select(
         "PatientID", "RecordTime", "visit_index", "visit_count"
     )
 
 
 def visit_at(spark: SparkSession, root: str, time_index: int = -1) -> DataFrame:
+    """One visit per patient at ``time_index`` (1 first, -1 last)."""
     numbered = visit_ops.number_visits(visit_table(spark, root))
     return visit_ops.visit_at(numbered, time_index).select("PatientID", "RecordTime", "visit_index")
 
 
 def patient_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's Outcome at their earliest labelled visit, for stratified splits."""
     return visit_ops.patient_outcome(visit_table(spark, root))
 
 
 def select_patient(
     spark: SparkSession, root: str, patient_id: int | None = None, patient_index: int | None = None
 ) -> DataFrame:
+    """All numbered visits of one patient, chosen by id or by position among ids."""
     numbered = visit_ops.number_visits(visit_table(spark, root))
     picked = visit_ops.select_patient(numbered, patient_id=patient_id, patient_index=patient_index)
     return picked.select(
@@ -161,6 +174,7 @@ _SCORED: dict[tuple[str, str, int], str] = {}
 
 
 def load_scorer(spark: SparkSession, root: str, model_id: int | None = None) -> LinearScorer:
+    """One deployed scorer (default: the 'multitask' scorer with the smallest id)."""
     return LinearScorer.load(read_table(spark, root, "risk_models"), read_table(spark, root, "model_features"), model_id)
 
 
@@ -194,31 +208,37 @@ def scored_table(spark: SparkSession, root: str, model_id: int | None = None) ->
 
 
 def score_visits(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Every visit scored by a deployed linear scorer: z, missing flags, risk, stay, contributions, attention."""
     scored, _ = scored_table(spark, root, model_id)
     return scored.select(*SCORED_COLUMNS)
 
 
 def denormalize(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Scorer z-scores back in original units, one row per visit and feature."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.denormalize(scored, scorer)
 
 
 def adaptive_feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Attention of every scorer feature at every visit."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.adaptive_feature_importance(scored, scorer)
 
 
 def feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Per patient, lab features ranked by last-visit attention, with their attention series."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.feature_importance(scored, scorer)
 
 
 def risk_curve(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Per patient and lab feature: risk over visits, values in original units, attention and missing flags."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.risk_curve(scored, scorer)
 
 
 def top_features(spark: SparkSession, root: str, model_id: int | None = None, k: int = 3, time_index: int = -1) -> DataFrame:
+    """Each patient's k most attended features at one visit."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.top_features(scored, scorer, k=k, time_index=time_index)
 
@@ -226,23 +246,27 @@ def top_features(spark: SparkSession, root: str, model_id: int | None = None, k:
 def counterfactual_advice(
     spark: SparkSession, root: str, model_id: int | None = None, direction: str = "min", time_index: int = -1
 ) -> DataFrame:
+    """For the top three attended features at one visit, the in-range change that most lowers risk."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.counterfactual_advice(scored, scorer, direction=direction, time_index=time_index)
 
 
 def bin_values(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    """Risk band, value bin and attention bin of every visit where ``feature`` is observed."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, _, _ = explain.bin_values(scored, scorer, feature)
     return binned.select("PatientID", "RecordTime", "value", "band", "value_bin", "value_upper", "attention_bin")
 
 
 def risk_value_histogram(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    """Visit counts of one feature by risk band and value bin, empty cells included."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, lo, hi = explain.bin_values(scored, scorer, feature)
     return explain.risk_value_histogram(binned, lo, hi)
 
 
 def attention_by_value(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+    """Mean attention (percent) of one feature per value bin."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, lo, hi = explain.bin_values(scored, scorer, feature)
     return explain.attention_by_value(binned, lo, hi)
@@ -251,46 +275,55 @@ def attention_by_value(spark: SparkSession, root: str, model_id: int | None = No
 def risk_value_attention_histogram(
     spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age"
 ) -> DataFrame:
+    """Visit counts of one feature by risk band, value bin and attention bin (non-empty cells)."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, _, _ = explain.bin_values(scored, scorer, feature)
     return explain.risk_value_attention_histogram(binned)
 
 
 def static_dynamic_split(spark: SparkSession, root: str, model_id: int | None = None, demo_dim: int = 2) -> DataFrame:
+    """Static inputs from each patient's first visit and dynamic inputs from each visit."""
     scored, _ = scored_table(spark, root, model_id)
     return explain.static_dynamic_split(scored, demo_dim)
 
 
 def to_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Each patient's visits as one padded, time-ordered sequence with its length and mask."""
     scored, _ = scored_table(spark, root, model_id)
     return explain.to_sequences(scored)
 
 
 def unpad_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Padded sequences cut back to one row per real visit."""
     return explain.unpad_sequences(to_sequences(spark, root, model_id))
 
 
 def task_loss(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Mean loss per task the scorer has heads for."""
     scored, scorer = scored_table(spark, root, model_id)
     return metrics.task_loss(scored, metrics.scorer_tasks(scorer))
 
 
 def evaluate_outcome(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Ranking areas, probability errors and best-F1 confusion counts of the scorer's risk."""
     scored, _ = scored_table(spark, root, model_id)
     return metrics.evaluate_outcome(scored)
 
 
 def evaluate_los(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Errors of the scorer's predicted stay in days."""
     scored, _ = scored_table(spark, root, model_id)
     return metrics.evaluate_los(scored)
 
 
 def variable_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """Rise in the scorer's main-task loss when each feature is held at its mean."""
     scored, scorer = scored_table(spark, root, model_id)
     return metrics.variable_importance(scored, scorer)
 
 
 def los_info(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, median, min and max of remaining stay over labelled visits."""
     return metrics.los_info(visit_table(spark, root))
 
 
@@ -302,21 +335,25 @@ def _sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_sheet(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, sheet_ops.SheetTypes]:
+    """The saved sheet with 'na' as null, numeric columns cast and dates restored, and the typing used."""
     reloaded = _sheet(spark, root)
     types = sheet_ops.decide_types(reloaded)
     return sheet_ops.type_sheet(reloaded, types, zone), types
 
 
 def read_standard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The saved sheet with exactly 'na' read as null; all other text kept."""
     return _sheet(spark, root)
 
 
 def visit_date(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each distinct saved RecordTime with the visit date it denotes in ``zone``."""
     texts = read_table(spark, root, "visit_sheet").select("RecordTime").distinct()
     return texts.select("RecordTime", instant_to_date("RecordTime", zone).alias("visit_date"))
 
 
 def infer_numeric_columns(spark: SparkSession, root: str, pattern: str = sheet_ops.NUMERIC_PATTERN) -> DataFrame:
+    """Per sheet column: whether it is numeric by the pattern, its non-null cells and cells lost to the cast."""
     return sheet_ops.infer_numeric_columns(_sheet(spark, root), pattern)
 
 
@@ -325,21 +362,31 @@ def _first_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_target(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet rows whose Outcome and LOS agree with the visit's target row."""
     typed, _ = typed_sheet(spark, root)
     kept = sheet_ops.attach_target(sheet_ops.labels_as_numbers(typed), _first_targets(spark, root))
     return kept.select("PatientID", "RecordTime", "Outcome", "LOS")
 
 
 def append_target_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet row with its visit's target Outcome and LOS beside it."""
     typed, _ = typed_sheet(spark, root)
     return sheet_ops.append_target_columns(sheet_ops.labels_as_numbers(typed), _first_targets(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the typed sheet but RecordTime."""
     typed, types = typed_sheet(spark, root)
     return profile_ops.profile_sheet(typed, types.numeric, types.text)
 
 
+def _column_map(columns: list[str], value_type: str):
+    """A map from column name to value over ``columns`` (empty when there are none)."""
+    if not columns:
+        return F.create_map().cast(f"map<string,{value_type}>")
+    return F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c) for c in columns]))
+
+
 def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
     """Saved sheet to labelled, typed rows split 80/20 into train and valid."""
     typed, types = typed_sheet(spark, root)
@@ -347,8 +394,8 @@ def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, se
     skip = {"PatientID", "RecordTime", "Outcome", "LOS"}
     numeric = [c for c in types.numeric if c not in skip]
     text = [c for c in types.text if c not in skip]
-    feats = F.map_from_arrays(F.array(*[F.lit(c) for c in numeric]), F.array(*[F.col(c) for c in numeric])) if numeric else F.create_map().cast("map<string,double>")
-    texts = F.map_from_arrays(F.array(*[F.lit(c) for c in text]), F.array(*[F.col(c) for c in text])) if text else F.create_map().cast("map<string,string>")
+    feats = _column_map(numeric, "double")
+    texts = _column_map(text, "string")
     rows = kept.select("PatientID", "RecordTime", "Outcome", "LOS", feats.alias("features"), texts.alias("text_features"))
     return split_ops.split_rows(rows, ratio=ratio, seed=seed)
 
@@ -357,16 +404,19 @@ def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, se
 
 
 def profile_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column and lab or event name of the visit table, with exact medians."""
     return profile_ops.profile_visits(visit_table(spark, root))
 
 
 def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the visit table with a sketch-based median."""
     return profile_ops.profile_visits(visit_table(spark, root), approx=True)
 
 
 def split_patients(
     spark: SparkSession, root: str, train_size: float = 70, val_size: float = 10, test_size: float = 20, seed: int = 42
 ) -> DataFrame:
+    """Each patient's train, val or test split, stratified by first labelled outcome."""
     return split_ops.split_patients(visit_table(spark, root), train_size, val_size, test_size, seed)
 
 
@@ -384,18 +434,22 @@ def split_visit_dataset(
 
 
 def split_rows(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
+    """Each visit independently train (probability ``ratio``) or valid, seeded."""
     return split_ops.split_rows(visit_table(spark, root), ratio, seed).select("PatientID", "RecordTime", "split")
 
 
 def split_rows_exact(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:
+    """Exactly floor(ratio * n) visits train and the rest valid, seeded."""
     return split_ops.split_rows_exact(visit_table(spark, root), ratio, seed).select("PatientID", "RecordTime", "split")
 
 
 def weighted_patient_sample(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """A seeded draw of ``n`` patients without replacement, weighted by first labelled outcome."""
     return split_ops.weighted_patient_sample(visit_table(spark, root), n=n, seed=seed)
 
 
 def cohort_difference(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """The patients a draw left out."""
     visits = visit_table(spark, root)
     return split_ops.cohort_difference(visits, split_ops.weighted_patient_sample(visits, n=n, seed=seed))
 
@@ -404,11 +458,13 @@ def cohort_difference(spark: SparkSession, root: str, n: int | None = None, seed
 
 
 def feature_catalogue(spark: SparkSession, root: str) -> list[str]:
+    """Model input names: Sex, Age, lab names and event names in first-appearance order."""
     raw = _raw(spark, root)
     return feature_ops.catalogue_order(prepare.list_features(raw.labs, raw.events))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled feature vector of every labelled visit; no ids or labels among the features."""
     return feature_ops.assemble_features(visit_table(spark, root), feature_catalogue(spark, root))
 
 
@@ -427,6 +483,7 @@ def standardize(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def export_standard_tables(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
+    """Write the standard labtest, events, target and merged tables as CSV; one report row per table."""
     raw = _raw(spark, root)
     # The catalogue becomes the export's columns: read at most one name past the limit.
     catalogue = prepare.list_features(raw.labs, raw.events).limit(feature_ops.MAX_FEATURES + 3).collect()
@@ -608,16 +665,19 @@ def train_and_evaluate_dropout_mlp(
 
 
 def embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    """Each patient's visit embeddings on that patient's own principal axes."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.embedding_pca(scored, dimension, target)
 
 
 def cohort_embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    """All visit embeddings on the cohort's shared principal axes."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.cohort_embedding_pca(scored, dimension, target)
 
 
 def embedding_tsne(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+    """Each patient's visit embeddings mapped by a per-patient t-SNE."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.embedding_tsne(scored, dimension, target)
 
@@ -648,6 +708,7 @@ def upsert_visit_batches(
 
 
 def nearest_patients(spark: SparkSession, root: str, model_id: int | None = None, topk: int = 6) -> DataFrame:
+    """For each patient, the ``topk`` patients with the closest last-visit embeddings."""
     scored, _ = scored_table(spark, root, model_id)
     return neighbour_ops.nearest_patients(neighbour_ops.last_embeddings(scored), topk)
 
@@ -655,6 +716,7 @@ def nearest_patients(spark: SparkSession, root: str, model_id: int | None = None
 def similar_patients(
     spark: SparkSession, root: str, model_id: int | None = None, n_clu: int = 10, topk: int = 6
 ) -> DataFrame:
+    """KMeans clusters of last-visit embeddings and each patient's nearest others in its cluster."""
     scored, _ = scored_table(spark, root, model_id)
     return neighbour_ops.similar_patients(scored, n_clu, topk)
 
