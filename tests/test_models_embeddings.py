@@ -151,3 +151,19 @@ def test_training_repeats_with_the_same_seed(spark):
     out, _ = network.forward(spec, a, x)
     acc = np.mean((out["risk"] > 0.5) == (y == 1))
     assert acc > 0.8
+
+
+def test_stacked_tsne_equals_single_fits():
+    rng = np.random.default_rng(8)
+    sets = rng.normal(size=(5, 7, 4))
+    stacked = embedding.tsne_batch(sets, 2, seeds=[[1, i] for i in range(5)])
+    for i in range(5):
+        assert np.allclose(stacked[i], embedding.tsne(sets[i], 2, seed=[1, i]), atol=1e-9)
+
+
+def test_tsne_job_keeps_every_visit(spark, small_dir):
+    scored = jobs.score_visits(spark, small_dir)
+    got = jobs.embedding_tsne(spark, small_dir)
+    assert got.count() == scored.count()
+    assert got.where(F.size("coords") != 2).count() == 0
+    assert got.where(F.exists("coords", lambda c: F.isnan(c))).count() == 0
