@@ -263,3 +263,18 @@ NEAREST_PATIENTS_SQL = (
     FROM (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY distance, neighbour) AS rank FROM pairs)
     WHERE rank <= 6"""
 )
+
+TO_SEQUENCES_SQL = (
+    "WITH " + _SCORED
+    + """, per AS (
+      SELECT PatientID, list(RecordTime ORDER BY visit_index) AS times, list(z ORDER BY visit_index) AS x,
+             list(Outcome ORDER BY visit_index) AS y, CAST(count(*) AS INTEGER) AS lens
+      FROM scored_visits GROUP BY PatientID),
+    longest AS (SELECT max(lens) AS t FROM per),
+    width AS (SELECT (SELECT count(*) FROM feats) AS f)
+    SELECT PatientID, list_resize(times, t) AS times,
+           list_resize(x, t, list_resize([]::DOUBLE[], f, 0.0)) AS x,
+           list_resize(y, t) AS y, lens,
+           list_transform(range(1, t + 1), lambda i: i <= lens) AS mask
+    FROM per CROSS JOIN longest CROSS JOIN width"""
+)

@@ -32,6 +32,7 @@ CASES = [
     ("variable_importance", jobs.variable_importance, scoring_sql.VARIABLE_IMPORTANCE_SQL),
     ("unpad_sequences", jobs.unpad_sequences, scoring_sql.UNPAD_SEQUENCES_SQL),
     ("nearest_patients", jobs.nearest_patients, scoring_sql.NEAREST_PATIENTS_SQL),
+    ("to_sequences", jobs.to_sequences, scoring_sql.TO_SEQUENCES_SQL),
 ]
 
 
