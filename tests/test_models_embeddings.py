@@ -88,6 +88,10 @@ def test_multitask_scores_every_visit(spark, sf_dir):
     assert scored.count() == jobs.visit_table(spark, sf_dir).count()
     sums = scored.select(F.aggregate("attention", F.lit(0.0), lambda a, b: a + b).alias("s"), "risk").collect()
     assert all(abs(r.s - 1) < 1e-9 and 0 <= r.risk <= 1 for r in sums)
+    rows, _ = jobs._model_rows(spark, sf_dir)
+    test = scored.join(rows.where(F.col("split") == "test").select("PatientID").distinct(), "PatientID")
+    if _baseline_auroc(spark, sf_dir) >= 0.7:
+        assert _auroc(test.where(F.col("Outcome").isNotNull()), "risk") >= 0.6
 
 
 def test_best_epoch_flag(spark, sf_dir):
