@@ -84,6 +84,14 @@ VISIT_AT_LAST_SQL = (
     "SELECT PatientID, RecordTime, visit_index FROM numbered WHERE visit_index = visit_count"
 )
 
+VISIT_GAPS_SQL = (
+    "WITH " + _PREPARED
+    + "SELECT PatientID, RecordTime, "
+    "CAST(row_number() OVER w AS INTEGER) AS visit_index, "
+    "CAST(RecordTime - lag(RecordTime) OVER w AS INTEGER) AS days_since_previous "
+    "FROM visits WINDOW w AS (PARTITION BY PatientID ORDER BY RecordTime ASC NULLS FIRST)"
+)
+
 PATIENT_OUTCOME_SQL = (
     "WITH " + _PREPARED
     + "SELECT PatientID, arg_min(Outcome, (RecordTime IS NOT NULL, RecordTime)) FILTER (WHERE Outcome IS NOT NULL) AS Outcome "

@@ -22,6 +22,23 @@ def number_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def visit_gaps(visits: DataFrame) -> DataFrame:
+    """Each visit's position and the days since the patient's previous dated visit.
+
+    ``days_since_previous`` is null for a patient's first dated visit and for
+    the null-date visit.  Irregular sampling is the input that time-aware
+    sequence models weight by.  Numbering and the gap share one window over
+    the patient partitioning, so the plan has a single exchange by patient.
+    """
+    ordered = patient_window()
+    return visits.select(
+        "PatientID",
+        "RecordTime",
+        F.row_number().over(ordered).cast("int").alias("visit_index"),
+        F.datediff("RecordTime", F.lag("RecordTime").over(ordered)).alias("days_since_previous"),
+    )
+
+
 def visit_at(numbered: DataFrame, time_index: int = -1) -> DataFrame:
     """Rows of one time step per patient.
 

@@ -146,6 +146,11 @@ def visit_at(spark: SparkSession, root: str, time_index: int = -1) -> DataFrame:
     return visit_ops.visit_at(numbered, time_index).select("PatientID", "RecordTime", "visit_index")
 
 
+def visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive visits of each patient, from the merged visit table."""
+    return visit_ops.visit_gaps(visit_table(spark, root))
+
+
 def patient_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's Outcome at their earliest labelled visit, for stratified splits."""
     return visit_ops.patient_outcome(visit_table(spark, root))

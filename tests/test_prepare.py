@@ -22,6 +22,7 @@ CASES = [
     ("pivot_observations", jobs.pivot_observations, visit_sql.PIVOT_LAB_OBSERVATIONS_SQL),
     ("number_visits", jobs.number_visits, visit_sql.NUMBER_VISITS_SQL),
     ("visit_at", jobs.visit_at, visit_sql.VISIT_AT_LAST_SQL),
+    ("visit_gaps", jobs.visit_gaps, visit_sql.VISIT_GAPS_SQL),
     ("patient_outcome", jobs.patient_outcome, visit_sql.PATIENT_OUTCOME_SQL),
     ("select_patient", jobs.select_patient, visit_sql.SELECT_FIRST_PATIENT_SQL),
     ("cohort_visits", jobs.cohort_visits, visit_sql.SHEET_COHORT_VISITS_SQL),
@@ -126,3 +127,41 @@ def test_one_exchange_by_patient_serves_window(spark, sf_dir):
     # raw labs, events, targets each shuffle once; then one exchange by patient.
     assert plan.count("Exchange") == 4, plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_visit_gaps_brute_force(spark):
+    import datetime as dt
+
+    from cohortlens.operators.visits import visit_gaps
+
+    d = dt.date
+    # Made-up visits for the test: a null date first, unsorted input, a one-visit
+    # patient, a patient with only a null date and dates across a year end.
+    rows = [
+        (1, d(2021, 3, 10)),
+        (1, None),
+        (1, d(2021, 3, 9)),
+        (1, d(2021, 4, 1)),
+        (2, d(2020, 12, 31)),
+        (3, None),
+        (4, d(2021, 1, 2)),
+        (4, d(2020, 12, 30)),
+    ]
+    visits = spark.createDataFrame(rows, "PatientID long, RecordTime date")
+    got = sorted((tuple(r) for r in visit_gaps(visits).collect()), key=lambda r: (r[0], r[2]))
+
+    want = []
+    for pid in sorted({p for p, _ in rows}):
+        dates = sorted((t for p, t in rows if p == pid), key=lambda t: (t is not None, t))
+        for i, t in enumerate(dates):
+            prev = dates[i - 1] if i else None
+            gap = (t - prev).days if t is not None and prev is not None else None
+            want.append((pid, t, i + 1, gap))
+    assert got == want
+
+
+def test_visit_gaps_one_exchange_by_patient(spark, sf_dir):
+    plan = jobs.visit_gaps(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    # the visit table is read back from its written copy; numbering and gap share one exchange.
+    assert plan.count("Exchange") <= 1, plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
