@@ -88,3 +88,16 @@ SELECT DISTINCT source, batch_id, line_no, PatientID, RecordTime, reason
 FROM (SELECT source, batch_id, line_no, PatientID, RecordTime, unnest(reasons) AS reason FROM checks)
 WHERE reason IS NOT NULL"""
 )
+
+_VISIT_DATE = r"try_strptime(nullif(regexp_extract(RecordTime, '^(\d{4}/\d{1,2}/\d{1,2})( |$)', 1), ''), '%Y/%m/%d')::DATE"
+
+# Rows per source and delivery received more than seven days after their visit date.
+DELIVERY_LATENESS_SQL = (
+    "WITH once AS (\n"
+    "SELECT DISTINCT 'labtest' AS source, batch_id, line_no, received_at, CAST(received_at AS DATE) - " + _VISIT_DATE + " AS days_late FROM lab_tests\n"
+    "UNION ALL SELECT DISTINCT 'events', batch_id, line_no, received_at, CAST(received_at AS DATE) - " + _VISIT_DATE + " FROM patient_events\n"
+    "UNION ALL SELECT DISTINCT 'target', batch_id, line_no, received_at, CAST(received_at AS DATE) - " + _VISIT_DATE + " FROM visit_targets)\n"
+    "SELECT source, batch_id, min(received_at) AS received_at, count(*) AS row_count, count(days_late) AS dated_row_count, "
+    "count(*) FILTER (WHERE days_late > 7) AS late_row_count, CAST(max(days_late) AS INTEGER) AS max_days_late "
+    "FROM once GROUP BY source, batch_id"
+)

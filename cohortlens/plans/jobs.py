@@ -513,6 +513,12 @@ def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
+def delivery_lateness(spark: SparkSession, root: str, max_days: int = validate_ops.DEFAULT_LATE_DAYS) -> DataFrame:
+    """Per source and delivery, rows received more than ``max_days`` after their visit date."""
+    raw = _raw(spark, root)
+    return validate_ops.delivery_lateness(raw.labs, raw.events, raw.targets, max_days)
+
+
 # Models -----------------------------------------------------------------------------
 
 

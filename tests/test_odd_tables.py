@@ -44,6 +44,8 @@ CASES = [
     ("profile_visits", jobs.profile_visits, profile_sql.PROFILE_VISITS_SQL),
     ("assemble_features", jobs.assemble_features, profile_sql.ASSEMBLE_FEATURES_SQL),
     ("validate_raw_inputs", jobs.validate_raw_inputs, profile_sql.VALIDATE_RAW_INPUTS_SQL),
+    ("delivery_lateness", jobs.delivery_lateness, profile_sql.DELIVERY_LATENESS_SQL),
+    ("visit_gaps", jobs.visit_gaps, visit_sql.VISIT_GAPS_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     ("standardize", jobs.standardize, profile_sql.STANDARDIZE_SQL),
     ("assemble_features", jobs.assemble_features, profile_sql.ASSEMBLE_FEATURES_SQL),
     ("validate_raw_inputs", jobs.validate_raw_inputs, profile_sql.VALIDATE_RAW_INPUTS_SQL),
+    ("delivery_lateness", jobs.delivery_lateness, profile_sql.DELIVERY_LATENESS_SQL),
 ]
 
 
@@ -120,3 +121,51 @@ def test_export_writes_four_tables(spark, sf_dir, tmp_path):
     assert merged.columns[:6] == ["PatientID", "RecordTime", "Outcome", "LOS", "Sex", "Age"]
     text = spark.read.text(str(tmp_path / "target")).where(F.col("value").contains(",na")).count()
     assert text > 0
+
+
+def test_delivery_lateness_brute_force(spark):
+    import datetime as dt
+
+    from cohortlens.operators.validate import delivery_lateness
+
+    obs = "batch_id long, line_no int, received_at timestamp_ntz, PatientID long, RecordTime string, Name string, Value double"
+    tgt = "batch_id long, line_no int, received_at timestamp_ntz, PatientID long, RecordTime string, Outcome int, LOS double"
+    t1 = dt.datetime(2021, 3, 20, 23, 59)
+    t2 = dt.datetime(2021, 4, 2, 0, 0)
+    # Made-up delivery rows for the test: a replayed row, an empty and an impossible
+    # date, a time after the date, a visit dated after its arrival and exactly 7 days late.
+    lab_rows = [
+        (1, 1, t1, 1, "2021/3/9", "crp", 1.0),
+        (1, 1, t1, 1, "2021/3/9", "crp", 1.0),
+        (1, 2, t1, 1, "2021/3/13 08:00", "crp", 2.0),
+        (1, 3, t1, 2, "", "crp", 3.0),
+        (1, 4, t1, 2, "2021/2/30", "crp", 4.0),
+        (2, 1, t2, 3, "2021/4/5", "crp", 5.0),
+    ]
+    event_rows = [(5, 1, t2, 1, "2021/3/1", "Age", 60.0)]
+    target_rows = [(7, 1, t1, 3, None, 1, 2.0)]
+    labs = spark.createDataFrame(lab_rows, obs)
+    events = spark.createDataFrame(event_rows, obs)
+    targets = spark.createDataFrame(target_rows, tgt)
+    got = sorted(tuple(r) for r in delivery_lateness(labs, events, targets, max_days=7).collect())
+
+    def late(received, text):
+        try:
+            y, m, d = (int(x) for x in text.split(" ")[0].split("/"))
+            return (received.date() - dt.date(y, m, d)).days
+        except (AttributeError, ValueError):
+            return None
+
+    want = []
+    for source, rows in (("labtest", lab_rows), ("events", event_rows), ("target", target_rows)):
+        once = {(r[0], r[1]): r for r in rows}
+        for batch in sorted({b for b, _ in once}):
+            in_batch = [r for (b, _), r in once.items() if b == batch]
+            days = [late(r[2], r[4]) for r in in_batch]
+            dated = [x for x in days if x is not None]
+            want.append(
+                (source, batch, min(r[2] for r in in_batch), len(in_batch), len(dated),
+                 sum(1 for x in dated if x > 7), max(dated) if dated else None)
+            )
+    assert got == sorted(want)
+    assert ("labtest", 1, t1, 4, 2, 1, 11) in got
