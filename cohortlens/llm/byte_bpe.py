@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -179,8 +179,8 @@ def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", output:
     def compute(arrays: pa.ListArray):
         pieces, _ = _encoder(ranks.value, SPLIT_PATTERN)
         token = pieces.bpe.tokens.__getitem__
-        ids, offsets = arrays.values.to_pylist(), arrays.offsets.to_pylist()
-        present = arrays.is_valid().to_pylist()
-        return [pa.array([b"".join(map(token, ids[a:b])) if ok else b"" for a, b, ok in zip(offsets, offsets[1:], present)], pa.binary())]
+        ids = iter(arrays.flatten().to_pylist())  # of this slice alone, unlike arrays.values
+        sizes = arrays.value_lengths().fill_null(0).to_pylist()
+        return [pa.array([b"".join(map(token, islice(ids, size))) for size in sizes], pa.binary())]
 
     return with_computed(df, [tokens], f"`{output}` binary", compute, keep)
