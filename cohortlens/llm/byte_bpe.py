@@ -31,7 +31,7 @@ LEAF_BYTES = 8
 SHORT_BYTES = 32
 
 #: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 600_000
 
 
 class ByteBpe:

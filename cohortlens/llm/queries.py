@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, word_bpe
+from cohortlens.llm import byte_bpe, mixing, sharding, simhash, topk, word_bpe
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -37,3 +37,25 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFra
     documents = read(spark, folder, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     counted = word_bpe.count_tokens(documents, tokenizer_path("word_bpe_49k.json"), keep=["doc_id", "n_bytes"])
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash and the smallest id among its near duplicates."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights 1, 2, 3 takes."""
+    mix = mixing.mix_sources(read(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for each vector whose id is divisible by 20."""
+    return topk.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    shards = sharding.shard_documents(read(spark, folder, "documents"), shards=24)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
