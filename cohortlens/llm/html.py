@@ -46,8 +46,10 @@ ASIDE_NAMES = frozenset(
 LEAST_SUPPORT = 0.1
 LEAST_PAGES = 3
 
-#: The article element holds at least this share of the slot text of its host.
+#: The article element holds at least this share of the slot text of its host, and is one of these.
 ARTICLE_SHARE = 0.8
+CONTAINER = r"/(html|body|main|article|section|div|td)(\.[^/]*)?$"
+MARKED_ARTICLE = r"^.*?/(?:article|main)(?:\.[^/]*)?(?=/|$)"
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -163,9 +165,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
         .select("host", "chars", "total", F.explode(above).alias("above"))
         .groupBy("host", "above.element", "above.depth", "total")
         .agg(F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= ARTICLE_SHARE * F.col("total"))
+        .where((F.col("chars") >= ARTICLE_SHARE * F.col("total")) & F.col("element").rlike(CONTAINER))
         .groupBy("host")
         .agg(F.max_by("element", "depth").alias("container"))
+        .withColumn("marked", F.regexp_extract("container", MARKED_ARTICLE, 0))
+        .select("host", F.when(F.col("marked") != "", F.col("marked")).otherwise(F.col("container")).alias("container"))
     )
     template = judged.where("fixed").groupBy("host").agg(F.collect_set("path").alias("template"))
     return containers.join(template, "host", "left")

@@ -127,15 +127,15 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[str]:
     rows = rows.select((F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(3)) == 0).alias("held"), *(F.expr(f"double({e})").alias(n) for n, e in FEATURES.items())).checkpoint()
 
     shares = [i / (THRESHOLDS // 2 + 1) for i in range(1, THRESHOLDS // 2 + 1)]
-    cuts = rows.groupBy("bad").agg(*(F.percentile_approx(name, shares, 1000).alias(name) for name in FEATURES)).collect()
-    thresholds = {name: sorted({round(cut, 4) for row in cuts for cut in row[name]}) for name in FEATURES}
+    sides = rows.groupBy("bad").agg(*(F.percentile_approx(name, shares, 1000).alias(name) for name in FEATURES)).collect()
+    thresholds = {name: sorted({round(cut, 4) for row in sides for cut in row[name]}) for name in FEATURES}
     # Each row as the number of thresholds that each of its statistics reaches.
-    reached = [F.size(F.filter(F.array(*map(F.lit, thresholds[n] or [0.0])), lambda t, n=n: t <= F.col(n))).alias(n) for n in FEATURES]
+    reached = [reduce(Column.__add__, [(F.col(name) >= cut).cast("int") for cut in cuts], F.lit(0)).alias(name) for name, cuts in thresholds.items()]
     binned = rows.select("bad", "held", *reached).checkpoint()
 
     rules: list[str] = []
     left = F.lit(True)
-    for _ in range(MOST_RULES if len(cuts) == 2 else 0):
+    for _ in range(MOST_RULES if len(sides) == 2 else 0):
         conditions = _grow(binned.where(left & ~F.col("held")))
         conditions = _prune(binned.where(left & F.col("held")), conditions)
         if not conditions:
