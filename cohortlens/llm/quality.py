@@ -23,7 +23,7 @@ WINDOW_WORDS = 8
 #: Labelled rows that rules are learned from, at most, about.
 LABELLED_ROWS = 20_000
 
-#: Thresholds tried for each statistic, at most.
+#: Thresholds tried for each statistic, about.
 THRESHOLDS = 24
 MOST_RULES = 6
 MOST_CONDITIONS = 3
@@ -37,7 +37,7 @@ FEATURES = {
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_words": "n_repeat_words / greatest(n_words, 1)",
-    "distinct_words": "n_distinct_words / greatest(n_words, 1)",
+    "stutter": "n_stutters / greatest(n_words, 1)",
     "capitals": "n_capitals / greatest(word_chars, 1)",
     "sentence_marks": "n_marks / greatest(n_words, 1)",
 }
@@ -92,7 +92,7 @@ def text_statistics(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     of_words = lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
+        F.size(F.filter(w, lambda word, i: F.coalesce(F.get(w, i - 1) == word, F.lit(False)))).cast("long").alias("n_stutters"),
         _repeated_words(w).alias("n_repeat_words"),
     )
     of_lines = lambda l: F.struct(F.size(l).cast("long").alias("n_lines"), (F.size(l) - F.size(F.array_distinct(l))).cast("long").alias("n_dup_lines"))
@@ -126,9 +126,11 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[str]:
     rows = statistics.join(sample, "doc_id").where(~base_failed())
     rows = rows.select((F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(3)) == 0).alias("held"), *(F.expr(f"double({e})").alias(n) for n, e in FEATURES.items())).checkpoint()
 
-    shares = [i / (THRESHOLDS // 2 + 1) for i in range(1, THRESHOLDS // 2 + 1)]
+    # Thresholds lie halfway between neighbouring quantiles of good and of bad rows, extremes included.
+    shares = [i / (THRESHOLDS // 2) for i in range(THRESHOLDS // 2 + 1)]
     sides = rows.groupBy("bad").agg(*(F.percentile_approx(name, shares, 1000).alias(name) for name in FEATURES)).collect()
-    thresholds = {name: sorted({round(cut, 4) for row in sides for cut in row[name]}) for name in FEATURES}
+    quantiles = {name: sorted({cut for row in sides for cut in row[name]}) for name in FEATURES}
+    thresholds = {name: [round((a + b) / 2, 6) for a, b in zip(cuts, cuts[1:])] for name, cuts in quantiles.items()}
     # Each row as the number of thresholds that each of its statistics reaches.
     reached = [reduce(Column.__add__, [(F.col(name) >= cut).cast("int") for cut in cuts], F.lit(0)).alias(name) for name, cuts in thresholds.items()]
     binned = rows.select("bad", "held", *reached).checkpoint()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, html, mixing, quality, sharding, simhash, topk, toxicity, word_bpe
+from cohortlens.llm import byte_bpe, html, mixing, pii, quality, sharding, simhash, topk, toxicity, word_bpe
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +78,13 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     articles = html.extract_articles(read(spark, folder, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans."""
+    found = pii.find_personal_data(read(spark, folder, "documents"), output="found", keep=["doc_id"])
+    strict = F.filter("found", lambda span: span["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -163,10 +163,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, vector_id: str = "vec_id",
     found = hits(dealt.where("shard = 0"), asked.withColumn("floor", F.lit(float("-inf"))), 0, 0)
     if shards > 1:
         found = found.checkpoint()
-        kth = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k)
-        informed = asked.join(kth, asked["vec_id"] == kth["query_id"], "left").select(
-            "vec_id", "values", "block", F.coalesce(F.col("kth").cast("double"), F.lit(float("-inf"))).alias("floor")
-        )
+        kth = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("kth"))
+        informed = asked.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("kth", F.lit(float("-inf")))).drop("kth")
         found = found.unionByName(hits(dealt.where("shard > 0"), informed, 1, shards - 1))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

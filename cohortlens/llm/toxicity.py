@@ -1,9 +1,9 @@
 """Toxicity by weak supervision.
 
-Many voters (words of a lexicon, patterns of shouting and masked swearing) say "toxic"
-or nothing, and one says "clean" where no word speaks. A generative label model
-estimates from the votes alone how often each voter is right and which voters repeat
-each other. Its posterior labels train a linear classifier that scores every text.
+Many voters (insults, word beginnings learned from labelled rows, patterns of shouting
+and masked swearing) say "toxic" or nothing. A generative label model estimates from
+the votes alone how often each voter is right and which voters repeat each other. Its
+posterior labels train a linear classifier that scores every text.
 """
 
 from __future__ import annotations
@@ -30,25 +30,34 @@ INSULTS = (
 ).split()
 
 #: Labelled rows that the voters and the classifier are learned from, at most, about.
-LABELLED_ROWS = 20_000
+LABELLED_ROWS = 10_000
 
-#: Words added to the lexicon, at most; each stands in this share of the toxic rows, and in this many.
-LEARNED_WORDS = 64
-LEAST_SHARE = 0.05
+#: Word beginnings added to the lexicon, at most; each stands in this share of the toxic rows and in
+#: this many, and so many times as often in toxic rows as in others.
+LEARNED_WORDS = 200
+LEAST_SHARE = 0.005
 LEAST_ROWS = 5
+LEAST_RATIO = 40
+BEGINNING_LETTERS = range(4, 9)
 
 MASKED = re.compile(r"[a-z][*@$#]{1,4}[a-z]")
+#: Voters that labelled rows show to be right less often are left out, and the label model takes
+#: the others to be right at least this often.
+LEAST_RIGHT = 0.8
 PATTERNS = ("shouting", "exclamations", "masked letters")
 
 
 class Voters:
-    """The votes of all patterns and lexicon words on a text."""
+    """The votes of all patterns and lexicon entries on a text.
+
+    An entry is a word, marked by a final ``$``, or the beginning of words.
+    """
 
     def __init__(self, words: tuple[str, ...]):
         self.words = words
         self.automaton = ahocorasick.Automaton()
         for i, word in enumerate(words):
-            self.automaton.add_word(word, (i + len(PATTERNS), len(word)))
+            self.automaton.add_word(word.rstrip("$"), (i + len(PATTERNS), len(word.rstrip("$")), word.endswith("$")))
         self.automaton.make_automaton()
 
     def votes(self, text: str) -> list[int]:
@@ -59,10 +68,10 @@ class Voters:
             found.add(1)
         if MASKED.search(lower):
             found.add(2)
-        for end, (voter, length) in self.automaton.iter(lower):
-            if not lower[end - length : end - length + 1].isalpha() or end - length < 0:
-                if not lower[end + 1 : end + 2].isalpha():
-                    found.add(voter)
+        for end, (voter, length, whole) in self.automaton.iter(lower):
+            begins = end < length or not lower[end - length].isalpha()
+            if begins and not (whole and lower[end + 1 : end + 2].isalpha()):
+                found.add(voter)
         return sorted(found)
 
 
@@ -74,25 +83,23 @@ def _voters(words: tuple[str, ...]) -> Voters:
 def label_model(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability that each row is toxic, from 0/1 votes (rows x voters) alone.
 
-    Each voter speaks with one rate on toxic and another on clean rows. Voters that
-    speak together more than those rates explain count as parts of one voter.
+    Each voter speaks with one rate on toxic and another on clean rows; silence says
+    nothing. Where voters speak together that do so more often than those rates explain,
+    they count as parts of one voter.
     """
-    n, voters = votes.shape
-    spoken = votes.sum(axis=1)
-    posterior = np.clip(spoken / 2, 0.02, 0.98)
-    parts = np.ones(voters)
+    posterior = np.clip(1 - 0.2 ** votes.sum(axis=1), 0.02, 0.98)
     for _ in range(rounds):
         toxic, clean = weights * posterior, weights * (1 - posterior)
         rate = [(side @ votes + 0.1) / (side.sum() + 1.0) for side in (toxic, clean)]
         prior = np.clip(toxic.sum() / weights.sum(), 1e-3, 0.5)
+        rate[1] = np.minimum(rate[1], rate[0] * prior / (1 - prior) * (1 - LEAST_RIGHT) / LEAST_RIGHT)
         residual = votes - np.outer(posterior, rate[0]) - np.outer(1 - posterior, rate[1])
         cover = (residual * weights[:, None]).T @ residual
         spread = np.sqrt(np.maximum(np.diag(cover), 1e-9))
         related = np.clip(cover / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(related, 0)
-        parts = 1 / (1 + np.where(related > 0.3, related, 0).sum(axis=1))
-        speaks, silent = np.log(rate[0] / rate[1]), np.log((1 - rate[0]) / (1 - rate[1]))
-        odds = np.log(prior / (1 - prior)) + votes @ (parts * speaks) + (1 - votes) @ (parts * silent)
+        speaks = np.log(rate[0] / rate[1]) * votes / (1 + votes @ related)
+        odds = np.log(prior / (1 - prior)) + speaks.sum(axis=1)
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(updated - posterior).max() < 1e-5:
             return updated
@@ -100,7 +107,7 @@ def label_model(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.
     return posterior
 
 
-def fit_linear(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.5, steps: int = 30) -> np.ndarray:
+def fit_linear(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.1, steps: int = 30) -> np.ndarray:
     """Logistic regression on soft labels by Newton steps; the last coefficient is the intercept."""
     inputs = np.hstack([inputs, np.ones((len(inputs), 1))])
     shrink = np.full(inputs.shape[1], penalty)
@@ -118,22 +125,28 @@ def fit_linear(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, pena
 
 
 def _learned_words(rows: DataFrame) -> list[str]:
-    """Words far more frequent in rows labelled toxic than in others."""
+    """Beginnings of words that are far more frequent in rows labelled toxic than in others."""
     counts = rows.groupBy().agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
-    least = max(LEAST_ROWS, LEAST_SHARE * counts.toxic)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
-    ratio = (F.col("in_toxic") / float(counts.toxic + 1)) / ((F.col("in_clean") + 0.5) / float(counts.clean + 1))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
+    lengths = F.array(*map(F.lit, BEGINNING_LETTERS))
+    beginnings = F.array_distinct(F.flatten(F.transform(words, lambda word: F.transform(lengths, lambda n: F.left(word, n)))))
+    spoken = rows.select("toxic", F.explode(beginnings).alias("word"))
+    in_toxic = spoken.where("toxic = 1").groupBy("word").agg(F.count("*").alias("in_toxic"))
+    in_toxic = in_toxic.where(F.col("in_toxic") >= max(LEAST_ROWS, LEAST_SHARE * counts.toxic))
+    in_clean = spoken.where("toxic = 0").join(in_toxic.select("word"), "word", "left_semi").groupBy("word").agg(F.count("*").alias("in_clean"))
+    ratio = (F.col("in_toxic") / float(counts.toxic + 1)) / ((F.coalesce("in_clean", F.lit(0)) + 0.5) / float(counts.clean + 1))
     found = (
-        rows.select("toxic", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where(F.col("in_toxic") >= least)
+        in_toxic.join(in_clean, "word", "left")
         .withColumn("ratio", ratio)
-        .where("ratio > 20")
-        .orderBy(F.desc("ratio"), "word")
-        .limit(LEARNED_WORDS)
+        .where(F.col("ratio") > LEAST_RATIO)
+        .orderBy(F.desc(F.col("in_toxic") * F.log("ratio")), F.desc(F.length("word")), "word")
+        .limit(10 * LEARNED_WORDS)
     )
-    return [row.word for row in found.collect()]
+    learned: list[str] = []
+    for row in found.collect():
+        if not any(row.word.startswith(word) or word.startswith(row.word) for word in learned):
+            learned.append(row.word)
+    return learned[:LEARNED_WORDS]
 
 
 def score_toxicity(df: DataFrame, labels: DataFrame, may_learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,7 +164,8 @@ def score_toxicity(df: DataFrame, labels: DataFrame, may_learn: Column, doc_id:
     chance = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = usable.where(chance < LABELLED_ROWS / max(usable.count(), 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = texts.join(sample, "doc_id").checkpoint()
-    words = tuple(dict.fromkeys([*INSULTS, *_learned_words(rows)]))
+    learned = _learned_words(rows)
+    words = (*learned, *(f"{word}$" for word in INSULTS if not any(word.startswith(start) for start in learned)))
 
     def vote(texts: pa.Array):
         return [pa.array([_voters(words).votes(value) for value in texts.to_pylist()], pa.list_(pa.int32()))]
@@ -161,11 +175,8 @@ def score_toxicity(df: DataFrame, labels: DataFrame, may_learn: Column, doc_id:
     for i, row in enumerate(patterns):
         votes[i, row.votes] = 1
     weights = np.array([*(row.n for row in patterns), 1.0])
-    # Patterns alone say little; a voter that the labelled rows contradict is left out.
     toxic = np.array([*(row.toxic for row in patterns), 0.0])
-    base = toxic.sum() / weights.sum()
-    right = (toxic @ votes + base) / (weights @ votes + 1)
-    votes = votes * (right >= min(2 * base, 0.5))
+    votes = votes * (toxic @ votes + 1 >= LEAST_RIGHT * (weights @ votes + 1))
     coefficients = fit_linear(votes, label_model(votes, weights), weights)
 
     def score(texts: pa.Array):
