@@ -132,7 +132,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, vector_id: str = "vec_id",
         .agg(F.min(F.transform("values", lambda x: F.floor(x * scale))).alias("values"))
         .checkpoint()
     )
-    queries = clean.where(is_query)
+    # New names for the same columns keep the two sides of a cogroup apart.
+    queries = clean.where(is_query).select(*(F.col(name).alias(name) for name in clean.columns))
     shards = max(1, -(-clean.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     dealt = clean.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))

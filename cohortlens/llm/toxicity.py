@@ -80,8 +80,8 @@ def _voters(words: tuple[str, ...]) -> Voters:
     return Voters(words)
 
 
-def label_model(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The probability that each row is toxic, from 0/1 votes (rows x voters) alone.
+def label_model(votes: np.ndarray, weights: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+    """The probability that each row is toxic, from 0/1 votes (rows x voters) and the share of toxic rows.
 
     Each voter speaks with one rate on toxic and another on clean rows; silence says
     nothing. Where voters speak together that do so more often than those rates explain,
@@ -91,7 +91,6 @@ def label_model(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.
     for _ in range(rounds):
         toxic, clean = weights * posterior, weights * (1 - posterior)
         rate = [(side @ votes + 0.1) / (side.sum() + 1.0) for side in (toxic, clean)]
-        prior = np.clip(toxic.sum() / weights.sum(), 1e-3, 0.5)
         rate[1] = np.minimum(rate[1], rate[0] * prior / (1 - prior) * (1 - LEAST_RIGHT) / LEAST_RIGHT)
         residual = votes - np.outer(posterior, rate[0]) - np.outer(1 - posterior, rate[1])
         cover = (residual * weights[:, None]).T @ residual
@@ -171,13 +170,17 @@ def score_toxicity(df: DataFrame, labels: DataFrame, may_learn: Column, doc_id:
         return [pa.array([_voters(words).votes(value) for value in texts.to_pylist()], pa.list_(pa.int32()))]
 
     patterns = with_computed(rows, ["text"], "votes array<int>", vote, keep=["toxic"]).groupBy("votes").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
-    votes = np.zeros((len(patterns) + 1, len(PATTERNS) + len(words)))
+    voters = len(PATTERNS) + len(words)
+    votes = np.zeros((len(patterns), voters))
     for i, row in enumerate(patterns):
         votes[i, row.votes] = 1
-    weights = np.array([*(row.n for row in patterns), 1.0])
-    toxic = np.array([*(row.toxic for row in patterns), 0.0])
-    votes = votes * (toxic @ votes + 1 >= LEAST_RIGHT * (weights @ votes + 1))
-    coefficients = fit_linear(votes, label_model(votes, weights), weights)
+    weights, toxic = (np.array([row[name] for row in patterns], float) for name in ("n", "toxic"))
+    right = toxic @ votes + 1 >= LEAST_RIGHT * (weights @ votes + 1)
+    # One row without votes, and one for each lexicon entry alone, stand for what no labelled row shows.
+    votes = np.vstack([votes, np.zeros(voters), np.eye(voters)[len(PATTERNS) :]]) * right
+    prior = float(np.clip((toxic.sum() + 0.1) / (weights.sum() + 1), 1e-3, 0.4))
+    weights = np.concatenate([weights, np.ones(len(votes) - len(weights))])
+    coefficients = fit_linear(votes, label_model(votes, weights, prior), weights)
 
     def score(texts: pa.Array):
         sums = [coefficients[_voters(words).votes(value)].sum() + coefficients[-1] for value in texts.to_pylist()]
