@@ -25,7 +25,7 @@ SLOT_BITS = 16
 MOST_REPEATS = 3
 
 #: Rows of one source that are summed up in one window, about.
-WINDOW_ROWS = 100_000
+WINDOW_ROWS = 10_000
 
 
 def count_words(text: Column) -> Column:
