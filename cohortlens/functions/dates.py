@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # Leading year/month/day separated by '/', month and day of one or two
 # digits, followed by the end of the text or a space (and anything after it).
-DATE_PREFIX = r"^(\d{4}/\d{1,2}/\d{1,2})(?: |$)"
+DATE_PREFIX = r"^(\d{4}/\d{1,2}/\d{1,2})(?: |\z)"
 
 # The text form of a saved visit instant: UTC, second precision.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 # Default zone a visit sheet's local midnights were written from.
 DEFAULT_ZONE = "+08:00"
@@ -38,7 +39,7 @@ def instant_to_date(text: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     not depend on the session time zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    instant = F.try_to_timestamp(c, F.lit(INSTANT_FORMAT))
+    instant = F.try_to_timestamp(F.when(c.rlike(INSTANT_PATTERN), c), F.lit(INSTANT_FORMAT))
     session_wall = instant.cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.lit(_session_zone()), F.lit(zone), session_wall))
 

@@ -29,6 +29,8 @@ def with_buckets(df: DataFrame, key: str, buckets: int, uniform: bool) -> DataFr
     """Add ``_bucket``, an int that never decreases as ``key`` grows."""
     if uniform:
         return df.withColumn("_bucket", F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int"))
+    if df.where(F.col(key).isNotNull()).isEmpty():
+        return df.withColumn("_bucket", F.lit(0))  # nothing to take quantiles of
     discretizer = QuantileDiscretizer(
         numBuckets=buckets, inputCol=key, outputCol="_bucket_d", relativeError=1.0 / (4 * buckets), handleInvalid="keep"
     )

@@ -79,6 +79,12 @@ def _softmax(s: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def mean_loss(spec: NetworkSpec, p: dict[str, np.ndarray], x, y_risk, m_risk, y_los, m_los) -> float:
+    """Loss of fixed weights, without dropout."""
+    out, cache = forward(spec, p, x)
+    return gradients(spec, p, out, cache, y_risk, m_risk, y_los, m_los)[0]
+
+
 def forward(spec: NetworkSpec, p: dict[str, np.ndarray], x: np.ndarray, rng: np.random.Generator | None = None):
     """Outputs and the cache for :func:`gradients`; dropout applies only when ``rng`` is given."""
     cache: dict = {"x": x}

@@ -90,8 +90,14 @@ class FittedNetwork:
 def fit_network(
     rows: DataFrame, spec: NetworkSpec, epochs: int = 20, train_split: str = "train", on_epoch=None
 ) -> FittedNetwork:
-    """Fit on the training split: statistics, stay scaling and weights all come from train rows only."""
+    """Fit on the training split: statistics, stay scaling and weights all come from train rows only.
+
+    Input statistics cover every train row, labelled or not.  Labelled 'val' rows,
+    where there are any, pick the epoch whose weights are kept; with ``on_epoch`` the
+    caller does that.
+    """
     train = rows.where(F.col("split") == train_split)
+    stats = fit_input_statistics(train)
     label = None
     if spec.risk_head and not spec.los_head:
         label = F.col("Outcome").isNotNull()
@@ -100,10 +106,13 @@ def fit_network(
     else:
         label = F.col("Outcome").isNotNull() | F.col("LOS").isNotNull()
     train = train.where(label)
-    stats = fit_input_statistics(train)
     spec = replace(spec, n_in=len(stats))
     los_mean, los_std = los_scale(train) if spec.los_head else (0.0, 1.0)
     frame = training_frame(with_inputs(train, stats), spec.risk_head, spec.los_head, los_mean, los_std)
+    held_out = None
+    if on_epoch is None and train_split == "train":
+        val = with_inputs(rows.where((F.col("split") == "val") & label), stats)
+        held_out = training_frame(val, spec.risk_head, spec.los_head, los_mean, los_std)
     fitted = FittedNetwork(spec, None, stats, los_mean, los_std)
 
     def report(epoch, params):
@@ -111,7 +120,7 @@ def fit_network(
             fitted.params = params
             on_epoch(epoch, fitted)
 
-    fitted.params = DataParallelTrainer(spec, epochs=epochs).fit(frame, on_epoch=report)
+    fitted.params = DataParallelTrainer(spec, epochs=epochs).fit(frame, on_epoch=report, held_out=held_out)
     return fitted
 
 

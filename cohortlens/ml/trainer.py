@@ -26,9 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .network import NetworkSpec, flatten, forward, init_params, local_epoch, unflatten
+from .network import NetworkSpec, flatten, forward, init_params, local_epoch, mean_loss, unflatten
 
+#: Rows of one averaged shard.  The number of shards follows from the data alone, so the same data and
+#: seed give the same model on any cluster.
 ROWS_PER_TASK = 2_000
+
+#: Standardized inputs beyond this many standard deviations count as this many, in fitting and scoring:
+#: some lab values are recorded a thousand times too large.
 Z_CLIP = 5.0
 
 
@@ -76,11 +81,13 @@ class DataParallelTrainer:
         frame: DataFrame,
         keys: tuple[str, ...] = ("PatientID", "RecordTime"),
         on_epoch: Callable[[int, dict], None] | None = None,
+        held_out: DataFrame | None = None,
     ) -> dict[str, np.ndarray]:
+        """The weights after the last epoch or, with ``held_out`` rows, those of the epoch with the least loss on them."""
         spark = frame.sparkSession
         ship_package(spark)
         n_rows = frame.count()
-        tasks = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_rows / self.rows_per_task)))
+        tasks = max(1, math.ceil(n_rows / self.rows_per_task))
         data = (
             frame.select(*keys, "x", "y_risk", "y_los")
             .repartition(tasks, *keys)
@@ -90,6 +97,8 @@ class DataParallelTrainer:
         spec = self.spec
         params = init_params(spec)
         template = {k: v.copy() for k, v in params.items()}
+        checks = None if held_out is None else held_out.select("x", "y_risk", "y_los").cache()
+        best, least = None, math.inf
         try:
             for epoch in range(1, self.epochs + 1):
                 weights = spark.sparkContext.broadcast(flatten(params))
@@ -97,16 +106,15 @@ class DataParallelTrainer:
                 def run(batches: Iterator[pd.DataFrame], epoch=epoch, weights=weights) -> Iterator[pd.DataFrame]:
                     from pyspark import TaskContext
 
-                    frames = [b for b in batches if len(b)]
-                    if not frames:
-                        return
-                    pdf = pd.concat(frames, ignore_index=True)
-                    start = unflatten(template, weights.value)
-                    part = TaskContext.get().partitionId()
-                    rng = np.random.default_rng([spec.seed, epoch, part])
-                    x, yr, mr, yl, ml = _arrays(pdf, spec.n_in)
-                    new, loss = local_epoch(spec, start, x, yr, mr, yl, ml, rng)
-                    yield pd.DataFrame({"w": [flatten(new) * len(pdf)], "n": [len(pdf)], "loss": [loss]})
+                    new = unflatten(template, weights.value)
+                    rng = np.random.default_rng([spec.seed, epoch, TaskContext.get().partitionId()])
+                    rows, loss = 0, 0.0
+                    for pdf in batches:  # one Arrow batch at a time in memory
+                        if len(pdf):
+                            new, own = local_epoch(spec, new, *_arrays(pdf, spec.n_in), rng)
+                            rows, loss = rows + len(pdf), loss + own
+                    if rows:
+                        yield pd.DataFrame({"w": [flatten(new) * rows], "n": [rows], "loss": [loss]})
 
                 local = data.mapInPandas(run, "w array<double>, n long, loss double")
                 total = local.select(
@@ -116,11 +124,33 @@ class DataParallelTrainer:
                 if total is None or not total["n"]:
                     break
                 params = unflatten(template, np.asarray(total["w"].toArray()) / total["n"])
+                if checks is not None:
+                    loss = _held_out_loss(checks, spec, params)
+                    if loss is not None and loss < least:
+                        best, least = params, loss
                 if on_epoch is not None:
                     on_epoch(epoch, params)
         finally:
             data.unpersist()
-        return params
+            if checks is not None:
+                checks.unpersist()
+        return params if best is None else best
+
+
+def _held_out_loss(rows: DataFrame, spec: NetworkSpec, params: dict[str, np.ndarray]) -> float | None:
+    """Mean loss of ``x, y_risk, y_los`` rows under fixed weights; null without rows."""
+    weights = rows.sparkSession.sparkContext.broadcast(flatten(params))
+    template = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        p = unflatten(template, weights.value)
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"loss": [mean_loss(spec, p, *_arrays(pdf, spec.n_in)) * len(pdf)], "n": [len(pdf)]})
+
+    total = rows.mapInPandas(run, "loss double, n long").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).first()
+    weights.unpersist()
+    return total["loss"] / total["n"] if total["n"] else None
 
 
 def score(frame: DataFrame, spec: NetworkSpec, params: dict[str, np.ndarray], x: str = "x") -> DataFrame:

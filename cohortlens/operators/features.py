@@ -1,9 +1,8 @@
 """Model inputs from the visit table: the feature catalogue, z-scores and vectors.
 
 The feature catalogue (distinct lab and event names) is metadata: it is read
-once, checked against a bound like Spark's own pivot limit, and turned into
-per-row expressions, so building a visit's vector is a projection with no
-join and no shuffle.
+once and turned into per-row expressions, so building a visit's vector is a
+projection with no join and no shuffle.  No name is ever dropped.
 """
 
 from __future__ import annotations
@@ -13,32 +12,18 @@ from pyspark.sql import functions as F
 
 from .prepare import EVENTS, LABTEST
 
-MAX_FEATURES = 10_000
-
-
-def check_feature_count(names: list[str]) -> list[str]:
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"{len(names)} feature names exceed the limit of {MAX_FEATURES}")
-    return names
-
-
 def catalogue_order(features: DataFrame) -> list[str]:
     """Model input order: Sex, Age, lab names, then event names, from a list_features table."""
     rows = (
         features.where(F.col("source").isin(LABTEST, EVENTS))
         .where(~((F.col("source") == LABTEST) & (F.col("name") == "Age")))
         .where(~((F.col("source") == EVENTS) & (F.col("name") == "Sex")))
-        .orderBy(F.when(F.col("source") == LABTEST, 0).otherwise(1), "position")
-        .limit(MAX_FEATURES + 1)
+        .groupBy("name")
+        .agg(F.min(F.struct(F.when(F.col("source") == LABTEST, 0).otherwise(1).alias("source"), "position")).alias("place"))
+        .orderBy("place")
         .collect()
     )
-    names = ["Sex", "Age"]
-    seen = set(names)
-    for r in rows:
-        if r.name not in seen:
-            names.append(r.name)
-            seen.add(r.name)
-    return check_feature_count(names)
+    return ["Sex", "Age"] + [r.name for r in rows if r.name not in ("Sex", "Age")]
 
 
 def visit_feature_names(visits: DataFrame) -> list[str]:
@@ -47,11 +32,9 @@ def visit_feature_names(visits: DataFrame) -> list[str]:
         visits.select(F.explode(F.array_union(F.map_keys("labs"), F.map_keys("events"))).alias("name"))
         .distinct()
         .orderBy("name")
-        .limit(MAX_FEATURES + 1)
         .collect()
     )
-    names = ["Sex", "Age"] + [r.name for r in keys if r.name not in ("Sex", "Age")]
-    return check_feature_count(names)
+    return ["Sex", "Age"] + [r.name for r in keys if r.name not in ("Sex", "Age")]
 
 
 def value_of(name: str) -> Column:

@@ -72,7 +72,11 @@ def visit_profile_rows(visits: DataFrame) -> DataFrame:
                           ("Sex", F.col("Sex")), ("Age", F.col("Age")))),
         F.lit(1).alias("present"),
     )
-    entries = visits.select(F.explode(F.map_concat("labs", "events")).alias("name", "value")).select(
+    # A name that a visit has in both maps counts once, with its lab value.
+    labs = F.coalesce("labs", F.create_map().cast("map<string,double>"))
+    others = F.map_filter("events", lambda name, _: ~F.map_contains_key(labs, name))
+    both = F.map_concat(labs, F.coalesce(others, F.create_map().cast("map<string,double>")))
+    entries = visits.select(F.explode(both).alias("name", "value")).select(
         "name", F.col("value").cast("double").alias("value"), F.lit(10).alias("order"), F.lit(0).alias("present")
     )
     return fixed.unionByName(entries)

@@ -27,7 +27,7 @@ from ..operators.scoring import LOS as LOS_TASK
 from ..operators.scoring import MULTITASK as MULTITASK_TASK
 from ..operators.scoring import OUTCOME as OUTCOME_TASK
 from ..operators.scoring import SCORED_COLUMNS, LinearScorer
-from ..session import new_output_dir, path_join
+from ..session import files_state, new_output_dir, path_join
 from ..sources import export as export_ops
 from ..sources import sheet as sheet_ops
 from ..sources.tables import RawTables, read_table
@@ -39,7 +39,15 @@ def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables.load(spark, root)
 
 
-_VISITS: dict[tuple[str, str], str] = {}
+# Written tables by application, data folder and the state of the input files.
+_VISITS: dict[tuple, str] = {}
+
+RAW_TABLES = ("lab_tests", "patient_events", "visit_targets")
+SCORER_TABLES = ("risk_models", "model_features")
+
+
+def _inputs(spark: SparkSession, root: str, tables: tuple[str, ...]) -> tuple:
+    return spark.sparkContext.applicationId, root, *(files_state(spark, path_join(root, f"{name}.parquet")) for name in tables)
 
 
 def build_visit_table(spark: SparkSession, root: str) -> DataFrame:
@@ -51,10 +59,10 @@ def build_visit_table(spark: SparkSession, root: str) -> DataFrame:
 def write_visit_table(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Build the merged visit table and write it; returns its folder.
 
-    Within one session each data folder is built once and the written table
-    is reused by every later job, which also cuts their lineage.
+    Within one session the written table is reused by every later job, which
+    also cuts their lineage, until a file of the raw tables changes.
     """
-    key = (spark.sparkContext.applicationId, root)
+    key = _inputs(spark, root, RAW_TABLES)
     if out is None and key in _VISITS:
         return _VISITS[key]
     target = out or new_output_dir(spark, "visits")
@@ -129,7 +137,7 @@ def forward_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
-    """The merged visit table: dates parsed, first values kept, sources joined, Sex filled; written once per session."""
+    """The merged visit table: dates parsed, first values kept, sources joined, Sex filled; written once for unchanged inputs."""
     return visit_table(spark, root)
 
 
@@ -175,7 +183,7 @@ def cohort_visits(spark: SparkSession, root: str) -> DataFrame:
 
 # Scoring and explanation --------------------------------------------------------
 
-_SCORED: dict[tuple[str, str, int], str] = {}
+_SCORED: dict[tuple, str] = {}
 
 
 def load_scorer(spark: SparkSession, root: str, model_id: int | None = None) -> LinearScorer:
@@ -193,10 +201,10 @@ def write_scored(spark: SparkSession, root: str, scorer: LinearScorer, out: str
     """Score every visit and write the scored table; returns its folder.
 
     The written table carries ``Age`` beside the scored columns, for the
-    projections that report age.  Within one session a data folder and scorer
-    are scored once and the written table is reused.
+    projections that report age.  Within one session the written table is
+    reused until a file of the raw or scorer tables changes.
     """
-    key = (spark.sparkContext.applicationId, root, scorer.model_id)
+    key = (*_inputs(spark, root, RAW_TABLES + SCORER_TABLES), scorer.model_id)
     if out is None and key in _SCORED:
         return _SCORED[key]
     target = out or new_output_dir(spark, f"scored-{scorer.model_id}")
@@ -490,11 +498,10 @@ def standardize(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def export_standard_tables(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
     """Write the standard labtest, events, target and merged tables as CSV; one report row per table."""
     raw = _raw(spark, root)
-    # The catalogue becomes the export's columns: read at most one name past the limit.
-    catalogue = prepare.list_features(raw.labs, raw.events).limit(feature_ops.MAX_FEATURES + 3).collect()
+    # The catalogue becomes the export's columns.
+    catalogue = prepare.list_features(raw.labs, raw.events).collect()
     lab_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.LABTEST]
     ev_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.EVENTS]
-    feature_ops.check_feature_count(lab_names + ev_names)
     lab_wide = prepare.pivot_observations(prepare.dedup_observations(raw.labs))
     ev_wide = prepare.pivot_observations(prepare.dedup_observations(raw.events))
     target = out or new_output_dir(spark, "standard-tables")
@@ -665,11 +672,11 @@ def train_and_evaluate_mlp(
 
 
 def train_and_evaluate_dropout_mlp(
-    spark: SparkSession, root: str, activation: str = "relu", dropout: float = 0.5, lr: float = 1e-3,
+    spark: SparkSession, root: str, act: str = "relu", dropout: float = 0.5, lr: float = 1e-3,
     epochs: int = 20, out: str | None = None,
 ) -> DataFrame:
     """From the saved sheet: fit a 50-50-50 dropout network on train rows, report metrics on valid rows."""
-    return _train_and_evaluate(spark, root, "dropout_mlp", activation, dropout, lr, epochs, out)
+    return _train_and_evaluate(spark, root, "dropout_mlp", act, dropout, lr, epochs, out)
 
 
 # Embedding projections -------------------------------------------------------------

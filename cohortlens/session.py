@@ -38,19 +38,41 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting points at shared storage, and every job that must
     persist an intermediate table writes beneath it.  Only when the setting is
-    absent (a local run or a test) a fresh folder is made and registered.
+    absent and the master is local, a fresh folder is made and registered; on a
+    cluster a machine-local folder would lose data, so that is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its own (any Hadoop) file system; read errors are raised."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Name, length and modification time of every file below a path, to notice changed inputs."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(jpath):
+        return ()
+    files, found = system.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")

@@ -92,8 +92,8 @@ def type_sheet(reloaded: DataFrame, types: SheetTypes, zone: str = DEFAULT_ZONE)
 
 
 def labels_as_numbers(typed: DataFrame) -> DataFrame:
-    """Outcome as int and LOS as double, whatever the pattern test decided."""
-    return typed.withColumn("Outcome", F.expr("try_cast(Outcome AS DOUBLE)").cast("int")).withColumn(
+    """Outcome and LOS as doubles, whatever the pattern test decided, so that 0.7 is no match for 0."""
+    return typed.withColumn("Outcome", F.expr("try_cast(Outcome AS DOUBLE)")).withColumn(
         "LOS", F.expr("try_cast(LOS AS DOUBLE)")
     )
 
@@ -115,7 +115,7 @@ def _target_side(first_targets: DataFrame) -> DataFrame:
 def attach_target(typed: DataFrame, first_targets: DataFrame) -> DataFrame:
     """Sheet rows whose key, Outcome and LOS agree with the visit's target row (null matches null)."""
     t = _target_side(first_targets)
-    return typed.join(t, _visit_match(typed, t, True), "left_semi")
+    return typed.join(t, _visit_match(typed, t, True), "left_semi").withColumn("Outcome", F.col("Outcome").cast("int"))
 
 
 def append_target_columns(typed: DataFrame, first_targets: DataFrame) -> DataFrame:
@@ -123,6 +123,6 @@ def append_target_columns(typed: DataFrame, first_targets: DataFrame) -> DataFra
     t = _target_side(first_targets)
     joined = typed.join(t, _visit_match(typed, t, False), "left")
     return joined.select(
-        "PatientID", "RecordTime", "Outcome", "LOS",
+        "PatientID", "RecordTime", F.col("Outcome").cast("int").alias("Outcome"), "LOS",
         F.col("_t_outcome").alias("target_outcome"), F.col("_t_los").alias("target_los"),
     )
