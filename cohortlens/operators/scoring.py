@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 10_000
 OUTCOME, LOS, MULTITASK = "outcome", "los", "multitask"
 
 SCORED_COLUMNS = [
@@ -77,11 +76,8 @@ class LinearScorer:
             model_features.where(F.col("model_id") == F.lit(m.model_id))
             .dropDuplicates(["model_id", "position"])
             .orderBy("position")
-            .limit(MAX_FEATURES + 1)
             .collect()
         )
-        if len(feats) > MAX_FEATURES:
-            raise ValueError(f"scorer {m.model_id} has more than {MAX_FEATURES} features")
         features = tuple(
             Feature(r.position, r.feature, r.mean, r.std, r.risk_weight, r.los_weight) for r in feats
         )

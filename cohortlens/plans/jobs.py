@@ -30,7 +30,7 @@ from ..operators.scoring import SCORED_COLUMNS, LinearScorer
 from ..session import files_state, new_output_dir, path_join
 from ..sources import export as export_ops
 from ..sources import sheet as sheet_ops
-from ..sources.tables import RawTables, read_table
+from ..sources.tables import RawTables, quoted, read_table
 from ..streaming import visits as streaming_visits
 from ..streaming.store import VisitStore
 
@@ -397,7 +397,7 @@ def _column_map(columns: list[str], value_type: str):
     """A map from column name to value over ``columns`` (empty when there are none)."""
     if not columns:
         return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c) for c in columns]))
+    return F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(quoted(c)) for c in columns]))
 
 
 def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123) -> DataFrame:

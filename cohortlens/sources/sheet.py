@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_ZONE, instant_to_date
+from .tables import quoted
 
 MISSING = "na"
 NUMERIC_PATTERN = r"^[0-9.]+$"
@@ -25,7 +26,7 @@ LABELS = ("Outcome", "LOS")
 def read_standard_tables(sheet: DataFrame) -> DataFrame:
     """The sheet with exactly ``na`` read as null; all other text kept byte for byte."""
     return sheet.select(
-        *[F.col(c) if c == "PatientID" else F.nullif(F.col(c), F.lit(MISSING)).alias(c) for c in sheet.columns]
+        *[F.col(c) if c == "PatientID" else F.nullif(F.col(quoted(c)), F.lit(MISSING)).alias(c) for c in sheet.columns]
     )
 
 
@@ -42,21 +43,21 @@ def infer_numeric_columns(reloaded: DataFrame, pattern: str = NUMERIC_PATTERN) -
     cols = text_columns(reloaded)
     aggs = []
     for c in cols:
-        x = F.col(c)
+        x = F.col(quoted(c))
         matches = x.rlike(pattern)
         aggs += [
             F.coalesce(F.bool_and(F.when(x.isNotNull(), matches)), F.lit(True)).alias(f"{c}__numeric"),
             F.count(x).alias(f"{c}__non_null"),
-            F.sum(F.when(matches & F.expr(f"try_cast(`{c}` AS DOUBLE)").isNull(), 1).otherwise(0)).alias(f"{c}__lost"),
+            F.sum(F.when(matches & F.expr(f"try_cast({quoted(c)} AS DOUBLE)").isNull(), 1).otherwise(0)).alias(f"{c}__lost"),
         ]
     one = reloaded.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"{c}__numeric").alias("numeric"),
-                F.col(f"{c}__non_null").cast("long").alias("non_null"),
-                F.when(F.col(f"{c}__numeric"), F.col(f"{c}__lost")).otherwise(0).cast("long").alias("lost"),
+                F.col(quoted(f"{c}__numeric")).alias("numeric"),
+                F.col(quoted(f"{c}__non_null")).cast("long").alias("non_null"),
+                F.when(F.col(quoted(f"{c}__numeric")), F.col(quoted(f"{c}__lost"))).otherwise(0).cast("long").alias("lost"),
             )
             for c in cols
         ]
@@ -85,9 +86,9 @@ def type_sheet(reloaded: DataFrame, types: SheetTypes, zone: str = DEFAULT_ZONE)
         if c == "RecordTime":
             out.append(instant_to_date(F.col(c), zone).alias(c))
         elif c in types.numeric:
-            out.append(F.expr(f"try_cast(`{c}` AS DOUBLE)").alias(c))
+            out.append(F.expr(f"try_cast({quoted(c)} AS DOUBLE)").alias(c))
         else:
-            out.append(F.col(c))
+            out.append(F.col(quoted(c)))
     return reloaded.select(*out)
 
 

@@ -5,7 +5,11 @@ tests run them beside the Spark jobs and compare the rows.
 """
 
 from ..operators.visit_sql import _PREPARED
-from .tables import SHEET_COLUMNS
+# The columns of the sheets that these queries read, in their saved order.
+SHEET_COLUMNS = [
+    "PatientID", "RecordTime", "Outcome", "LOS", "Sex", "Age", "crp", "wbc",
+    "lactate", "creatinine", "glucose", "base_excess", "ward_code", "bmi",
+]
 
 _TEXT = [c for c in SHEET_COLUMNS if c not in ("PatientID", "RecordTime")]
 

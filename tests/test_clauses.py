@@ -1,6 +1,7 @@
 """Small hand-made cases for clauses that large tables rarely exercise."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,17 @@ def test_a_failed_read_leaves_the_store_alone(spark, folder, tmp_path, monkeypat
     assert jobs.upsert_visit_batches(spark, folder, store_root=root).count() == 2
 
 
+def test_exported_text_loads_again_and_prepares_training_data(spark, folder, tmp_path):
+    write_folder(spark, folder, [(2, 1, ARRIVED, 7, "2021/3/9", "hs.crp", 0.5), (2, 2, ARRIVED, 7, "2021/3/9", " wbc", 4.0)])
+    jobs.export_standard_tables(spark, folder, out=str(tmp_path / "out"))
+    again = tmp_path / "again"
+    shutil.copytree(tmp_path / "out" / "merged", again / "visit_sheet.csv")
+    shutil.copytree(f"{folder}/visit_targets.parquet", again / "visit_targets.parquet")
+    (row,) = jobs.prepare_training_data(spark, str(again)).collect()
+    assert (row.PatientID, row.RecordTime, row.Outcome, row.LOS) == (7, DAY, 1, 2.0)
+    assert {name.strip(): value for name, value in row.features.items()} == {"Sex": 1.0, "Age": None, "crp": 2.0, "hs.crp": 0.5, "wbc": 4.0}
+
+
 def test_raw_rows_that_cannot_be_used_are_reported(spark):
     good = (1, 1, ARRIVED, 7, "2021/3/9", "crp", 2.0)
     labs = spark.createDataFrame([good, (1, 2, ARRIVED, 7, "pending", "crp", 2.0), (1, 3, ARRIVED, 7, "2021/3/9", None, 2.0)], RAW)
