@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import metrics
-from ..operators.features import value_of
+from ..operators.features import input_values, z_scores
 from .network import NetworkSpec
-from .trainer import DataParallelTrainer, fit_input_statistics, score, standardized
+from .trainer import DataParallelTrainer, fit_input_statistics, score
 
 # Network shapes by model type.  "GRU" is accepted as another name for the
 # dropout network; the network is feed-forward, not recurrent.
@@ -46,14 +46,14 @@ def visit_rows(visits: DataFrame, names: list[str], splits: DataFrame) -> DataFr
     """Every visit with its feature vector, labels and its patient's split."""
     feats = visits.select(
         "PatientID", "RecordTime", "Outcome", "LOS",
-        F.array(*[value_of(n).cast("double") for n in names]).alias("features"),
+        input_values(names).alias("features"),
     )
     return feats.join(splits.select("PatientID", "split"), "PatientID")
 
 
 def with_inputs(rows: DataFrame, stats) -> DataFrame:
     """Add ``x`` (standardized features) and ``missing`` flags."""
-    return rows.withColumn("x", standardized("features", stats)).withColumn(
+    return rows.withColumn("x", z_scores(F.col("features"), stats)).withColumn(
         "missing", F.transform("features", lambda v: v.isNull())
     )
 

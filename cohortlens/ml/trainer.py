@@ -7,6 +7,8 @@ scaled weights are summed by ``Summarizer`` (a tree aggregation) and divided
 by the total count (federated averaging, McMahan et al., 2017).  Only one
 weight vector per epoch reaches the driver, whatever the data size.  Rows are
 hash-partitioned by visit key and sorted within partitions, so runs repeat.
+Held-out rows lie in the same partitions: the pass that trains an epoch also
+measures the weights it starts from, so an epoch stays one Spark job.
 
 Scoring broadcasts the weights and runs the forward pass over Arrow batches.
 """
@@ -46,18 +48,6 @@ def fit_input_statistics(train: DataFrame, column: str = "features") -> list[tup
     return [stats.get(i, (None, None)) for i in range(width)]
 
 
-def standardized(column: str, stats: list[tuple[float | None, float | None]]):
-    """z = (x - mean) / std per position, 0 where x is missing or std is 0 or null."""
-    items = []
-    for i, (m, s) in enumerate(stats):
-        x = F.col(column)[i]
-        if m is None or s is None or s == 0:
-            items.append(F.lit(0.0))
-        else:
-            items.append(F.coalesce((x - F.lit(m)) / F.lit(s), F.lit(0.0)))
-    return F.array(*items).cast("array<double>") if items else F.array().cast("array<double>")
-
-
 def _arrays(pdf: pd.DataFrame, n_in: int):
     x = np.stack(pdf["x"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, n_in))
     x = np.clip(x, -Z_CLIP, Z_CLIP)
@@ -86,18 +76,15 @@ class DataParallelTrainer:
         """The weights after the last epoch or, with ``held_out`` rows, those of the epoch with the least loss on them."""
         spark = frame.sparkSession
         ship_package(spark)
-        n_rows = frame.count()
-        tasks = max(1, math.ceil(n_rows / self.rows_per_task))
-        data = (
-            frame.select(*keys, "x", "y_risk", "y_los")
-            .repartition(tasks, *keys)
-            .sortWithinPartitions(*keys)
-            .cache()
-        )
+        tasks = max(1, math.ceil(frame.count() / self.rows_per_task))
+        columns = [*keys, "x", "y_risk", "y_los"]
+        rows = frame.select(*columns, F.lit(False).alias("held_out"))
+        if held_out is not None:
+            rows = rows.unionByName(held_out.select(*columns, F.lit(True).alias("held_out")))
+        data = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).cache()
         spec = self.spec
         params = init_params(spec)
         template = {k: v.copy() for k, v in params.items()}
-        checks = None if held_out is None else held_out.select("x", "y_risk", "y_los").cache()
         best, least = None, math.inf
         try:
             for epoch in range(1, self.epochs + 1):
@@ -106,34 +93,39 @@ class DataParallelTrainer:
                 def run(batches: Iterator[pd.DataFrame], epoch=epoch, weights=weights) -> Iterator[pd.DataFrame]:
                     from pyspark import TaskContext
 
-                    new = unflatten(template, weights.value)
+                    start = new = unflatten(template, weights.value)
                     rng = np.random.default_rng([spec.seed, epoch, TaskContext.get().partitionId()])
-                    rows, loss = 0, 0.0
+                    rows, checked, loss = 0, 0, 0.0
                     for pdf in batches:  # one Arrow batch at a time in memory
-                        if len(pdf):
-                            new, own = local_epoch(spec, new, *_arrays(pdf, spec.n_in), rng)
-                            rows, loss = rows + len(pdf), loss + own
-                    if rows:
-                        yield pd.DataFrame({"w": [flatten(new) * rows], "n": [rows], "loss": [loss]})
-
-                local = data.mapInPandas(run, "w array<double>, n long, loss double")
+                        held = pdf["held_out"].to_numpy(dtype=bool)
+                        own, check = pdf[~held], pdf[held]
+                        if len(own):
+                            new, _ = local_epoch(spec, new, *_arrays(own, spec.n_in), rng)
+                            rows += len(own)
+                        if len(check) and epoch > 1:  # the weights that the last epoch left
+                            loss += mean_loss(spec, start, *_arrays(check, spec.n_in)) * len(check)
+                            checked += len(check)
+                    if rows or checked:
+                        yield pd.DataFrame({"w": [flatten(new) * rows], "n": [rows], "loss": [loss], "checked": [checked]})
+
+                local = data.mapInPandas(run, "w array<double>, n long, loss double, checked long")
                 total = local.select(
-                    Summarizer.sum(array_to_vector("w")).alias("w"), F.sum("n").alias("n"), F.sum("loss").alias("loss")
+                    Summarizer.sum(array_to_vector("w")).alias("w"), F.sum("n").alias("n"),
+                    F.sum("loss").alias("loss"), F.sum("checked").alias("checked"),
                 ).first()
                 weights.unpersist()
                 if total is None or not total["n"]:
                     break
+                if total["checked"] and total["loss"] / total["checked"] < least:
+                    best, least = params, total["loss"] / total["checked"]
                 params = unflatten(template, np.asarray(total["w"].toArray()) / total["n"])
-                if checks is not None:
-                    loss = _held_out_loss(checks, spec, params)
-                    if loss is not None and loss < least:
-                        best, least = params, loss
                 if on_epoch is not None:
                     on_epoch(epoch, params)
+            if best is not None:
+                last = _held_out_loss(data.where("held_out"), spec, params)
+                best = params if last is not None and last < least else best
         finally:
             data.unpersist()
-            if checks is not None:
-                checks.unpersist()
         return params if best is None else best
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scoring import LinearScorer
+from ..functions.arrays import bind
+from .scoring import NamedInputs
 
 N_VALUE_BINS = 51
 N_BANDS = 5
@@ -21,11 +22,7 @@ N_ATTENTION_BINS = 100
 ADVICE_STEPS = 40
 
 
-def _lit_array(values, dtype: str) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{dtype}>")
-
-
-def adaptive_feature_importance(scored: DataFrame, scorer: LinearScorer) -> DataFrame:
+def adaptive_feature_importance(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
     """Attention of every feature at every visit: (PatientID, visit_index, feature, attention)."""
     names = scorer.names_array()
     exploded = scored.select("PatientID", "visit_index", F.posexplode("attention").alias("_pos", "attention"))
@@ -34,7 +31,7 @@ def adaptive_feature_importance(scored: DataFrame, scorer: LinearScorer) -> Data
     )
 
 
-def denormalize(scored: DataFrame, scorer: LinearScorer) -> DataFrame:
+def denormalize(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
     """Scorer z-scores in original units, one row per visit and feature."""
     names = scorer.names_array()
     values = scored.select("PatientID", "RecordTime", F.posexplode(scorer.denormalized(F.col("z"))).alias("_pos", "value"))
@@ -55,16 +52,16 @@ def at_time_index(scored: DataFrame, time_index: int = -1) -> DataFrame:
     return counted.where(F.col("visit_index") == F.col("visit_count") + 1 + time_index).drop("visit_count")
 
 
-def _ranked_by_attention(scorer: LinearScorer, attention: Column) -> Column:
-    """Features sorted by attention descending, position ascending: struct(k, i, feature, attention)."""
-    items = [
-        F.struct((-attention[i]).alias("k"), F.lit(i).alias("i"), F.lit(n).alias("feature"), attention[i].alias("attention"))
-        for i, n in enumerate(scorer.names)
-    ]
-    return F.array_sort(F.array(*items))
+def _ranked_by_attention(scorer: NamedInputs, attention: Column) -> Column:
+    """Features sorted by attention descending, position ascending: struct(k, i, feature, mean, std, attention)."""
+
+    def item(a: Column, f: Column) -> Column:
+        return F.struct((-a).alias("k"), *[f[c].alias(c) for c in ("i", "feature", "mean", "std")], a.alias("attention"))
 
+    return F.array_sort(F.zip_with(attention, scorer.inputs_array(), item))
 
-def top_features(scored: DataFrame, scorer: LinearScorer, k: int = 3, time_index: int = -1) -> DataFrame:
+
+def top_features(scored: DataFrame, scorer: NamedInputs, k: int = 3, time_index: int = -1) -> DataFrame:
     """Each patient's k most attended features at one visit, demographics included."""
     if k < 1 or not scorer.names:
         return scored.sparkSession.createDataFrame([], "PatientID long, rank int, feature string, attention double")
@@ -78,7 +75,7 @@ def top_features(scored: DataFrame, scorer: LinearScorer, k: int = 3, time_index
 
 
 def counterfactual_advice(
-    scored: DataFrame, scorer: LinearScorer, direction: str = "min", time_index: int = -1, k: int = 3
+    scored: DataFrame, scorer: NamedInputs, direction: str = "min", time_index: int = -1, k: int = 3
 ) -> DataFrame:
     """For each of the top-k attended features at one visit, the in-range change that most lowers risk.
 
@@ -93,98 +90,79 @@ def counterfactual_advice(
     sign = 1.0 if direction == "min" else -1.0
     picked = at_time_index(scored, time_index)
     top = F.slice(_ranked_by_attention(scorer, F.col("attention")), 1, k)
-    rows = picked.select(
-        "PatientID", "z", "risk", F.posexplode(top).alias("_pos", "_f")
-    )
-    weights = _lit_array([float(w) for w in scorer.risk_weights()], "double")
-    means = scorer.means_array()
-    stds = scorer.stds_array()
-    i = F.col("_f.i")
-    logit = scorer.linear(F.col("z"), scorer.risk_weights(), scorer.risk_bias)
-    # Everything a candidate needs is computed once per row before the grid.
-    staged = rows.select(
-        "PatientID", "risk", "_pos", F.col("_f.feature").alias("feature"),
-        F.col("z")[i].alias("_z0"), weights[i].alias("_w"), means[i].alias("_mean"), stds[i].alias("_std"),
-        logit.alias("_logit"),
-    )
-    z0, w = F.col("_z0"), F.col("_w")
+    rows = picked.select("PatientID", "z", "risk", F.posexplode(top).alias("pos", "f"))
+    z0 = F.col("z0")
     c = F.least(F.greatest(z0, F.lit(-3.0)), F.lit(3.0))
-    bounded = staged.select(
-        "*", (F.col("_logit") - w * z0).alias("_rest"),
-        F.greatest(F.lit(-3.0), c - 1).alias("_lo"), F.least(F.lit(3.0), c + 1).alias("_hi"),
-    )
-    lo, hi, rest = F.col("_lo"), F.col("_hi"), F.col("_rest")
+    lo, hi = F.greatest(F.lit(-3.0), c - 1), F.least(F.lit(3.0), c + 1)
     steps = F.sequence(F.lit(0), F.lit(ADVICE_STEPS))
+    grid = bind(
+        F.struct(lo.alias("lo"), hi.alias("hi")),
+        lambda r: F.transform(steps, lambda j: r["lo"] + j.cast("double") * (r["hi"] - r["lo"]) / F.lit(float(ADVICE_STEPS))),
+    )
+    staged = rows.select(
+        "PatientID", "z", "risk", "pos", F.col("f.i").alias("i"), F.col("f.feature").alias("feature"),
+        F.col("f.mean").alias("mean"), F.col("f.std").alias("std"), F.col("z")[F.col("f.i")].alias("z0"),
+    ).withColumn("grid", grid)
 
-    def candidate(j):
-        zc = lo + j.cast("double") * (hi - lo) / F.lit(float(ADVICE_STEPS))
-        r = F.lit(1.0) / (F.lit(1.0) + F.exp(-(rest + w * zc)))
-        return F.struct((F.lit(sign) * r).alias("key"), F.abs(zc - z0).alias("move"), zc.alias("z"), r.alias("risk"))
+    def candidate(value: Column, risk: Column) -> Column:
+        return F.struct((F.lit(sign) * risk).alias("key"), F.abs(value - z0).alias("move"), value.alias("z"), risk.alias("risk"))
 
-    best = bounded.select("*", F.array_min(F.transform(steps, candidate)).alias("_best"))
-    b = F.col("_best")
+    best = scorer.risks_at(staged).withColumn("best", F.array_min(F.zip_with("grid", "risks", candidate)))
+    b = F.col("best")
     return best.select(
         "PatientID",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
+        (F.col("pos") + 1).cast("int").alias("rank"),
         "feature",
-        (z0 * F.col("_std") + F.col("_mean")).alias("old_value"),
-        (b["z"] * F.col("_std") + F.col("_mean")).alias("new_value"),
+        (z0 * F.col("std") + F.col("mean")).alias("old_value"),
+        (b["z"] * F.col("std") + F.col("mean")).alias("new_value"),
         F.col("risk").alias("old_risk"),
         b["risk"].alias("new_risk"),
     )
 
 
-def patient_histories(scored: DataFrame) -> DataFrame:
-    """One row per patient: ``v``, the patient's scored visits sorted by visit_index."""
-    visit = F.struct("visit_index", "RecordTime", "risk", "los_pred", "z", "missing", "attention", "embedding")
-    return scored.groupBy("PatientID").agg(F.array_sort(F.collect_list(visit)).alias("v"))
+def patient_histories(scored: DataFrame, *fields: str) -> DataFrame:
+    """One row per patient: ``v``, the named fields of the patient's visits sorted by visit_index."""
+    return scored.groupBy("PatientID").agg(F.array_sort(F.collect_list(F.struct("visit_index", *fields))).alias("v"))
 
 
-def _lab_items(scorer: LinearScorer, last: Column) -> Column:
-    items = [
-        F.struct(
-            (-last[i]).alias("k"), F.lit(i).alias("i"), F.lit(n).alias("feature"),
-            F.lit(float(f.mean)).alias("mean"), F.lit(f.std).cast("double").alias("std"),
-        )
-        for i, (n, f) in enumerate(zip(scorer.names, scorer.features))
-        if i >= 2
-    ]
-    if not items:
-        return F.array().cast("array<struct<k:double,i:int,feature:string,mean:double,std:double>>")
-    return F.array_sort(F.array(*items))
+def _lab_features(scorer: NamedInputs) -> Column:
+    """Features after Sex and Age, ranked by their attention at the last visit of ``v``."""
+    ranked = _ranked_by_attention(scorer, F.element_at("v", -1)["attention"])
+    return F.filter(ranked, lambda f: f["i"] >= 2)
 
 
-def feature_importance(scored: DataFrame, scorer: LinearScorer) -> DataFrame:
+def feature_importance(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
     """Per patient and lab feature (after Sex and Age): last-visit attention, series and rank."""
-    hist = patient_histories(scored)
-    last = F.element_at("v", -1)["attention"]
-    rows = hist.select("PatientID", "v", F.posexplode(_lab_items(scorer, last)).alias("_pos", "_f"))
-    return rows.select(
-        "PatientID",
-        F.col("_f.feature").alias("feature"),
-        (-F.col("_f.k")).alias("last_attention"),
-        F.transform("v", lambda e: e["attention"][F.col("_f.i")]).alias("series"),
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-    )
+
+    def report(f: Column) -> Column:
+        series = F.transform("v", lambda e: e["attention"][f["i"]])
+        return F.struct(f["feature"].alias("feature"), f["attention"].alias("last_attention"), series.alias("series"))
+
+    reports = F.transform(_lab_features(scorer), report)
+    rows = patient_histories(scored, "attention").select("PatientID", F.posexplode(reports).alias("pos", "f"))
+    return rows.select("PatientID", "f.*", (F.col("pos") + 1).cast("int").alias("rank"))
 
 
-def risk_curve(scored: DataFrame, scorer: LinearScorer) -> DataFrame:
+def risk_curve(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
     """Per patient and lab feature: dates, risks, values in original units, attention and missing flags."""
-    hist = patient_histories(scored)
-    last = F.element_at("v", -1)["attention"]
-    rows = hist.select("PatientID", "v", F.posexplode(_lab_items(scorer, last)).alias("_pos", "_f"))
-    i = F.col("_f.i")
+
+    def report(f: Column) -> Column:
+        return F.struct(
+            f["feature"].alias("feature"),
+            F.transform("v", lambda e: e["z"][f["i"]] * f["std"] + f["mean"]).alias("values"),
+            F.transform("v", lambda e: e["attention"][f["i"]]).alias("attention"),
+            F.transform("v", lambda e: e["missing"][f["i"]]).alias("missing"),
+            f["attention"].alias("importance"),
+        )
+
+    hist = patient_histories(scored, "RecordTime", "risk", "z", "missing", "attention")
+    rows = hist.select(
+        "PatientID", F.col("v.RecordTime").alias("times"), F.col("v.risk").alias("risk"),
+        F.posexplode(F.transform(_lab_features(scorer), report)).alias("pos", "f"),
+    )
     return rows.select(
-        "PatientID",
-        F.col("_f.feature").alias("feature"),
-        F.transform("v", lambda e: e["RecordTime"]).alias("times"),
-        F.transform("v", lambda e: e["risk"]).alias("risk"),
-        F.transform("v", lambda e: e["z"][i] * F.col("_f.std") + F.col("_f.mean")).alias("values"),
-        F.transform("v", lambda e: e["attention"][i]).alias("attention"),
-        F.transform("v", lambda e: e["missing"][i]).alias("missing"),
-        (-F.col("_f.k")).alias("importance"),
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.lit("").alias("unit"),
+        "PatientID", "f.feature", "times", "risk", "f.values", "f.attention", "f.missing", "f.importance",
+        (F.col("pos") + 1).cast("int").alias("rank"), F.lit("").alias("unit"),
     )
 
 
@@ -203,13 +181,13 @@ def static_dynamic_split(scored: DataFrame, demo_dim: int = 2) -> DataFrame:
 # Cohort histograms of one feature -------------------------------------------
 
 
-def _feature_index(scorer: LinearScorer, feature: str) -> int:
+def _feature_index(scorer: NamedInputs, feature: str) -> int:
     if feature not in scorer.names:
         raise ValueError(f"scorer {scorer.model_id} has no feature {feature!r}")
     return scorer.names.index(feature)
 
 
-def bin_values(scored: DataFrame, scorer: LinearScorer, feature: str = "Age") -> tuple[DataFrame, float | None, float | None]:
+def bin_values(scored: DataFrame, scorer: NamedInputs, feature: str = "Age") -> tuple[DataFrame, float | None, float | None]:
     """Risk band, value bin and attention bin of each visit where ``feature`` is observed.
 
     Returns the binned rows and the value range (least, greatest); the range is

@@ -1,10 +1,9 @@
-"""Deployed linear scorers: z-scores, risk, predicted stay, contributions and attention.
+"""Deployed scorers: z-scores, risk, predicted stay, contributions and attention.
 
-A scorer is a row of ``risk_models`` and its rows of ``model_features``.  Its
-parameters are a model, not data: a few dozen numbers that are read once and
-compiled into Column expressions, so scoring is a single projection inside
-whole-stage codegen with no Python and no join.  The feature count is checked
-against a bound before anything is compiled.
+A linear scorer is a row of ``risk_models`` and its rows of ``model_features``.
+Its parameters are a model, not data: they are read once and become array
+constants, so scoring is a few array expressions over each visit, as many for a
+thousand features as for ten, with no Python and no join.
 
 For feature f at position i: ``z = (x - mean) / std`` (0 when x is missing or
 std is 0 or null), ``c = w_risk * z`` (``w_los * z`` without a risk head),
@@ -20,6 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import bind, constant_array, sigmoid, sum_of
+from .features import input_values, z_scores
+
 OUTCOME, LOS, MULTITASK = "outcome", "los", "multitask"
 
 SCORED_COLUMNS = [
@@ -38,8 +40,32 @@ class Feature:
     los_weight: float | None
 
 
+class NamedInputs:
+    """What explanations need to know of a scorer: the names and scales of its ``features``."""
+
+    @property
+    def names(self) -> list[str]:
+        return [f.name for f in self.features]
+
+    @property
+    def stats(self) -> list[tuple[float | None, float | None]]:
+        return [(f.mean, f.std) for f in self.features]
+
+    def names_array(self) -> Column:
+        return constant_array(self.names, "string")
+
+    def inputs_array(self) -> Column:
+        """One struct per feature: 0-based position ``i``, ``feature``, ``mean`` and ``std``."""
+        items = [{"i": i, "feature": f.name, "mean": f.mean, "std": f.std} for i, f in enumerate(self.features)]
+        return constant_array(items, "struct<i:int,feature:string,mean:double,std:double>")
+
+    def denormalized(self, z: Column) -> Column:
+        """z-scores back to original units: ``z * std + mean`` per position."""
+        return F.zip_with(z, self.inputs_array(), lambda a, f: a * f["std"] + f["mean"])
+
+
 @dataclass(frozen=True)
-class LinearScorer:
+class LinearScorer(NamedInputs):
     model_id: int
     name: str
     task: str
@@ -56,10 +82,6 @@ class LinearScorer:
     def has_los(self) -> bool:
         return self.task in (LOS, MULTITASK)
 
-    @property
-    def names(self) -> list[str]:
-        return [f.name for f in self.features]
-
     @classmethod
     def load(cls, risk_models: DataFrame, model_features: DataFrame, model_id: int | None = None) -> "LinearScorer":
         """Read one scorer; by default the 'multitask' scorer with the smallest id."""
@@ -83,97 +105,53 @@ class LinearScorer:
         )
         return cls(m.model_id, m.model_name, m.task, m.main_metric, m.risk_bias, m.los_bias, features)
 
-    # Expressions ---------------------------------------------------------------
-
-    def raw_value(self, name: str) -> Column:
-        if name == "Sex":
-            return F.col("Sex")
-        if name == "Age":
-            return F.col("Age")
-        return F.coalesce(F.try_element_at("labs", F.lit(name)), F.try_element_at("events", F.lit(name)))
-
-    def z_expr(self, f: Feature) -> Column:
-        x = self.raw_value(f.name)
-        if f.std is None or f.std == 0 or f.mean is None:
-            return F.lit(0.0)
-        return F.coalesce((x - F.lit(f.mean)) / F.lit(f.std), F.lit(0.0))
-
     def risk_weights(self) -> list[float]:
         return [f.risk_weight or 0.0 for f in self.features]
 
     def los_weights(self) -> list[float]:
         return [f.los_weight or 0.0 for f in self.features]
 
-    def contribution_weights(self) -> list[float]:
-        return self.risk_weights() if self.has_risk else self.los_weights()
-
-    def linear(self, z: Column, weights: list[float], bias: float | None) -> Column:
-        total = F.lit(float(bias or 0.0))
-        for i, w in enumerate(weights):
-            if w:
-                total = total + F.lit(w) * z[i]
-        return total
+    def contributions(self, z: Column, weights: list[float]) -> Column:
+        return F.zip_with(z, constant_array([float(w) for w in weights], "double"), lambda a, w: w * a)
 
-    def risk_expr(self, z: Column) -> Column:
-        if not self.has_risk:
-            return F.lit(None).cast("double")
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.linear(z, self.risk_weights(), self.risk_bias)))
+    def risk_logit(self, z: Column) -> Column:
+        return sum_of(self.contributions(z, self.risk_weights()), self.risk_bias or 0.0)
 
-    def los_expr(self, z: Column) -> Column:
-        if not self.has_los:
-            return F.lit(None).cast("double")
-        return self.linear(z, self.los_weights(), self.los_bias)
+    def stay(self, z: Column) -> Column:
+        return sum_of(self.contributions(z, self.los_weights()), self.los_bias or 0.0)
 
     def score(self, numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Score numbered visits; ``keep`` names extra visit columns to carry along."""
-        z_arr = F.array(*[self.z_expr(f) for f in self.features]) if self.features else F.array().cast("array<double>")
-        miss = (
-            F.array(*[self.raw_value(f.name).isNull() for f in self.features])
-            if self.features
-            else F.array().cast("array<boolean>")
+        labels = [F.col(c).cast("double").alias(c) for c in ("Outcome", "LOS")]
+        visit = ["PatientID", "RecordTime", "visit_index", "Outcome", "LOS"]
+        values = numbered.select(*visit[:3], *labels, input_values(self.names).alias("_x"), *keep)
+        inputs = values.select(
+            *visit, z_scores(F.col("_x"), self.stats).alias("z"), F.transform("_x", F.isnull).alias("missing"), *keep
         )
-        staged = numbered.select(
-            "PatientID", "RecordTime", "visit_index",
-            F.col("Outcome").cast("double").alias("Outcome"), F.col("LOS").cast("double").alias("LOS"),
-            z_arr.alias("z"), miss.alias("missing"), *keep,
+        z, none = F.col("z"), F.lit(None).cast("double")
+        scored = inputs.select(
+            *visit, "z", "missing",
+            (sigmoid(self.risk_logit(z)) if self.has_risk else none).alias("risk"),
+            (self.stay(z) if self.has_los else none).alias("los_pred"),
+            self.contributions(z, self.risk_weights() if self.has_risk else self.los_weights()).alias("embedding"),
+            *keep,
         )
-        z = F.col("z")
-        n = len(self.features)
-        weights = self.contribution_weights()
-        emb = F.array(*[F.lit(float(w)) * z[i] for i, w in enumerate(weights)]) if n else F.array().cast("array<double>")
-        scored = staged.select(
-            "PatientID", "RecordTime", "visit_index", "Outcome", "LOS", "z", "missing",
-            self.risk_expr(z).alias("risk"), self.los_expr(z).alias("los_pred"), emb.alias("embedding"), *keep,
+        return scored.select(*SCORED_COLUMNS[:-1], softmax(F.transform("embedding", F.abs)).alias("attention"), *keep)
+
+    def risks_at(self, rows: DataFrame) -> DataFrame:
+        """Add ``risks``: the risk of ``z`` with its element ``i`` (0-based) replaced by each value of ``grid``."""
+        weight = F.element_at(constant_array(self.risk_weights(), "double"), F.col("i") + 1)
+        fixed = F.struct(weight.alias("w"), (self.risk_logit(F.col("z")) - weight * F.col("z")[F.col("i")]).alias("rest"))
+        return rows.withColumn(
+            "risks", bind(fixed, lambda p: F.transform("grid", lambda value: sigmoid(p["rest"] + p["w"] * value)))
         )
-        if n == 0:
-            return scored.select(*SCORED_COLUMNS[:-1], F.array().cast("array<double>").alias("attention"), *keep)
-        # Softmax of |c| written out per element (the width is known), so it stays in codegen.
-        e = F.col("embedding")
-        top = F.greatest(*[F.abs(e[i]) for i in range(n)]) if n > 1 else F.abs(e[0])
-        with_top = scored.withColumn("_top", top)
-        expo = with_top.withColumn("_e", F.array(*[F.exp(F.abs(e[i]) - F.col("_top")) for i in range(n)]))
-        ex = F.col("_e")
-        total = ex[0]
-        for i in range(1, n):
-            total = total + ex[i]
-        summed = expo.withColumn("_t", total)
-        attention = F.array(*[ex[i] / F.col("_t") for i in range(n)])
-        return summed.select(*SCORED_COLUMNS[:-1], attention.alias("attention"), *keep)
-
-    # Helpers for explanation jobs ---------------------------------------------
 
-    def names_array(self) -> Column:
-        return F.array(*[F.lit(n) for n in self.names]).cast("array<string>")
 
-    def means_array(self) -> Column:
-        return F.array(*[F.lit(float(f.mean)) for f in self.features]).cast("array<double>")
+def softmax(values: Column) -> Column:
+    """Shares that sum to 1; empty for an empty array."""
 
-    def stds_array(self) -> Column:
-        return F.array(*[F.lit(float(f.std) if f.std is not None else None).cast("double") for f in self.features]).cast(
-            "array<double>"
-        )
+    def shares(given: Column) -> Column:
+        powers = bind(F.array_max(given), lambda top: F.transform(given, lambda v: F.exp(v - top)))
+        return bind(powers, lambda e: bind(sum_of(e), lambda total: F.transform(e, lambda v: v / total)))
 
-    def denormalized(self, z: Column) -> Column:
-        """z-scores back to original units: ``z * std + mean`` per position."""
-        stats = F.arrays_zip(self.means_array().alias("m"), self.stds_array().alias("s"))
-        return F.zip_with(z, stats, lambda a, st: a * st["s"] + st["m"])
+    return bind(values, shares)
