@@ -8,16 +8,21 @@ split whole (train, val, test) so no patient's visits inform both sides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ..operators import metrics
 from ..operators.features import input_values, z_scores
-from .network import NetworkSpec
-from .trainer import DataParallelTrainer, fit_input_statistics, score
+from ..operators.scoring import SCORED_COLUMNS, Feature, NamedInputs
+from ..session import ship_package
+from .network import NetworkSpec, forward
+from .trainer import Z_CLIP, DataParallelTrainer, fit_input_statistics, load_model, score
 
 # Network shapes by model type.  "GRU" is accepted as another name for the
 # dropout network; the network is feed-forward, not recurrent.
@@ -87,6 +92,47 @@ class FittedNetwork:
         return {"stats": self.stats, "los_mean": self.los_mean, "los_std": self.los_std}
 
 
+class NetworkScorer(NamedInputs):
+    """A saved attention-gated network in the place of a linear scorer: same scored columns, same explanations."""
+
+    def __init__(self, fitted: FittedNetwork):
+        spec = fitted.spec
+        if not spec.gate:
+            raise ValueError("explanations need a network with attention, as train_multitask saves")
+        self.fitted = fitted
+        self.has_risk, self.has_los = spec.risk_head, spec.los_head
+        self.features = tuple(Feature(i + 1, n, m, s, None, None) for i, (n, (m, s)) in enumerate(zip(spec.names, fitted.stats)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NetworkScorer:
+        spec, params, extra = load_model(spark, path)
+        return cls(FittedNetwork(spec, params, [tuple(s) for s in extra["stats"]], extra["los_mean"], extra["los_std"]))
+
+    def score(self, numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Score numbered visits; ``keep`` names extra visit columns to carry along."""
+        labels = [F.col(c).cast("double").alias(c) for c in ("Outcome", "LOS")]
+        rows = numbered.select(
+            "PatientID", "RecordTime", "visit_index", *labels, input_values(self.names).alias("features"), *keep
+        )
+        return self.fitted.transform(rows).withColumnRenamed("x", "z").select(*SCORED_COLUMNS, *keep)
+
+    def risks_at(self, rows: DataFrame) -> DataFrame:
+        """Add ``risks``: the risk of ``z`` with its element ``i`` (0-based) replaced by each value of ``grid``."""
+        spec, params = self.fitted.spec, self.fitted.params
+        ship_package(rows.sparkSession)
+
+        def risks(z: np.ndarray, i: int, grid: np.ndarray) -> np.ndarray:
+            tried = np.repeat(np.asarray(z, dtype=float)[None, :], len(grid), axis=0)
+            tried[:, i] = grid
+            return forward(spec, params, np.clip(tried, -Z_CLIP, Z_CLIP))[0]["risk"]
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                yield pdf.assign(risks=[risks(*row) for row in zip(pdf["z"], pdf["i"], pdf["grid"])])
+
+        return rows.mapInPandas(run, StructType([*rows.schema.fields, StructField("risks", ArrayType(DoubleType()))]))
+
+
 def fit_network(
     rows: DataFrame, spec: NetworkSpec, epochs: int = 20, train_split: str = "train", on_epoch=None
 ) -> FittedNetwork:

@@ -186,99 +186,98 @@ def cohort_visits(spark: SparkSession, root: str) -> DataFrame:
 _SCORED: dict[tuple, str] = {}
 
 
-def load_scorer(spark: SparkSession, root: str, model_id: int | None = None) -> LinearScorer:
-    """One deployed scorer (default: the 'multitask' scorer with the smallest id)."""
+Scorer = LinearScorer | ml_pipelines.NetworkScorer
+
+
+def load_scorer(spark: SparkSession, root: str, model_id: int | str | None = None) -> Scorer:
+    """One scorer: a deployed one by id (default: the 'multitask' scorer with the smallest id), or a saved network by folder."""
+    if isinstance(model_id, str):
+        return ml_pipelines.NetworkScorer.load(spark, model_id)
     return LinearScorer.load(read_table(spark, root, "risk_models"), read_table(spark, root, "model_features"), model_id)
 
 
-def score(spark: SparkSession, root: str, scorer: LinearScorer, keep: tuple[str, ...] = ()) -> DataFrame:
+def score(spark: SparkSession, root: str, scorer: Scorer, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every visit of ``root`` lazily (no table written)."""
     numbered = visit_ops.number_visits(visit_table(spark, root))
     return scorer.score(numbered, keep=keep)
 
 
-def write_scored(spark: SparkSession, root: str, scorer: LinearScorer, out: str | None = None) -> str:
-    """Score every visit and write the scored table; returns its folder.
+def scored_table(spark: SparkSession, root: str, model_id: int | str | None = None) -> tuple[DataFrame, Scorer]:
+    """The scored table of ``root`` for one scorer, and the scorer.
 
-    The written table carries ``Age`` beside the scored columns, for the
-    projections that report age.  Within one session the written table is
-    reused until a file of the raw or scorer tables changes.
+    The table is written with ``Age`` beside the scored columns, for the
+    projections that report age.  Within one session it is reused until a file
+    of the raw tables, the scorer tables or the saved network changes.
     """
-    key = (*_inputs(spark, root, RAW_TABLES + SCORER_TABLES), scorer.model_id)
-    if out is None and key in _SCORED:
-        return _SCORED[key]
-    target = out or new_output_dir(spark, f"scored-{scorer.model_id}")
-    score(spark, root, scorer, keep=("Age",)).write.mode("overwrite").parquet(target)
-    if out is None:
-        _SCORED[key] = target
-    return target
-
-
-def scored_table(spark: SparkSession, root: str, model_id: int | None = None) -> tuple[DataFrame, LinearScorer]:
-    """The written scored table of ``root`` for one scorer, and the scorer."""
     scorer = load_scorer(spark, root, model_id)
-    return spark.read.parquet(write_scored(spark, root, scorer)), scorer
+    network = files_state(spark, model_id) if isinstance(model_id, str) else scorer.model_id
+    key = (*_inputs(spark, root, RAW_TABLES + SCORER_TABLES), network)
+    if key not in _SCORED:
+        target = new_output_dir(spark, "scored")
+        score(spark, root, scorer, keep=("Age",)).write.parquet(target)
+        _SCORED[key] = target
+    return spark.read.parquet(_SCORED[key]), scorer
 
 
-def score_visits(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def score_visits(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Every visit scored by a deployed linear scorer: z, missing flags, risk, stay, contributions, attention."""
     scored, _ = scored_table(spark, root, model_id)
     return scored.select(*SCORED_COLUMNS)
 
 
-def denormalize(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def denormalize(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Scorer z-scores back in original units, one row per visit and feature."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.denormalize(scored, scorer)
 
 
-def adaptive_feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def adaptive_feature_importance(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Attention of every scorer feature at every visit."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.adaptive_feature_importance(scored, scorer)
 
 
-def feature_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Per patient, lab features ranked by last-visit attention, with their attention series."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.feature_importance(scored, scorer)
 
 
-def risk_curve(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def risk_curve(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Per patient and lab feature: risk over visits, values in original units, attention and missing flags."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.risk_curve(scored, scorer)
 
 
-def top_features(spark: SparkSession, root: str, model_id: int | None = None, k: int = 3, time_index: int = -1) -> DataFrame:
+def top_features(spark: SparkSession, root: str, model_id: int | str | None = None, k: int = 3, time_index: int = -1) -> DataFrame:
     """Each patient's k most attended features at one visit."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.top_features(scored, scorer, k=k, time_index=time_index)
 
 
 def counterfactual_advice(
-    spark: SparkSession, root: str, model_id: int | None = None, direction: str = "min", time_index: int = -1
+    spark: SparkSession, root: str, model_id: int | str | None = None, direction: str = "min", time_index: int = -1
 ) -> DataFrame:
     """For the top three attended features at one visit, the in-range change that most lowers risk."""
     scored, scorer = scored_table(spark, root, model_id)
     return explain.counterfactual_advice(scored, scorer, direction=direction, time_index=time_index)
 
 
-def bin_values(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+def bin_values(spark: SparkSession, root: str, model_id: int | str | None = None, feature: str = "Age") -> DataFrame:
     """Risk band, value bin and attention bin of every visit where ``feature`` is observed."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, _, _ = explain.bin_values(scored, scorer, feature)
     return binned.select("PatientID", "RecordTime", "value", "band", "value_bin", "value_upper", "attention_bin")
 
 
-def risk_value_histogram(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+def risk_value_histogram(spark: SparkSession, root: str, model_id: int | str | None = None, feature: str = "Age") -> DataFrame:
     """Visit counts of one feature by risk band and value bin, empty cells included."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, lo, hi = explain.bin_values(scored, scorer, feature)
     return explain.risk_value_histogram(binned, lo, hi)
 
 
-def attention_by_value(spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age") -> DataFrame:
+def attention_by_value(spark: SparkSession, root: str, model_id: int | str | None = None, feature: str = "Age") -> DataFrame:
     """Mean attention (percent) of one feature per value bin."""
     scored, scorer = scored_table(spark, root, model_id)
     binned, lo, hi = explain.bin_values(scored, scorer, feature)
@@ -286,7 +285,7 @@ def attention_by_value(spark: SparkSession, root: str, model_id: int | None = No
 
 
 def risk_value_attention_histogram(
-    spark: SparkSession, root: str, model_id: int | None = None, feature: str = "Age"
+    spark: SparkSession, root: str, model_id: int | str | None = None, feature: str = "Age"
 ) -> DataFrame:
     """Visit counts of one feature by risk band, value bin and attention bin (non-empty cells)."""
     scored, scorer = scored_table(spark, root, model_id)
@@ -294,36 +293,36 @@ def risk_value_attention_histogram(
     return explain.risk_value_attention_histogram(binned)
 
 
-def static_dynamic_split(spark: SparkSession, root: str, model_id: int | None = None, demo_dim: int = 2) -> DataFrame:
+def static_dynamic_split(spark: SparkSession, root: str, model_id: int | str | None = None, demo_dim: int = 2) -> DataFrame:
     """Static inputs from each patient's first visit and dynamic inputs from each visit."""
     scored, _ = scored_table(spark, root, model_id)
     return explain.static_dynamic_split(scored, demo_dim)
 
 
-def to_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def to_sequences(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Each patient's visits as one padded, time-ordered sequence with its length and mask."""
     scored, _ = scored_table(spark, root, model_id)
     return explain.to_sequences(scored)
 
 
-def unpad_sequences(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def unpad_sequences(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Padded sequences cut back to one row per real visit."""
     return explain.unpad_sequences(to_sequences(spark, root, model_id))
 
 
-def task_loss(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def task_loss(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Mean loss per task the scorer has heads for."""
     scored, scorer = scored_table(spark, root, model_id)
     return metrics.task_loss(scored, metrics.scorer_tasks(scorer))
 
 
-def evaluate_outcome(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def evaluate_outcome(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Ranking areas, probability errors and best-F1 confusion counts of the scorer's risk."""
     scored, _ = scored_table(spark, root, model_id)
     return metrics.evaluate_outcome(scored)
 
 
-def evaluate_los(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+def evaluate_los(spark: SparkSession, root: str, model_id: int | str | None = None) -> DataFrame:
     """Errors of the scorer's predicted stay in days."""
     scored, _ = scored_table(spark, root, model_id)
     return metrics.evaluate_los(scored)
@@ -587,18 +586,6 @@ def _multitask_spec(names: list[str], task: str) -> NetworkSpec:
     )
 
 
-def _scored_from_network(rows: DataFrame, fitted) -> DataFrame:
-    numbered = visit_ops.number_visits(rows)
-    scored = fitted.transform(numbered)
-    risk = F.col("risk") if fitted.spec.risk_head else F.lit(None).cast("double")
-    los = F.col("los_pred") if fitted.spec.los_head else F.lit(None).cast("double")
-    return scored.select(
-        "PatientID", "RecordTime", "visit_index", F.col("Outcome").cast("double").alias("Outcome"),
-        F.col("LOS").cast("double").alias("LOS"), F.col("x").alias("z"), "missing", risk.alias("risk"),
-        los.alias("los_pred"), "embedding", "attention",
-    )
-
-
 def train_multitask(
     spark: SparkSession, root: str, task: str = "multitask", epochs: int = 20, out: str | None = None
 ) -> DataFrame:
@@ -607,10 +594,23 @@ def train_multitask(
     fitted = ml_pipelines.fit_network(rows, _multitask_spec(names, task), epochs)
     target = out or new_output_dir(spark, f"model-multitask-{task}")
     save_model(spark, path_join(target, "model"), fitted.spec, fitted.params, fitted.extra())
-    _scored_from_network(rows, fitted).write.mode("overwrite").parquet(path_join(target, "scored"))
+    scored = score(spark, root, ml_pipelines.NetworkScorer(fitted))
+    scored.write.mode("overwrite").parquet(path_join(target, "scored"))
     return spark.read.parquet(path_join(target, "scored"))
 
 
+def explain_network(spark: SparkSession, root: str, model: str | None = None, out: str | None = None) -> DataFrame:
+    """Advice of a saved multitask network (folder ``model``; without one, a network is trained first).
+
+    Every other explanation takes the same folder as its ``model_id``.
+    """
+    if model is None:
+        target = out or new_output_dir(spark, "model-multitask")
+        train_multitask(spark, root, out=target)
+        model = path_join(target, "model")
+    return counterfactual_advice(spark, root, model)
+
+
 def select_best_epoch(
     spark: SparkSession, root: str, main_metric: str = "auprc", task: str = "multitask", epochs: int = 20,
     out: str | None = None,
@@ -682,19 +682,19 @@ def train_and_evaluate_dropout_mlp(
 # Embedding projections -------------------------------------------------------------
 
 
-def embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+def embedding_pca(spark: SparkSession, root: str, model_id: int | str | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
     """Each patient's visit embeddings on that patient's own principal axes."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.embedding_pca(scored, dimension, target)
 
 
-def cohort_embedding_pca(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+def cohort_embedding_pca(spark: SparkSession, root: str, model_id: int | str | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
     """All visit embeddings on the cohort's shared principal axes."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.cohort_embedding_pca(scored, dimension, target)
 
 
-def embedding_tsne(spark: SparkSession, root: str, model_id: int | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
+def embedding_tsne(spark: SparkSession, root: str, model_id: int | str | None = None, dimension: int = 2, target: str = "outcome") -> DataFrame:
     """Each patient's visit embeddings mapped by a per-patient t-SNE."""
     scored, _ = scored_table(spark, root, model_id)
     return embedding_ops.embedding_tsne(scored, dimension, target)
@@ -725,14 +725,14 @@ def upsert_visit_batches(
 # Neighbours ---------------------------------------------------------------------------
 
 
-def nearest_patients(spark: SparkSession, root: str, model_id: int | None = None, topk: int = 6) -> DataFrame:
+def nearest_patients(spark: SparkSession, root: str, model_id: int | str | None = None, topk: int = 6) -> DataFrame:
     """For each patient, the ``topk`` patients with the closest last-visit embeddings."""
     scored, _ = scored_table(spark, root, model_id)
     return neighbour_ops.nearest_patients(neighbour_ops.last_embeddings(scored), topk)
 
 
 def similar_patients(
-    spark: SparkSession, root: str, model_id: int | None = None, n_clu: int = 10, topk: int = 6
+    spark: SparkSession, root: str, model_id: int | str | None = None, n_clu: int = 10, topk: int = 6
 ) -> DataFrame:
     """KMeans clusters of last-visit embeddings and each patient's nearest others in its cluster."""
     scored, _ = scored_table(spark, root, model_id)
@@ -742,7 +742,7 @@ def similar_patients(
 # Whole-cohort explanation ----------------------------------------------------------------
 
 
-def explain_cohort(spark: SparkSession, root: str, model_id: int | None = None, out: str | None = None) -> DataFrame:
+def explain_cohort(spark: SparkSession, root: str, model_id: int | str | None = None, out: str | None = None) -> DataFrame:
     """Score every patient once and write importance, risk curves, advice and projections.
 
     Every report reads the same written scored table.  Returns one row per

@@ -60,6 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a path; none while the path does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(jpath) if status.isDirectory()]
+
+
 def files_state(spark: SparkSession, path: str) -> tuple:
     """Name, length and modification time of every file below a path, to notice changed inputs."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ from cohortlens.operators import embedding, metrics, profile, validate
 from cohortlens.operators.features import catalogue_order
 from cohortlens.plans import jobs
 from cohortlens.sources import sheet
-from cohortlens.streaming.store import VisitStore
+from cohortlens.streaming.store import GrowingTable, VisitStore
 
 VISITS = "PatientID long, RecordTime date, Outcome int, LOS double, Sex double, Age double, labs map<string,double>, events map<string,double>"
 RAW = "batch_id long, line_no int, received_at timestamp_ntz, PatientID long, RecordTime string, Name string, Value double"
@@ -85,7 +85,7 @@ def test_a_failed_read_leaves_the_store_alone(spark, folder, tmp_path, monkeypat
     assert jobs.upsert_visit_batches(spark, folder, store_root=root).count() == 1
     write_folder(spark, folder, [(2, 1, ARRIVED, 8, "2021/3/10", "crp", 3.0)])
     with monkeypatch.context() as broken:
-        broken.setattr(VisitStore, "first", lambda self: (_ for _ in ()).throw(OSError("storage is away")))
+        broken.setattr(GrowingTable, "read", lambda self: (_ for _ in ()).throw(OSError("storage is away")))
         with pytest.raises(OSError):
             jobs.upsert_visit_batches(spark, folder, store_root=root)
     assert VisitStore(spark, root).visits().count() == 1
