@@ -14,6 +14,7 @@ import random
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ Span = tuple[int, int, int]
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # trying inside a run of digits finds nothing more
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
@@ -39,6 +40,9 @@ SPELLED_EMAIL = re.compile(
 DEFUSED_IP = re.compile(r"[0-9]{1,3}(?:\[\.\]|\(\.\)|\s?\.\s?)[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\s?\.\s?)[0-9]{1,3}){2}")
 NUMBER_RUN = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9])+")
 
+#: Candidates scored at once, so that long texts full of numbers need little memory.
+SCORED_AT_ONCE = 10_000
+
 #: Groups of digits that one candidate number spans, at most.
 MOST_GROUPS = 6
 
@@ -250,17 +254,25 @@ class Finder:
 
     def find(self, text: str) -> list[tuple[int, int, int, bool]]:
         """(start, end, kind, strict) in order; added spans overlap neither strict ones nor each other."""
-        strict = strict_spans(text)
-        spans = [(*span, True) for span in strict]
-        proposed = [span for span in candidates(text) if not any(a < span[1] and span[0] < b for a, b, _ in strict)]
-        if proposed:
-            scores = self.trees.score(np.array([describe(text, span) for span in proposed]))
-            taken: list[Span] = []
-            for i in np.argsort(-scores, kind="stable"):
-                start, end, kind = proposed[i]
-                if scores[i] >= self.thresholds[kind] and not any(a < end and start < b for a, b, _ in taken):
-                    taken.append(proposed[i])
-            spans += [(*span, False) for span in taken]
+        spans: list[tuple[int, int, int, bool]] = []
+        covered = bytearray(len(text))
+
+        def take(span: Span, strict: bool) -> None:
+            spans.append((*span, strict))
+            covered[span[0] : span[1]] = b"\1" * (span[1] - span[0])
+
+        def is_free(span: Span) -> bool:
+            return covered.find(1, span[0], span[1]) < 0
+
+        for span in strict_spans(text):
+            take(span, True)
+        proposed, likely = filter(is_free, candidates(text)), []
+        while block := list(islice(proposed, SCORED_AT_ONCE)):
+            scores = self.trees.score(np.array([describe(text, span) for span in block]))
+            likely += [(score, span) for score, span in zip(scores.tolist(), block) if score >= self.thresholds[span[2]]]
+        for _, span in sorted(likely, key=lambda pair: -pair[0]):
+            if is_free(span):
+                take(span, False)
         return sorted(spans, key=lambda span: (span[0], span[2]))
 
 

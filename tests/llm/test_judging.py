@@ -97,6 +97,14 @@ def test_trees_find_unseen_examples_and_little_else():
     assert wrong <= 0.1 * 600
 
 
+def test_long_texts_full_of_numbers():
+    # Invented numbers: one endless run of digits, and many addresses among other numbers.
+    assert strict_spans("7" * 200_000) == []
+    many = finder().find("see 10.0.0.1 or 415 555 0100 or " * 2_000)
+    assert sum(strict for *_, strict in many) == 2_000
+    assert all(a[1] <= b[0] for a, b in zip(many, many[1:]))
+
+
 def test_personal_data_is_redacted(spark):
     docs = spark.createDataFrame([(1, "ask é a.b@c.example at 10.1.2.3", "x"), (2, None, None), (3, "", "x"), (4, "no data", "x")], "doc_id int, text string, spans string")
     spans = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
