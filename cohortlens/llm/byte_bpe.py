@@ -12,10 +12,11 @@ from __future__ import annotations
 import base64
 import heapq
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -41,6 +42,7 @@ class ByteBpe:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.table = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self._short: dict[bytes, list[bytes]] = {}
 
     def encode_piece(self, data: bytes) -> list[int]:
@@ -177,10 +179,11 @@ def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", output:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(arrays: pa.ListArray):
-        pieces, _ = _encoder(ranks.value, SPLIT_PATTERN)
-        token = pieces.bpe.tokens.__getitem__
-        ids = iter(arrays.flatten().to_pylist())  # of this slice alone, unlike arrays.values
-        sizes = arrays.value_lengths().fill_null(0).to_pylist()
-        return [pa.array([b"".join(map(token, islice(ids, size))) for size in sizes], pa.binary())]
+        table = _encoder(ranks.value, SPLIT_PATTERN)[0].bpe.table
+        parts = table.take(arrays.flatten())  # of this slice alone, unlike arrays.values
+        if parts.null_count:
+            raise ValueError("token id outside the vocabulary")
+        offsets = np.cumsum(np.r_[0, arrays.value_lengths().fill_null(0)], dtype=np.int32)
+        return [pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")]
 
     return with_computed(df, [tokens], f"`{output}` binary", compute, keep)
