@@ -32,17 +32,20 @@ LEAF_BYTES = 8
 SHORT_BYTES = 32
 
 #: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 450_000
+
+
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The rank of each token, which is also its id."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 class ByteBpe:
     """An encoder for one rank file (lines of base64 token and rank)."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.table = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
+        self.ranks = read_ranks(rank_file)
         self._short: dict[bytes, list[bytes]] = {}
 
     def encode_piece(self, data: bytes) -> list[int]:
@@ -51,10 +54,6 @@ class ByteBpe:
             return [self.ranks[data]]
         return [self.ranks[token] for token in self._reduce(data)]
 
-    def decode(self, ids) -> bytes:
-        """The bytes that the tokens ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
     def _reduce(self, data: bytes) -> list[bytes]:
         if len(data) <= LEAF_BYTES:
             return self._merge(data)
@@ -134,15 +133,15 @@ class ByteBpe:
 
 
 class _EncodedPieces(dict):
-    """Token ids by piece, filled on first use."""
+    """Token ids by piece as the bytes of an int32 array, filled on first use."""
 
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = tuple(self.bpe.encode_piece(piece.encode()))
+        ids = self[piece] = np.array(self.bpe.encode_piece(piece.encode()), np.int32).tobytes()
         return ids
 
 
@@ -151,6 +150,13 @@ def _encoder(rank_file: bytes, pattern: str):
     return _EncodedPieces(ByteBpe(rank_file)), regex.compile(pattern)
 
 
+@lru_cache(maxsize=2)
+def _token_table(rank_file: bytes) -> pa.Array:
+    """The bytes of each token id; null for unused ids."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text", output: str = "tokens", pattern: str = SPLIT_PATTERN, keep=None) -> DataFrame:
     """``df`` with the token ids of each text as ``output``, an array of int.
 
@@ -163,9 +169,9 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", output: str
 
     def compute(texts: pa.Array):
         pieces, split = _encoder(ranks.value, pattern)
-        encoded = [np.fromiter(chain.from_iterable(map(pieces.__getitem__, split.findall(value or ""))), np.int32) for value in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(encoded)))]
+        encoded = [b"".join(map(pieces.__getitem__, split.findall(value or ""))) for value in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, encoded)]) // np.dtype(np.int32).itemsize
+        return [pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(np.frombuffer(b"".join(encoded), np.int32)))]
 
     return with_computed(df, [text], f"`{output}` array<int>", compute, keep)
 
@@ -179,8 +185,7 @@ def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", output:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(arrays: pa.ListArray):
-        table = _encoder(ranks.value, SPLIT_PATTERN)[0].bpe.table
-        parts = table.take(arrays.flatten())  # of this slice alone, unlike arrays.values
+        parts = _token_table(ranks.value).take(arrays.flatten())  # of this slice alone, unlike arrays.values
         if parts.null_count:
             raise ValueError("token id outside the vocabulary")
         offsets = np.cumsum(np.r_[0, arrays.value_lengths().fill_null(0)], dtype=np.int32)
