@@ -4,7 +4,8 @@ The mix is a sequence of slots. The van der Corput point of a slot, looked up in
 the sources' cumulative targets, names the source it draws from, so every stretch
 of the mix is close to the targets. The slots of a source, ranked in order, take
 that source's shuffled documents in blocks of equally many words, and start over
-when the source is used up.
+when the source is used up. Each source has a block size of its own, so that small
+sources come as near to their targets as large ones.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cohortlens.session import checkpoint_root
 #: White space between words, as in regular expressions.
 SPACE = r"\x20\x09-\x0D"
 
-#: Slots are numbered with this many bits; a block holds total words / 2**SLOT_BITS words.
+#: Slots are numbered with this many bits at least.
 SLOT_BITS = 16
 
 #: A source is drawn from this many times at most.
@@ -62,35 +63,34 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) ->
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """(slot, source_no, block, repeat): what each slot of the mix draws.
-
-    The points of all slots are the multiples of 2**-SLOT_BITS, each once, in the order
-    of their reversed bits; a source therefore gets the slots whose points lie between
-    its cumulative targets.
+    """(slot, source_no, start, stop): the words of its source that each slot of the mix draws.
+
+    There are 2**SLOT_BITS slots, or more with very many sources. Every source gets
+    slots by its target, one at least, and shares its target out evenly among them, so
+    that small sources draw smaller blocks. The points of all slots are the multiples
+    of one over their number, each once, in the order of their reversed bits; a source
+    gets the slots whose points lie in its own stretch. Words are numbered through all
+    passes over the source.
     """
-    slots = 1 << SLOT_BITS
-    share = F.round(F.sum("target").over(Window.orderBy("source_no")) / F.nullif(F.col("total"), F.lit(0)) * slots).cast("long")
+    sources = targets.where("total > 0 and source_size > 0")
+    count = sources.count()
+    bits = max(SLOT_BITS, (2 * count).bit_length())
+    own = 1 + F.floor(F.col("target") / F.col("total") * ((1 << bits) - count)).cast("long")
     mine = Window.partitionBy("source_no").orderBy("slot")
-    reversed_bits = F.conv(F.reverse(F.lpad(F.bin("point"), SLOT_BITS, "0")), 2, 10).cast("long")
-    blocks = _block(F.col("source_size") - 1) + 1
+    reversed_bits = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
+    # The same as words * rank / slots, without its large product.
+    edge = lambda rank: F.expr(f"{rank} * (words div slots) + {rank} * (words % slots) div slots")
     return (
-        targets.where("total > 0")
-        .withColumn("stop", share)
-        .withColumn("start", F.lag("stop", 1, 0).over(Window.orderBy("source_no")))
-        .where("stop > start and source_size > 0")
-        .select("source_no", blocks.alias("blocks"), F.explode(F.sequence("start", F.col("stop") - 1)).alias("point"))
+        sources.withColumn("slots", own)
+        .withColumn("words", F.least(F.round("target").cast("long"), F.col("source_size") * MOST_REPEATS))
+        .withColumn("first", F.sum("slots").over(Window.orderBy("source_no")) - F.col("slots"))
+        .select("source_no", "slots", "words", F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("point"))
         .withColumn("slot", reversed_bits)
-        .withColumn("rank", F.row_number().over(mine) - 1)
-        .select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("repeat"))
-        .where(F.col("repeat") < MOST_REPEATS)
+        .withColumn("rank", F.row_number().over(mine).cast("long") - 1)
+        .select("slot", "source_no", edge("rank").alias("start"), edge("(rank + 1)").alias("stop"))
     )
 
 
-def _block(word: Column) -> Column:
-    """The block of a source that holds its word of this number."""
-    return F.floor(word.cast("decimal(20,0)") * (1 << SLOT_BITS) / F.nullif(F.col("total"), F.lit(0))).cast("long")
-
-
 def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) of every row of ``df``.
 
@@ -121,19 +121,13 @@ def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", sourc
         .withColumn("start", F.col("end") - F.col("size"))
     )
 
-    # Documents meet the slots in the blocks that they lie in. There are at most 2**SLOT_BITS drawn blocks.
-    drawn = schedule(targets).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    slots = F.lit(1 << SLOT_BITS)
-    block_start = F.ceil(F.col("block").cast("decimal(20,0)") * F.col("total") / slots)
-    block_stop = F.ceil((F.col("block") + 1).cast("decimal(20,0)") * F.col("total") / slots)
-    words = F.greatest(F.lit(0), F.least("end", block_stop) - F.greatest("start", block_start))
-    last = F.greatest("start", F.col("end") - 1)
-    inside = F.sequence(_block(F.col("start")), _block(last))
-    pieces = lined_up.withColumn("block", F.explode(F.coalesce(inside, F.array(F.lit(0).cast("long")))))
+    # The slots of a source together draw its words from the first on, in whole passes and the start of another.
+    drawn = schedule(targets).groupBy("source_no").agg(F.sum(F.col("stop") - F.col("start")).alias("drawn"))
+    passes, rest = F.expr("drawn div source_size"), F.col("drawn") % F.nullif("source_size", F.lit(0))
+    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("end", rest) - F.col("start"))
     return (
-        pieces.join(F.broadcast(drawn), ["source_no", "block"], "left")
-        .groupBy("source_no", "chunk", "row", "doc_id", "source", "size", "source_size", "target")
-        .agg(F.sum(words * F.coalesce("times", F.lit(0))).cast("long").alias("taken"))
+        lined_up.join(drawn, "source_no", "left")
+        .withColumn("taken", F.when((F.col("size") > 0) & F.col("drawn").isNotNull(), taken).otherwise(0).cast("long"))
         .select("doc_id", "source", "size", "source_size", "target", "taken")
     )
 

@@ -53,6 +53,19 @@ def test_mix_is_near_its_targets_and_repeats(spark):
     assert drawn.columns == docs.columns and drawn.count() > 0
 
 
+def test_small_and_many_sources_reach_their_targets(spark):
+    # Invented sizes: one source holds nearly all words, and three have a few each.
+    texts = [("big", "w " * 40_000)] * 50 + [("tiny", "a b c"), ("tiny", "d e"), ("small", "w " * 11), ("last", "x")]
+    found = mix_sources(documents(spark, [(i, text, source, "x") for i, (source, text) in enumerate(texts)])).collect()
+    taken, target = Counter(), {r.source: r.target for r in found}
+    for r in found:
+        taken[r.source] += r.taken
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target) and min(taken.values()) > 0
+    many = spark.range(70_000).selectExpr("cast(id as string) source", "10 + id % 7 source_size")
+    drawn = schedule(source_targets(many)).groupBy("source_no").agg({"stop": "max"}).where("`max(stop)` > 0")
+    assert drawn.count() == 70_000
+
+
 def test_every_stretch_of_the_schedule_follows_the_targets(spark):
     sizes = spark.createDataFrame([("a", 3000), ("b", 2000), ("c", 5000)], "source string, source_size long")
     targets = source_targets(sizes)
