@@ -30,10 +30,19 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
-#: Elements whose content is never text to read.
-RAW = frozenset("head iframe math noscript object option script select style svg template textarea title".split())
+#: Elements whose content is never text to read. Without an end tag, only some run to the end of the page.
+RAW = frozenset("iframe math noscript object option script select style svg template textarea title".split())
+ENDLESS = frozenset("script style textarea title".split())
 EMPTY = frozenset("hr".split())
 
+#: Where elements end that need no end tag: an option at the next one or at any block, drawings and formulas at a block.
+_BLOCK = "|".join(sorted(BLOCKS))
+IMPLIED_END = {
+    "option": re.compile(rf"</option\b[^>]*>|(?=</?(?:option|optgroup|select|datalist|{_BLOCK})\b)", re.I),
+    "svg": re.compile(rf"</svg\b[^>]*>|(?=</?(?:{_BLOCK})\b)", re.I),
+    "math": re.compile(rf"</math\b[^>]*>|(?=</?(?:{_BLOCK})\b)", re.I),
+}
+
 #: Elements, and words in class, id or role, that mark what surrounds an article.
 ASIDE = frozenset("aside button dialog footer form menu nav".split())
 ASIDE_NAMES = frozenset(
@@ -60,6 +69,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     found: list[tuple[str, str]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path, whether it surrounds the article
     pieces: list[str] = []
+    unclosed: set[str] = set()
 
     def flush() -> None:
         text = " ".join(unescape("".join(pieces)).split())
@@ -77,10 +87,15 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         at = token.end()
         closing, tag = token[1], (token[2] or "").lower()
         if tag in RAW and not closing:
-            end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-            if end is None and tag == "head":  # never closed: the body ends it
-                end = re.compile(r"(?=<body\b)", re.I).search(html, at)
-            at = end.end() if end else size
+            if tag in ("svg", "math") and token[3].endswith("/") or tag in unclosed:
+                continue
+            end = (IMPLIED_END.get(tag) or re.compile(f"</{tag}\\b[^>]*>", re.I)).search(html, at)
+            if end:
+                at = end.end()
+            elif tag in ENDLESS:
+                at = size
+            else:
+                unclosed.add(tag)
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCKS or tag == "button":
@@ -90,7 +105,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
                     while stack.pop()[0] != tag:
                         pass
                 continue
-            while stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
+            while stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "td", "th", "tr", "dt", "dd")):
                 stack.pop()
             if tag in EMPTY:
                 continue

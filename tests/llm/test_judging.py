@@ -143,3 +143,17 @@ def test_copies_of_one_page_keep_their_text(spark):
 
 def test_broken_markup_is_read():
     assert [text for _, text in page_blocks("a < b <p>one<br>two<!-- no --></div><li>x<li>y <a href='<p>'>z</a><script>never closed")] == ["a < b", "one two", "x", "y z"]
+
+
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ("<p>a<svg width='1'/>b</p><p>c<svg><path/></svg>d", ["ab", "cd"]),
+        ("<datalist><option>x<option value=y></datalist><p>a", ["a"]),
+        ("<head><title>t</title><meta charset=utf-8><p>a", ["a"]),
+        ("<p>a<svg><p>b<object>c", ["a", "bc"]),
+        ("<p>a<script>b<p>c", ["a"]),
+    ],
+)
+def test_elements_without_end_tag_end_where_html_ends_them(html, texts):
+    assert [text for _, text in page_blocks(html)] == texts
