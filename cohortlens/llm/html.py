@@ -3,8 +3,8 @@
 Every page is a list of positions (paths of block elements) and the texts in them.
 Across the pages of a host, positions and texts that occur equally often on the same
 pages share an occurrence vector and form one equivalence class. A text in the class
-of its own position is part of the template; the other positions are slots. The
-article is the deepest element that holds nearly all slot text of the host.
+of its own position is part of the template; the other positions are slots. All slots
+are kept, or those in the article element where a page has one.
 """
 
 from __future__ import annotations
@@ -55,11 +55,6 @@ ASIDE_NAMES = frozenset(
 LEAST_SUPPORT = 0.1
 LEAST_PAGES = 3
 
-#: The article element holds at least this share of the slot text of its host, and is one of these.
-ARTICLE_SHARE = 0.8
-CONTAINER = r"/(html|body|main|article|section|div|td)(\.[^/]*)?$"
-MARKED_ARTICLE = r"^.*?/(?:article|main)(?:\.[^/]*)?(?=/|$)"
-
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of each block of a page in order, without what surrounds an article.
@@ -118,22 +113,19 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def article_text(html: str, container: str | None, template: set[str]) -> str:
+def article_text(html: str, template: set[str]) -> str:
     """The blocks of the article, one per line.
 
-    ``container`` is the host's article element and ``template`` its positions of fixed
-    text. A page without that element keeps all its blocks; where a page marks an article
-    itself, only blocks inside it are kept.
+    ``template`` holds the positions of fixed text of the host. Where a page marks an
+    article, only blocks inside it are kept.
     """
     blocks = [(path, text) for path, text in page_blocks(html) if path not in template]
-    inside = [block for block in blocks if container is not None and f"{block[0]}/".startswith(f"{container}/")]
-    blocks = inside or blocks
     marked = [block for block in blocks if "/article" in block[0] or "/main" in block[0]]
     return "\n".join(text for _, text in marked or blocks)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, container, template) for each host of ``pages(page, host, html)``."""
+    """(host, template) for each host of ``pages(page, host, html)``."""
 
     def occurrences(html: pa.Array):
         out = []
@@ -169,25 +161,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     judged = positions.join(hosts, "host").select(
         "host",
         "path",
-        "chars",
         (F.col("fixed") & ~copies & (F.col("pages") >= F.col("host_pages") * LEAST_SUPPORT)).alias("fixed"),
-        F.when(copies, F.col("all_chars")).otherwise(F.col("slot_chars")).alias("total"),
-    )
-    steps = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.struct(F.array_join(F.slice(steps, 1, n), "/").alias("element"), n.alias("depth")))
-    containers = (
-        judged.where(~F.col("fixed"))
-        .select("host", "chars", "total", F.explode(above).alias("above"))
-        .groupBy("host", "above.element", "above.depth", "total")
-        .agg(F.sum("chars").alias("chars"))
-        .where((F.col("chars") >= ARTICLE_SHARE * F.col("total")) & F.col("element").rlike(CONTAINER))
-        .groupBy("host")
-        .agg(F.max_by("element", "depth").alias("container"))
-        .withColumn("marked", F.regexp_extract("container", MARKED_ARTICLE, 0))
-        .select("host", F.when(F.col("marked") != "", F.col("marked")).otherwise(F.col("container")).alias("container"))
     )
-    template = judged.where("fixed").groupBy("host").agg(F.collect_set("path").alias("template"))
-    return containers.join(template, "host", "left")
+    return judged.where("fixed").groupBy("host").agg(F.collect_set("path").alias("template"))
 
 
 def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -203,8 +179,8 @@ def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url",
     host_templates(pages.withColumnRenamed("page_id", "page")).write.parquet(path)
     templates = spark.read.parquet(path)
 
-    def text(html: pa.Array, containers: pa.Array, templates: pa.Array):
-        rows = zip(html.to_pylist(), containers.to_pylist(), templates.to_pylist())
-        return [pa.array([article_text(value or "", container, set(template or ())) for value, container, template in rows], pa.string())]
+    def text(html: pa.Array, templates: pa.Array):
+        rows = zip(html.to_pylist(), templates.to_pylist())
+        return [pa.array([article_text(value or "", set(template or ())) for value, template in rows], pa.string())]
 
-    return with_computed(pages.join(templates, "host", "left"), ["html", "container", "template"], "text string", text, keep=["page_id", "url"])
+    return with_computed(pages.join(templates, "host", "left"), ["html", "template"], "text string", text, keep=["page_id", "url"])

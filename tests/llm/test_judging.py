@@ -145,6 +145,17 @@ def test_broken_markup_is_read():
     assert [text for _, text in page_blocks("a < b <p>one<br>two<!-- no --></div><li>x<li>y <a href='<p>'>z</a><script>never closed")] == ["a < b", "one two", "x", "y z"]
 
 
+def texts_of(spark, bodies, host="https://h.example.com"):
+    """The article texts of made-up pages of one host, in order."""
+    pages = spark.createDataFrame([(i, f"{host}/{i}", body) for i, body in enumerate(bodies)], "page_id long, url string, html string")
+    return [r.text for r in extract_articles(pages).orderBy("page_id").collect()]
+
+
+def test_headings_beside_the_content_stay(spark):
+    bodies = [f"<body><div class=title>Head {i}</div><div class=content><p>{'long text ' * 20}{i}</p></div></body>" for i in range(6)]
+    assert all(text.startswith(f"Head {i}\nlong text") for i, text in enumerate(texts_of(spark, bodies)))
+
+
 @pytest.mark.parametrize(
     "html, texts",
     [
