@@ -1,10 +1,10 @@
 """Main text of web pages by deducing each host's template.
 
 Every page is a list of positions (paths of block elements) and the texts in them.
-Across the pages of a host, positions and texts that occur equally often on the same
-pages share an occurrence vector and form one equivalence class. A text in the class
-of its own position is part of the template; the other positions are slots. All slots
-are kept, or those in the article element where a page has one.
+Elements and texts that occur on the same pages of a host share an occurrence vector
+and form one equivalence class, across all positions. A class nests in the pages through
+its elements: a text inside an element of its own class is part of the template, be it
+on all pages or in a block that only some have. All other texts are slots and stay.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import column, with_computed
-from cohortlens.session import new_output_dir
+from cohortlens.session import checkpoint_root, new_output_dir
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -43,7 +43,7 @@ IMPLIED_END = {
     "math": re.compile(rf"</math\b[^>]*>|(?=</?(?:{_BLOCK})\b)", re.I),
 }
 
-#: Elements, and words in class, id or role, that mark what surrounds an article.
+#: Elements that surround an article, and words in class, id or role that suggest it.
 ASIDE = frozenset("aside button dialog footer form menu nav".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
@@ -51,13 +51,19 @@ ASIDE_NAMES = frozenset(
     "social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 
-#: Positions on a smaller share of a host's pages never count as template.
+#: What occurs on fewer different pages, or on a smaller share of a host's, never counts as template.
 LEAST_SUPPORT = 0.1
 LEAST_PAGES = 3
 
+#: Elements nest this deep at most, as in browsers; deeper ones count as their parent.
+MOST_DEPTH = 512
+
+#: An element that marks the article itself.
+ANY_ARTICLE = re.compile(r"/(?:article|main)(?=[./+]|$)")
+
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
-    """(path, text) of each block of a page in order, without what surrounds an article.
+    """(path, text) of each block of a page in order, without elements that surround an article.
 
     Character references are decoded and white space within a block becomes one space.
     """
@@ -105,65 +111,86 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             if tag in EMPTY:
                 continue
             names = [name for values in NAMES.findall(token[3]) for name in re.findall("[a-z]+", "".join(values).lower())]
-            above, path, aside = stack[-1] if stack else ("", "", False)
-            in_article = "/article" in path or "/main" in path
+            _, path, aside = stack[-1] if stack else ("", "", False)
+            in_article = ANY_ARTICLE.search(path) is not None
             aside = aside or tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or not in_article and (tag == "header" or "header" in names)
-            stack.append((tag, f"{path}/{tag}" + "".join(f".{name}" for name in names[:3]), aside))
+            if len(stack) < MOST_DEPTH:
+                path += f"/{tag}" + "".join(f".{name}" for name in names[:3])
+            stack.append((tag, path, aside))
     flush()
     return found
 
 
-def article_text(html: str, template: set[str]) -> str:
+def _id(*parts: str) -> int:
+    """The number of an element (its path) or of a text at its position."""
+    return xxhash.xxh64_intdigest("\n".join(parts)) >> 1
+
+
+def elements(path: str) -> list[str]:
+    """The paths of the whole page, of all elements around a position, and of itself."""
+    return [path[: match.start()] for match in re.finditer("/|$", path)]
+
+
+def article_text(html: str, template: set[int]) -> str:
     """The blocks of the article, one per line.
 
-    ``template`` holds the positions of fixed text of the host. Where a page marks an
-    article, only blocks inside it are kept.
+    ``template`` numbers the host's fixed texts. Where a page marks an article, blocks
+    outside it are left out.
     """
-    blocks = [(path, text) for path, text in page_blocks(html) if path not in template]
-    marked = [block for block in blocks if "/article" in block[0] or "/main" in block[0]]
-    return "\n".join(text for _, text in marked or blocks)
+    blocks = [(path, text) for path, text in page_blocks(html) if _id(path, text) not in template]
+    if any(ANY_ARTICLE.search(path) for path, _ in blocks):
+        blocks = [block for block in blocks if ANY_ARTICLE.search(block[0])]
+    return "\n".join(text for _, text in blocks)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) for each host of ``pages(page, host, html)``."""
+    """(host, template) for each host of ``pages(host, html)`` that shows a template.
+
+    Copies of a page count once. A class that makes up most of the text of its pages
+    shows near copies of one article and not a template.
+    """
 
     def occurrences(html: pa.Array):
-        out = []
+        digests, sizes, tokens = [], [], []
         for value in html.to_pylist():
-            seen, sizes = Counter(), Counter()
-            for path, text in page_blocks(value or ""):
-                own = xxhash.xxh64_intdigest(text) >> 1
-                seen[path, None] += 1
-                seen[path, own] += 1
-                sizes[path, own] += len(text)
-            out.append([{"path": path, "text": text, "times": n, "chars": sizes[path, text]} for (path, text), n in seen.items()])
-        kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("times", pa.int64()), ("chars", pa.int64())]))
-        return [pa.array(out, kind)]
-
-    tokens = with_computed(pages, ["html"], "tokens array<struct<path:string,text:bigint,times:bigint,chars:bigint>>", occurrences, keep=["page", "host"])
+            blocks = page_blocks(value or "")
+            chars = Counter()
+            for block in blocks:
+                chars[block] += len(block[1])
+            around = {element for path, _ in chars for element in elements(path)}
+            own = [{"path": path, "id": _id(path), "chars": None} for path in around]
+            own += [{"path": path, "id": _id(path, text), "chars": n} for (path, text), n in chars.items()]
+            digests.append(_id(*(part for block in blocks for part in block)))
+            sizes.append(sum(chars.values()))
+            tokens.append(own)
+        kind = pa.list_(pa.struct([("path", pa.string()), ("id", pa.int64()), ("chars", pa.int64())]))
+        return [pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tokens, kind)]
+
+    made = "digest bigint, page_chars bigint, tokens array<struct<path:string,id:bigint,chars:bigint>>"
+    checkpoint_root(pages.sparkSession)
+    different = with_computed(pages, ["html"], made, occurrences, keep=["host"]).where("page_chars > 0").dropDuplicates(["host", "digest"])
     # One number stands for a token's occurrence vector over all pages of the host.
     vectors = (
-        tokens.select("host", "page", F.explode("tokens").alias("token"))
-        .select("host", "page", "token.*")
-        .groupBy("host", "path", "text")
-        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    )
-    classes = vectors.groupBy("host", "path", "vector", "pages").agg(
-        F.bool_or(F.col("text").isNull()).alias("has_position"), F.count("text").alias("texts"), F.sum("chars").alias("chars")
-    )
-    fixed = F.bool_or(F.col("has_position") & (F.col("texts") > 0) & (F.col("pages") >= LEAST_PAGES))
-    positions = classes.groupBy("host", "path").agg(fixed.alias("fixed"), F.max("pages").alias("pages"), F.sum("chars").alias("chars"))
-    hosts = positions.groupBy("host").agg(
-        F.max("pages").alias("host_pages"), F.sum(F.when(F.col("fixed"), 0).otherwise(F.col("chars"))).alias("slot_chars"), F.sum("chars").alias("all_chars")
+        different.select("host", "digest", "page_chars", F.explode("tokens").alias("token"))
+        .groupBy("host", "token.path", "token.id")
+        .agg(F.bit_xor(F.xxhash64("digest")).alias("vector"), F.count("*").alias("pages"), F.sum("token.chars").alias("chars"), F.sum("page_chars").alias("all_chars"))
+        .where(F.col("pages") >= LEAST_PAGES)
     )
-    # Pages that are all copies of each other show no slots; then every position counts as one.
-    copies = F.col("slot_chars") * 2 < F.col("all_chars")
-    judged = positions.join(hosts, "host").select(
-        "host",
-        "path",
-        (F.col("fixed") & ~copies & (F.col("pages") >= F.col("host_pages") * LEAST_SUPPORT)).alias("fixed"),
+    # All tokens of a class lie on each of its pages, so a class is no larger than a page.
+    token, is_text = F.struct("path", "id"), F.col("chars").isNotNull()
+    members = [F.collect_list(F.when(is_text, token)).alias("texts"), F.collect_list(F.when(~is_text, token)).alias("elements")]
+    classes = vectors.groupBy("host", "vector", "pages", "all_chars").agg(*members, F.coalesce(F.sum("chars"), F.lit(0)).alias("chars")).checkpoint()
+    inside = lambda text: F.exists("elements", lambda element: F.startswith(F.concat(text["path"], F.lit("/")), F.concat(element["path"], F.lit("/"))))
+    hosts = classes.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    return (
+        classes.where(F.col("chars") * 2 <= F.col("all_chars"))
+        .withColumn("found", F.filter("texts", inside))
+        .where(F.size("found") > 0)
+        .join(hosts, "host")
+        .where(F.col("pages") >= F.col("host_pages") * LEAST_SUPPORT)
+        .groupBy("host")
+        .agg(F.flatten(F.collect_list(F.col("found.id"))).alias("template"))
     )
-    return judged.where("fixed").groupBy("host").agg(F.collect_set("path").alias("template"))
 
 
 def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -176,7 +203,7 @@ def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url",
     host = F.lower(F.regexp_extract(F.coalesce(column(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = df.select(column(page_id).alias("page_id"), column(url).alias("url"), column(html).alias("html"), host.alias("host"))
     path = new_output_dir(spark, "page-templates")
-    host_templates(pages.withColumnRenamed("page_id", "page")).write.parquet(path)
+    host_templates(pages).write.parquet(path)
     templates = spark.read.parquet(path)
 
     def text(html: pa.Array, templates: pa.Array):

@@ -156,6 +156,15 @@ def test_headings_beside_the_content_stay(spark):
     assert all(text.startswith(f"Head {i}\nlong text") for i, text in enumerate(texts_of(spark, bodies)))
 
 
+def test_copies_make_no_template_but_repeated_notices_do(spark):
+    notice = "<p>Reprinted by permission</p>"
+    quoted = f"<article><p>One story told in full</p><blockquote>Its only quote</blockquote>{notice}</article>"
+    bodies = [f"<article><p>Another story, number {i}</p>{notice}</article>" for i in range(17)] + [quoted] * 3
+    texts = texts_of(spark, bodies)
+    assert texts[-1] == "One story told in full\nIts only quote"
+    assert texts[0] == "Another story, number 0"
+
+
 @pytest.mark.parametrize(
     "html, texts",
     [
