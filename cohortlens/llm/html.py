@@ -44,13 +44,16 @@ IMPLIED_END = {
 }
 
 #: Elements that surround an article, and words in class, id or role that suggest it.
-ASIDE = frozenset("aside button dialog footer form menu nav".split())
+ASIDE = frozenset("aside button dialog footer menu nav".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "nav navbar navigation newsletter notice pagination popup promo promotion related reply respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 
+#: Elements that such words never speak against.
+TRUSTED = frozenset("html body main article".split())
+
 #: What occurs on fewer different pages, or on a smaller share of a host's, never counts as template.
 LEAST_SUPPORT = 0.1
 LEAST_PAGES = 3
@@ -58,7 +61,8 @@ LEAST_PAGES = 3
 #: Elements nest this deep at most, as in browsers; deeper ones count as their parent.
 MOST_DEPTH = 512
 
-#: An element that marks the article itself.
+#: An element that marks the article itself; those with a suggestive word (such as comments) end in "+".
+MARKED_ARTICLE = re.compile(r"/(?:article|main)(?:\.[^/+]*)?(?=/|$)")
 ANY_ARTICLE = re.compile(r"/(?:article|main)(?=[./+]|$)")
 
 
@@ -66,6 +70,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of each block of a page in order, without elements that surround an article.
 
     Character references are decoded and white space within a block becomes one space.
+    A step of a path is a tag with its first names, then ``!word`` for each suggestive word.
     """
     found: list[tuple[str, str]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path, whether it surrounds the article
@@ -111,12 +116,12 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             if tag in EMPTY:
                 continue
             names = [name for values in NAMES.findall(token[3]) for name in re.findall("[a-z]+", "".join(values).lower())]
+            words = sorted(ASIDE_NAMES.intersection(names)) + ["form"] * (tag == "form")
             _, path, aside = stack[-1] if stack else ("", "", False)
-            in_article = ANY_ARTICLE.search(path) is not None
-            aside = aside or tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or not in_article and (tag == "header" or "header" in names)
             if len(stack) < MOST_DEPTH:
                 path += f"/{tag}" + "".join(f".{name}" for name in names[:3])
-            stack.append((tag, path, aside))
+                path += "+" * bool(words) if tag in TRUSTED else "".join(f"!{word}" for word in words)
+            stack.append((tag, path, aside or tag in ASIDE))
     flush()
     return found
 
@@ -134,11 +139,25 @@ def elements(path: str) -> list[str]:
 def article_text(html: str, template: set[int]) -> str:
     """The blocks of the article, one per line.
 
-    ``template`` numbers the host's fixed texts. Where a page marks an article, blocks
-    outside it are left out.
+    ``template`` numbers the host's fixed texts, and the elements with a suggestive word
+    that belong to its template. Such a word means nothing on a page that has most of its
+    text in elements with it. Where a page marks an article, blocks outside it are left out.
     """
-    blocks = [(path, text) for path, text in page_blocks(html) if _id(path, text) not in template]
-    if any(ANY_ARTICLE.search(path) for path, _ in blocks):
+    blocks = page_blocks(html)
+    held, judged = Counter(), {}
+    for path, text in blocks:
+        held.update(dict.fromkeys(re.findall("!([a-z]+)", path), len(text)))
+    most = sum(len(text) for _, text in blocks) / 2
+
+    def surrounds(path: str) -> bool:
+        if path not in judged:
+            steps = [(element, element.rpartition("/")[2].split("!")[1:]) for element in elements(path)]
+            # A form is known by its tag and needs no other sign.
+            judged[path] = any(held[word] < most and (word == "form" or _id(element) in template) for element, words in steps for word in words)
+        return judged[path]
+
+    blocks = [(path, text) for path, text in blocks if _id(path, text) not in template and not surrounds(path)]
+    if any(MARKED_ARTICLE.search(path) for path, _ in blocks):
         blocks = [block for block in blocks if ANY_ARTICLE.search(block[0])]
     return "\n".join(text for _, text in blocks)
 
@@ -181,10 +200,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
     members = [F.collect_list(F.when(is_text, token)).alias("texts"), F.collect_list(F.when(~is_text, token)).alias("elements")]
     classes = vectors.groupBy("host", "vector", "pages", "all_chars").agg(*members, F.coalesce(F.sum("chars"), F.lit(0)).alias("chars")).checkpoint()
     inside = lambda text: F.exists("elements", lambda element: F.startswith(F.concat(text["path"], F.lit("/")), F.concat(element["path"], F.lit("/"))))
+    on_all_pages = F.exists("elements", lambda element: element["path"] == "")
+    suggestive = F.filter("elements", lambda element: element["path"].rlike("![^/]*$"))
     hosts = classes.groupBy("host").agg(F.max("pages").alias("host_pages"))
     return (
         classes.where(F.col("chars") * 2 <= F.col("all_chars"))
-        .withColumn("found", F.filter("texts", inside))
+        .withColumn("fixed", F.filter("texts", inside))
+        .withColumn("found", F.when(on_all_pages | (F.size("fixed") > 0), F.concat("fixed", suggestive)))
         .where(F.size("found") > 0)
         .join(hosts, "host")
         .where(F.col("pages") >= F.col("host_pages") * LEAST_SUPPORT)

@@ -151,6 +151,14 @@ def texts_of(spark, bodies, host="https://h.example.com"):
     return [r.text for r in extract_articles(pages).orderBy("page_id").collect()]
 
 
+def test_words_in_names_alone_drop_no_article(spark):
+    wide = [f"<body class='no-sidebar'><div class='elementor-widget title'>Head {i}</div><div class='elementor-widget text'>Long text of page {i}</div></body>" for i in range(6)]
+    assert texts_of(spark, wide) == [f"Head {i}\nLong text of page {i}" for i in range(6)]
+    some = [f"<div>Text of page number {i}, long enough</div>" + (f"<div class='related-work'>Work {i}</div>" if i in (1, 2, 4) else "") for i in range(6)]
+    assert texts_of(spark, some)[1] == "Text of page number 1, long enough\nWork 1"
+    assert texts_of(spark, [f"<form id=page><p>All of page {i}</p></form>" for i in range(4)])[2] == "All of page 2"
+
+
 def test_headings_beside_the_content_stay(spark):
     bodies = [f"<body><div class=title>Head {i}</div><div class=content><p>{'long text ' * 20}{i}</p></div></body>" for i in range(6)]
     assert all(text.startswith(f"Head {i}\nlong text") for i, text in enumerate(texts_of(spark, bodies)))
