@@ -26,6 +26,15 @@ def without(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name.lower() not in taken]
 
 
+def row_key(first: str, *others: str) -> Column:
+    """A key that orders rows by ``first``, null last, and tells rows that share it apart by ``others``.
+
+    Rows with the same key are copies of each other in all these columns.
+    """
+    others_hashes = [F.xxhash64(F.lit(seed), *map(column, others)).alias(f"hash_{seed}") for seed in (1, 2)]
+    return F.struct(column(first).isNull().alias("is_null"), column(first).alias("value"), *others_hashes)
+
+
 def with_computed(
     df: DataFrame,
     inputs: Sequence[str],

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import column, without
+from cohortlens.llm.columns import column, row_key, without
 from cohortlens.session import checkpoint_root
 
 #: White space between words, as in regular expressions.
@@ -136,10 +136,15 @@ def draw_mix(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     """The rows of ``df`` as the mix takes them, in whole documents.
 
     A document appears once for each time that the mix takes it, a part counting as a
-    whole from one half on. Rows without words do not appear, nor do rows with a null id.
+    whole from one half on. Rows without words do not appear. Rows with a null or a
+    repeated id are documents of their own.
     """
-    plan = mix_sources(df, doc_id, text, source, seed)
-    copies = plan.where("size > 0").select(F.col("doc_id").alias("__id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
-    copies = copies.groupBy("__id").agg(F.max("__copies").alias("__copies")).where("__copies > 0")
-    drawn = df.join(copies, column(doc_id) == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    keyed = df.withColumn("__key", row_key(doc_id, text, source))
+    plan = mix_sources(keyed, "__key", text, source, seed).where("size > 0")
+    # Rows with the same key are copies, so that each can take any of their numbers.
+    copies = plan.groupBy(F.col("doc_id").alias("__planned")).agg(F.collect_list(F.round(F.col("taken") / F.col("size")).cast("int")).alias("__copies"))
+    copies = copies.where(F.exists("__copies", lambda n: n > 0))
+    row = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    drawn = keyed.join(copies, F.col("__key") == F.col("__planned")).withColumn("__times", F.get("__copies", row - 1))
+    drawn = drawn.where("__times > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
     return drawn.select(*map(column, without(df, [])))

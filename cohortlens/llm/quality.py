@@ -111,6 +111,14 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def labelled_sample(labels: DataFrame) -> DataFrame:
+    """(doc_id, quality) of about ``LABELLED_ROWS`` labelled rows at most, chosen by a hash of the id."""
+    labels = labels.where("doc_id is not null and quality is not null")
+    known = labels.count()
+    chance = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return labels.where(chance < LABELLED_ROWS / max(known, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+
+
 def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[str]:
     """Conditions on ``FEATURES``, in order, under which a row is of low quality.
 
@@ -119,11 +127,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[str]:
     used, chosen by a hash of the id. Only counts by threshold reach the driver.
     """
     checkpoint_root(statistics.sparkSession)
-    labels = labels.where("doc_id is not null and quality is not null")
-    known = labels.count()
-    chance = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labels.where(chance < LABELLED_ROWS / max(known, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = statistics.join(sample, "doc_id").where(~base_failed())
+    rows = statistics.join(labelled_sample(labels), "doc_id").where(~base_failed())
     rows = rows.select((F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(3)) == 0).alias("held"), *(F.expr(f"double({e})").alias(n) for n, e in FEATURES.items())).checkpoint()
 
     # Thresholds lie halfway between neighbouring quantiles of good and of bad rows, extremes included.
@@ -215,8 +219,12 @@ def judge_documents(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
 
 def keep_good(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` that are kept. Rows with a null id are judged by the fixed limits and rules as well."""
+    """The rows of ``df`` that are kept, each judged by itself, whatever its id."""
     checkpoint_root(df.sparkSession)
-    judged = judge_documents(df, labels, doc_id, text)
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("__rejected")).distinct()
-    return df.join(rejected, column(doc_id).eqNullSafe(F.col("__rejected")), "left_anti")
+    sample = labelled_sample(labels).checkpoint()
+    labelled = df.join(sample.select(F.col("doc_id").alias("__labelled")), column(doc_id) == F.col("__labelled"), "left_semi")
+    rules = learn_rules(text_statistics(labelled, doc_id, text), sample)
+    rows = df.select(F.struct(*map(column, df.columns)).alias("row"), column(text).alias("text"))
+    # The row number keeps Spark from moving the test below the statistics, where each mention would compute them anew.
+    judged = text_statistics(rows, "row", "text").withColumn("number", F.monotonically_increasing_id())
+    return judged.where(verdict(rules) & (F.col("number") >= 0)).select("doc_id.*")

@@ -17,10 +17,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import column, with_computed, without
+from cohortlens.llm.columns import column, row_key, with_computed, without
 from cohortlens.llm.graph import connected_components
 from cohortlens.session import checkpoint_root
 
@@ -156,10 +156,18 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
 
 
 def keep_one_of_each(df: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``df`` without the rows that a near duplicate of smaller id stands for.
+    """One row of ``df`` for each group of near duplicates: that of smallest id.
 
-    Rows with a null id stay.
+    Rows with a null id come last, and one of several rows that share the smallest id stays.
     """
-    groups = near_duplicates(df, doc_id, text, words_per_shingle, max_bits)
-    spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__spare")).distinct()
-    return df.join(spare, column(doc_id) == F.col("__spare"), "left_anti").select(*map(column, without(df, [])))
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("__key", row_key(doc_id, text))
+    groups = near_duplicates(keyed, "__key", text, words_per_shingle, max_bits)
+    # Most rows are alone or stand for their group under a key of their own; only the others need a closer look.
+    keys = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    others = keys.select(F.col("doc_id").alias("__other"), (F.col("doc_id") == F.col("first")).alias("stays"), "rows").where("not stays or rows > 1").checkpoint()
+    is_other = F.col("__key") == F.col("__other")
+    copies = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    repeated = keyed.join(others.where("stays"), is_other, "left_semi").withColumn("__copy", copies).where("__copy = 1")
+    kept = keyed.join(others.select("__other"), is_other, "left_anti").unionByName(repeated.drop("__copy"))
+    return kept.select(*map(column, without(df, [])))

@@ -53,6 +53,11 @@ def test_mix_is_near_its_targets_and_repeats(spark):
     assert drawn.columns == docs.columns and drawn.count() > 0
 
 
+def test_rows_with_null_and_repeated_ids_are_drawn_as_planned(spark):
+    docs = documents(spark, [(None if i % 2 else 7, f"{i // 2} " * (5 + i % 3), "s", "x") for i in range(40)])
+    assert Counter(r.text for r in draw_mix(docs).collect()) == Counter(r.text for r in docs.collect())
+
+
 def test_small_and_many_sources_reach_their_targets(spark):
     # Invented sizes: one source holds nearly all words, and three have a few each.
     texts = [("big", "w " * 40_000)] * 50 + [("tiny", "a b c"), ("tiny", "d e"), ("small", "w " * 11), ("last", "x")]

@@ -54,6 +54,13 @@ def test_learned_rules_reject_junk_and_keep_clean_documents(spark):
     assert judge_documents(docs.limit(0), labels).count() == 0
 
 
+def test_each_row_is_judged_by_itself(spark):
+    good = [" ".join(f"{word}{i}" for i in range(30)) for word in ("stone", "river", "cloud")]
+    docs = spark.createDataFrame([(None, good[0]), (None, "short"), (None, good[1]), (3, good[2]), (3, "short")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert sorted(r.text for r in keep_good(docs, labels).collect()) == sorted(good)
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(3)
     coined = ["grobnak", "velzit"]  # words that only labels can teach

@@ -72,5 +72,11 @@ def test_documents_with_copies_empty_texts_and_nulls(spark):
     assert found.count() == len(rows)
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 7, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [2, 3, 7]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays_with_null_and_repeated_ids(spark):
+    rows = [(None, "same words here"), (None, "same words here"), (None, "quite another text"), (4, "same old story told"), (4, "same old story told"), (4, "a text of its own")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
