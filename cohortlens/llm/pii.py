@@ -34,17 +34,17 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 
-SPELLED_EMAIL = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64}\s?(?:\(at\)|\[at\]|\bat\b|@)\s?[A-Za-z0-9-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\bdot\b|\.)\s?[A-Za-z0-9-]{1,63}){1,4}", re.I
-)
+#: A spelled-out email: up to 64 characters of ``LOCAL``, a sign for "at", and a domain.
+AT_SIGN = re.compile(r"\(at\)|\[at\]|\bat\b|@", re.I)
+SPELLED_DOMAIN = re.compile(r"\s?[A-Za-z0-9-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\bdot\b|\.)\s?[A-Za-z0-9-]{1,63}){1,4}", re.I)
 DEFUSED_IP = re.compile(r"[0-9]{1,3}(?:\[\.\]|\(\.\)|\s?\.\s?)[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\s?\.\s?)[0-9]{1,3}){2}")
 NUMBER_RUN = re.compile(r"[0-9](?:[\x20().-]{0,3}[0-9])+")
 
 #: Candidates scored at once, so that long texts full of numbers need little memory.
 SCORED_AT_ONCE = 10_000
 
-#: Groups of digits that one candidate number spans, at most.
-MOST_GROUPS = 6
+#: Digits of a candidate number, at most.
+MOST_DIGITS = 19
 
 HINTS = (
     re.compile(r"mail|contact|write", re.I),
@@ -84,19 +84,34 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
+def spelled_emails(text: str) -> Iterator[Span]:
+    """Emails with any sign for "at" and for dots, in any case, leftmost and without overlap."""
+    last = 0
+    for sign in AT_SIGN.finditer(text):
+        end = sign.start() - (sign.start() > last and text[sign.start() - 1].isspace())
+        start = end
+        while start > max(last, end - 64) and text[start - 1] in LOCAL:
+            start -= 1
+        domain = SPELLED_DOMAIN.match(text, sign.end()) if start < end else None
+        if domain:
+            last = domain.end()
+            yield start, last, 0
+
+
 def candidates(text: str) -> Iterator[Span]:
     """Everything that might be personal data, overlaps included."""
-    if "@" in text or "(at)" in text or "[at]" in text or " at " in text and " dot " in text:
-        yield from ((*match.span(), 0) for match in SPELLED_EMAIL.finditer(text))
+    yield from spelled_emails(text)
     for run in NUMBER_RUN.finditer(text):
         if run.end() - run.start() < 9:
             continue
         groups = [match.span() for match in DIGITS.finditer(text, *run.span())]
         for i, (start, _) in enumerate(groups):
             digits = 0
-            for first, end in groups[i : i + MOST_GROUPS]:
+            for first, end in groups[i : i + MOST_DIGITS]:
                 digits += end - first
-                if 12 <= digits <= 19:
+                if digits > MOST_DIGITS:
+                    break
+                if digits >= 12:
                     yield start, end, 2
                 if 9 <= digits <= 15:
                     yield start - (start > 0 and text[start - 1] in "(+"), end, 3
@@ -185,16 +200,17 @@ def made_up_examples(count: int, seed: int = 11) -> Iterator[tuple[str, Span | N
     words = lambda n: " ".join(word() for _ in range(n))
 
     def card() -> str:
-        digits, gap = number(16), pick.choice(["", "", "", " ", "-"])
-        return gap.join(digits[i : i + 4] for i in range(0, 16, 4))
+        digits, gap, size = number(16), pick.choice(["", "", "", " ", "-"]), pick.choice([4, 4, 4, 2])
+        return gap.join(digits[i : i + size] for i in range(0, 16, size))
 
     def phone() -> str:
         a, b, c = number(3), number(3), number(4)
-        return pick.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"+1 ({a}) {b}-{c}"])
+        return pick.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"+1 ({a}) {b}-{c}", " ".join(a + b + c)])
 
     def email() -> str:
         at, dot = pick.choice([(" at ", " dot "), ("(at)", "."), ("[at]", "[dot]"), (" (at) ", " (dot) ")])
-        return f"{word()}{at}{word()}{dot}com"
+        spelled = f"{word()}{at}{word()}{dot}com"
+        return pick.choice([spelled, spelled, spelled.upper()])
 
     def address() -> str:
         return pick.choice(["[.]", "(.)"]).join(str(pick.randrange(256)) for _ in range(4))

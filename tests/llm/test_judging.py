@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm.html import extract_articles, page_blocks
-from cohortlens.llm.pii import find_personal_data, finder, made_up_examples, redact, strict_spans
+from cohortlens.llm.pii import candidates, find_personal_data, finder, made_up_examples, redact, strict_spans
 from cohortlens.llm.quality import judge_documents, keep_good, text_statistics
 from cohortlens.llm.toxicity import score_toxicity
 
@@ -92,6 +92,21 @@ def test_strict_patterns(text, found):
     assert [text[a:b] for a, b, _ in strict_spans(text)] == found
 
 
+# The addresses and numbers in these texts are made up for the test.
+@pytest.mark.parametrize(
+    "text, span, kind",
+    [
+        ("ask JOHN (AT) EXAMPLE (DOT) COM now", "JOHN (AT) EXAMPLE (DOT) COM", 0),
+        ("ask john AT example.com now", "john AT example.com", 0),
+        ("call 4 1 5 5 5 5 2 6 7 1 now", "4 1 5 5 5 5 2 6 7 1", 3),
+        ("card 41 11 11 11 11 11 11 12 now", "41 11 11 11 11 11 11 12", 2),
+    ],
+)
+def test_unusual_spellings_are_proposed(text, span, kind):
+    start = text.index(span)
+    assert (start, start + len(span), kind) in set(candidates(text))
+
+
 def test_trees_find_unseen_examples_and_little_else():
     right = wrong = planted = 0
     for text, span in made_up_examples(600, seed=99):
