@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, html, mixing, pii, quality, sharding, simhash, topk, toxicity, word_bpe
+from cohortlens.llm import byte_bpe, html, mixing, pii, quality, resample, sharding, simhash, topk, toxicity, word_bpe
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -88,3 +88,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(strict, lambda span: span["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if a draw of a quarter takes it."""
+    documents = read(spark, folder, "documents")
+    gains = resample.bucket_gains(documents, read(spark, folder, "benchmark"))
+    ranked = resample.rank_draw(resample.weigh(documents, gains, keep=["doc_id"]))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
