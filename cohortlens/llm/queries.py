@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, html, mixing, pii, quality, resample, sharding, simhash, topk, toxicity, word_bpe
+from cohortlens.llm import byte_bpe, html, jaccard, mixing, pii, quality, resample, sharding, simhash, topk, toxicity, word_bpe
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -96,3 +96,8 @@ def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     gains = resample.bucket_gains(documents, read(spark, folder, "benchmark"))
     ranked = resample.rank_draw(resample.weigh(documents, gains, keep=["doc_id"]))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among those linked to it by 85% common four-word shingles."""
+    return jaccard.similar_documents(read(spark, folder, "documents"))
