@@ -20,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.columns import SLICE_ROWS, column, with_computed
+from cohortlens.llm.columns import SLICE_ROWS, column
 from cohortlens.llm.graph import connected_components
 from cohortlens.session import checkpoint_root, new_output_dir, ship_package
 
@@ -36,7 +37,10 @@ ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint6
 COUNTERS = 1 << 16
 
 #: Shingles with more sets than this compare them through the least edited one first.
-CROWDED = 64
+CROWDED = 8
+
+#: Size of the filter that picks the texts of candidates.
+FILTER_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -128,19 +132,15 @@ def mark_sets(docs: DataFrame, words: int, counters: int = COUNTERS) -> tuple[Da
 
 
 def prefixes(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
-    """(set_id, n, first, others): each set's prefix under the first order, in order, and under the other orders.
-
-    A task reports a set once; other tasks may report it again. Of the other orders' shingles 32 bits
-    are kept: as a filter, they may let a pair through but never lose one.
-    """
+    """(set_id, n, first): each set's prefix under the first order. A task reports a set once; other tasks may report it again."""
     ship_package(docs.sparkSession)
-    schema = StructType.fromDDL("set_id bigint, n bigint, first array<bigint>, second array<int>, third array<int>")
+    schema = StructType.fromDDL("set_id bigint, n bigint, first array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
-                marks, sizes, columns = [], [], [[], [], []]
+                marks, sizes, first = [], [], []
                 for text in _texts(batch.slice(start, SLICE_ROWS).column(0)):
                     found = shingles(text, like.words)
                     mark = set_id(found)
@@ -148,23 +148,22 @@ def prefixes(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
                         seen.add(mark)
                         marks.append(mark)
                         sizes.append(len(found))
-                        for column_, multiplier in zip(columns, ORDERS):
-                            column_.append(ordered(found, rarity, multiplier, like.prefix(len(found))))
-                first, *others = columns
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), _lists(first, np.int64), *(_lists(other, np.int32) for other in others)],
-                    names=schema.names,
-                )
+                        first.append(ordered(found, rarity, ORDERS[0], like.prefix(len(found))))
+                yield pa.RecordBatch.from_arrays([pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), _lists(first, np.int64)], names=schema.names)
 
     return docs.select("text").mapInArrow(run, schema)
 
 
 def shared_postings(found: DataFrame) -> DataFrame:
-    """(token, set_id, n, at): prefix shingles that several sets share, each set once, with their place in the set's order."""
-    rows = found.select("set_id", "n", F.posexplode("first").alias("at", "token")).repartition("token")
+    """(token, set_id, n, at, sets, center): prefix shingles that several sets share.
+
+    ``at`` is the shingle's place in the set's order, ``sets`` about how many sets share it, and
+    ``center`` the one of them that has the fewest rare shingles before it.
+    """
     same = Window.partitionBy("token")
-    rows = rows.withColumns({"least": F.min("set_id").over(same), "most": F.max("set_id").over(same)})
-    return rows.where("least < most").groupBy("token", "set_id").agg(F.first("n").alias("n"), F.first("at").alias("at"))
+    rows = found.select("set_id", "n", F.posexplode("first").alias("at", "token")).repartition("token")
+    rows = rows.withColumns({"least": F.min("set_id").over(same), "most": F.max("set_id").over(same)}).where("least < most")
+    return rows.drop("least", "most").withColumns({"sets": F.count("*").over(same), "center": F.min(F.struct("at", "n", "set_id")).over(same)})
 
 
 def _side(postings: DataFrame, side: str) -> DataFrame:
@@ -182,35 +181,65 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to shared storage: its size is then known, so that joins broadcast it only if it is small."""
+    """``df`` written to shared storage, so that later reads take only the columns that they need."""
     path = new_output_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def linked(pairs: DataFrame, found: DataFrame, docs: DataFrame, marked: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs (a, b) whose sets link: filtered by the other orders' prefixes, then compared as a whole."""
-    pairs = _stored(pairs, "shingle-pairs")
-    involved = _stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "shingle-sets")
-    others = _stored(found.join(involved, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "second", "third"), "shingle-prefixes")
-    a, b = (others.select(*(F.col(name).alias(f"{name}_{side}") for name in others.columns)) for side in "ab")
-    met = pairs.join(a, F.col("a") == F.col("set_id_a")).join(b, F.col("b") == F.col("set_id_b"))
-    met = _stored(met.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), "shingle-candidates")
+def _filter_bits(hashes: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, those set that the numbers in ``hashes(text_hash)`` fall on."""
+    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
+    words = hashes.groupBy((bit / 64).cast("long").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text_hash, {FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
+
+def whole_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
+    """(row, set_id, second, third, tokens) of the texts whose hashes are in ``wanted``, and of some others.
 
-    involved = met.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = marked.join(involved, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("wanted"))
-    wanted = _stored(wanted.select("wanted"), "shingle-texts")
-    texts = docs.select("text").join(wanted, F.xxhash64("text") == F.col("wanted"), "left_semi")
+    A filter of fixed size picks the texts where they are read, so that none is shuffled.
+    Prefixes and whole sets hold 32 bits of each shingle. Two of them agree by chance about once
+    in four billion pairs, which could only matter to sets right at the threshold.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+    schema = StructType.fromDDL("row bigint, set_id bigint, second array<int>, third array<int>, tokens array<int>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, seen = TaskContext.get().partitionId() << 32, set()
+        for batch in batches:
+            place = batch.column(0).to_numpy() % FILTER_BITS
+            batch = batch.filter(pa.array((bits.value[place // 64] >> (place % 64) & 1).astype(bool)))
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                sets = {set_id(found): found for found in (shingles(text, like.words) for text in _texts(batch.slice(start, SLICE_ROWS).column(1)))}
+                sets = {mark: found for mark, found in sets.items() if mark and mark not in seen}
+                seen.update(sets)
+                others = [[ordered(found, rarity, order, like.prefix(len(found))) for found in sets.values()] for order in ORDERS[1:]]
+                columns = [_lists(arrays, np.int32) for arrays in (*others, list(sets.values()))]
+                yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(sets)), pa.int64()), pa.array(list(sets), pa.int64()), *columns], names=schema.names)
+                row += len(sets)
 
-    def compute(values: pa.Array):
-        sets = [shingles(text, like.words) for text in _texts(values)]
-        return [pa.array(list(map(set_id, sets)), pa.int64()), _lists(sets, np.int64)]
+    return docs.select(F.xxhash64("text"), "text").mapInArrow(run, schema)
 
-    sets = _stored(with_computed(texts, ["text"], "set_id bigint, tokens array<bigint>", compute, keep=[]).dropDuplicates(["set_id"]), "shingle-whole-sets")
-    a, b = (sets.select(F.col("set_id").alias(f"set_{side}"), F.col("tokens").alias(f"tokens_{side}")) for side in "ab")
-    whole = met.join(a, F.col("a") == F.col("set_a")).join(b, F.col("b") == F.col("set_b"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return whole.where(like.reached(common, F.size("tokens_a"), F.size("tokens_b"))).select("a", "b")
+
+def linked(pairs: DataFrame, docs: DataFrame, marked: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
+    """The pairs (a, b) whose sets link: filtered by the other orders' prefixes, then compared as a whole."""
+    pairs = pairs.checkpoint()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = marked.join(involved, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
+    sets = _stored(whole_sets(docs, wanted, rarity, like), "shingle-sets")
+    rows = sets.groupBy("set_id").agg(F.min("row").alias("row"))
+    pairs = pairs.join(rows.select(F.col("set_id").alias("a"), F.col("row").alias("row_a")), "a").join(rows.select(F.col("set_id").alias("b"), F.col("row").alias("row_b")), "b")
+
+    def with_sets(pairs: DataFrame, *names: str) -> DataFrame:
+        for side in "ab":  # sorted at every size: these tables grow with the corpus
+            pairs = pairs.join(sets.select(F.col("row").alias(f"row_{side}"), *(F.col(name).alias(f"{name}_{side}") for name in names)).hint("merge"), f"row_{side}")
+        return pairs
+
+    met = with_sets(pairs, "second", "third").where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
+    whole = with_sets(met.select("a", "b", "row_a", "row_b").checkpoint(), "tokens")
+    return whole.where(like.reached(F.size(F.array_intersect("tokens_a", "tokens_b")), F.size("tokens_a"), F.size("tokens_b"))).select("a", "b")
 
 
 def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, words: int = 4) -> DataFrame:
@@ -225,20 +254,17 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     like = Likeness(percent, words)
     docs = df.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
     marked, rarity = mark_sets(docs, words)
-    found = prefixes(docs, rarity, like).checkpoint()
-    postings = shared_postings(found).checkpoint()
-    groups = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min_by("set_id", F.struct("at", "n", "set_id")).alias("center"))
-
-    few = postings.join(groups.where(F.col("sets") <= CROWDED).select("token"), "token", "left_semi")
-    pairs = _side(few, "a").join(_side(few, "b"), "token").where((F.col("set_id_a") < F.col("set_id_b")) & _possible(like))
-    crowds = postings.join(groups.where(F.col("sets") > CROWDED).select("token", "center"), "token").checkpoint()
-    centers = crowds.where("set_id = center").drop("center")
-    stars = _side(crowds.drop("center"), "a").join(_side(centers, "b"), "token").where((F.col("set_id_a") != F.col("set_id_b")) & _possible(like))
-    links = linked(_pairs(pairs).unionByName(_pairs(stars)).distinct(), found, docs, marked, like).checkpoint()
+    postings = shared_postings(prefixes(docs, rarity, like)).checkpoint()
+    few = postings.where(F.col("sets") <= CROWDED).select("token", "set_id", "n", "at")
+    pairs = _side(few, "a").join(_side(few, "b").hint("merge"), "token").where((F.col("set_id_a") < F.col("set_id_b")) & _possible(like))
+    crowds = postings.where(F.col("sets") > CROWDED)
+    center = [F.col("center")[name].alias(f"{name}_b") for name in ("set_id", "n", "at")]
+    stars = crowds.select(*(F.col(name).alias(f"{name}_a") for name in ("set_id", "n", "at")), *center).where((F.col("set_id_a") != F.col("set_id_b")) & _possible(like))
+    links = linked(_pairs(pairs.drop("token").unionByName(stars)), docs, marked, rarity, like).checkpoint()
 
     # What the centers have not joined: sets outside the center's component against all others, by like sizes.
     roots = connected_components(links)
-    placed = crowds.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = crowds.select("token", "set_id", "n", "at", F.col("center.set_id").alias("center")).distinct().join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     center_roots = placed.where("set_id = center").select("token", F.col("root").alias("center_root"))
     placed = placed.join(center_roots, "token")
     band = lambda size: F.floor(F.ln(size) / F.ln(F.lit(1.03)))
@@ -249,7 +275,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = apart.join(every, (apart["token"] == every["token"]) & (F.col("band_a") == F.col("band_b")))
     rest = _pairs(rest.where((F.col("root_a") != F.col("root_b")) & _possible(like))).checkpoint()
     if not rest.isEmpty():
-        roots = connected_components(links.unionByName(linked(rest, found, docs, marked, like)))
+        roots = connected_components(links.unionByName(linked(rest, docs, marked, rarity, like)))
 
     groups = marked.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).where("set_id != 0")
     groups = groups.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
