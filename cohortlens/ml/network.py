@@ -156,29 +156,38 @@ def gradients(spec, p, out, cache, y_risk, m_risk, y_los, m_los):
     return loss, g
 
 
+class Adam:
+    """Steps of Adam, with decoupled weight decay, over one task's batches."""
+
+    def __init__(self, lr: float, weight_decay: float = 0.0):
+        self.lr, self.weight_decay, self.steps = lr, weight_decay, 0
+        self.mean: dict[str, np.ndarray] = {}
+        self.square: dict[str, np.ndarray] = {}
+
+    def step(self, p: dict[str, np.ndarray], g: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The weights after one step along the gradients ``g``."""
+        b1, b2, eps = 0.9, 0.999, 1e-8
+        self.steps += 1
+        moved = {}
+        for k, v in p.items():
+            self.mean[k] = b1 * self.mean.get(k, 0.0) + (1 - b1) * g[k]
+            self.square[k] = b2 * self.square.get(k, 0.0) + (1 - b2) * g[k] * g[k]
+            mean, square = self.mean[k] / (1 - b1**self.steps), self.square[k] / (1 - b2**self.steps)
+            moved[k] = v - self.lr * self.weight_decay * v - self.lr * mean / (np.sqrt(square) + eps)
+        return moved
+
+
 def local_epoch(spec, p, x, y_risk, m_risk, y_los, m_los, rng: np.random.Generator):
     """One pass of mini-batch AdamW over this task's rows, from the given weights."""
-    p = {k: v.copy() for k, v in p.items()}
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v2 = {k: np.zeros_like(v) for k, v in p.items()}
-    b1, b2, eps = 0.9, 0.999, 1e-8
+    adam = Adam(spec.lr, spec.weight_decay)
     order = rng.permutation(len(x))
-    step = 0
     total = 0.0
     for start in range(0, len(order), spec.batch_size):
         idx = order[start : start + spec.batch_size]
         out, cache = forward(spec, p, x[idx], rng)
         loss, g = gradients(spec, p, out, cache, y_risk[idx], m_risk[idx], y_los[idx], m_los[idx])
         total += loss * len(idx)
-        step += 1
-        for k in p:
-            m[k] = b1 * m[k] + (1 - b1) * g[k]
-            v2[k] = b2 * v2[k] + (1 - b2) * g[k] * g[k]
-            mh = m[k] / (1 - b1**step)
-            vh = v2[k] / (1 - b2**step)
-            if spec.weight_decay:
-                p[k] = p[k] - spec.lr * spec.weight_decay * p[k]
-            p[k] = p[k] - spec.lr * mh / (np.sqrt(vh) + eps)
+        p = adam.step(p, g)
     return p, total
 
 

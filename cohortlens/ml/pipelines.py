@@ -22,6 +22,10 @@ from ..operators.features import input_values, z_scores
 from ..operators.scoring import SCORED_COLUMNS, Feature, NamedInputs
 from ..session import ship_package
 from .network import NetworkSpec, forward
+from .recurrent import RecurrentSpec
+from .recurrent import fit as fit_recurrent
+from .recurrent import init_params as init_recurrent
+from .recurrent import predict
 from .trainer import Z_CLIP, DataParallelTrainer, fit_input_statistics, load_model, score
 
 # Network shapes by model type.  "GRU" is accepted as another name for the
@@ -47,10 +51,10 @@ def network_spec(
     )
 
 
-def visit_rows(visits: DataFrame, names: list[str], splits: DataFrame) -> DataFrame:
-    """Every visit with its feature vector, labels and its patient's split."""
+def visit_rows(visits: DataFrame, names: list[str], splits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every visit with its feature vector, labels, its patient's split and the columns ``keep``."""
     feats = visits.select(
-        "PatientID", "RecordTime", "Outcome", "LOS",
+        "PatientID", "RecordTime", "Outcome", "LOS", *keep,
         input_values(names).alias("features"),
     )
     return feats.join(splits.select("PatientID", "split"), "PatientID")
@@ -170,6 +174,56 @@ def fit_network(
     return fitted
 
 
+class FittedRecurrent:
+    """A recurrent network with its input statistics and stay scaling."""
+
+    def __init__(self, spec: RecurrentSpec, params: dict, stats, los_mean: float = 0.0, los_std: float = 1.0):
+        self.spec, self.params, self.stats = spec, params, stats
+        self.los_mean, self.los_std = los_mean, los_std
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Every visit of ``rows`` with risk, los_pred and embedding; ``rows`` hold whole histories with visit_index."""
+        keep = "PatientID bigint, RecordTime date, visit_index int, split string, Outcome double, LOS double"
+        given = rows.withColumn("Outcome", F.col("Outcome").cast("double"))
+        scored = predict(with_inputs(given, self.stats), self.spec, self.params, keep)
+        return scored.withColumn("los_pred", F.col("los_out") * self.los_std + self.los_mean).drop("los_out")
+
+    def extra(self) -> dict:
+        return {"stats": self.stats, "los_mean": self.los_mean, "los_std": self.los_std}
+
+
+def fit_recurrent_network(rows: DataFrame, names: list[str], spec: RecurrentSpec, main_metric: str, epochs: int = 20) -> FittedRecurrent:
+    """Fit on whole histories of 'train' patients and keep the epoch that is best by ``main_metric`` on 'val' patients.
+
+    Without labelled 'val' visits, the last epoch is kept.
+    """
+    train = rows.where(F.col("split") == "train")
+    stats = fit_input_statistics(train) or [(None, None)] * len(names)
+    los_mean, los_std = los_scale(train)
+    y_los = (F.col("LOS") - los_mean) / los_std
+    frame = with_inputs(train, stats).select(
+        "PatientID", "visit_index", "x", "missing", F.col("Outcome").cast("double").alias("y_risk"), y_los.alias("y_los")
+    )
+    val = rows.where(F.col("split") == "val").cache()
+    fitted = FittedRecurrent(replace(spec, n_in=2 * len(stats)), None, stats, los_mean, los_std)
+    values: list[tuple[int, float | None]] = []
+    kept = {}
+
+    def on_epoch(epoch: int, params: dict) -> None:
+        fitted.params = params
+        value = epoch_metric(fitted.transform(val), main_metric)
+        values.append((epoch, value))
+        if value is None or best_epoch(values, main_metric) == epoch:
+            kept["params"] = params
+
+    try:
+        fit_recurrent(frame, fitted.spec, epochs, on_epoch)
+    finally:
+        val.unpersist()
+    fitted.params = kept.get("params") or init_recurrent(fitted.spec)
+    return fitted
+
+
 def epoch_metric(scored: DataFrame, main_metric: str) -> float | None:
     """One validation metric of a scored frame: areas from the risk head, errors from the stay head."""
     if main_metric in ("auprc", "auroc"):

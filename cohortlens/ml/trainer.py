@@ -179,11 +179,16 @@ def save_model(spark: SparkSession, path: str, spec: NetworkSpec, params: dict[s
     df.withColumn("meta", F.lit(meta)).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[NetworkSpec, dict[str, np.ndarray], dict]:
+def load_tensors(spark: SparkSession, path: str) -> tuple[dict, dict[str, np.ndarray], dict]:
+    """The fields of a saved model's spec, its weights, and what was saved beside them."""
     rows = spark.read.parquet(path).collect()
     meta = json.loads(rows[0]["meta"])
-    spec_d = meta.pop("spec")
-    spec_d["hidden"] = tuple(spec_d["hidden"])
-    spec_d["names"] = tuple(spec_d["names"])
     params = {r["name"]: np.asarray(r["values"], dtype=float).reshape(r["shape"]) for r in rows}
-    return NetworkSpec(**spec_d), params, meta
+    return meta.pop("spec"), params, meta
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[NetworkSpec, dict[str, np.ndarray], dict]:
+    fields, params, extra = load_tensors(spark, path)
+    if "gate" not in fields:
+        raise ValueError(f"{path} holds no feed-forward network")
+    return NetworkSpec(**fields | {"hidden": tuple(fields["hidden"]), "names": tuple(fields["names"])}), params, extra

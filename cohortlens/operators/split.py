@@ -77,16 +77,16 @@ def weighted_patient_sample(
     Weights are the patient's Outcome (null as 0); weight-0 patients are never
     drawn.  Each positive-weight patient gets the key ``u^(1/w)`` and the n
     largest keys are drawn (Efraimidis and Spirakis, 2006).  Default n is
-    round(share · patients), halves to even.
+    round(share · patients with positive weight), halves to even.
     """
     weights = patient_outcome(visits).select(
         "PatientID", F.coalesce(F.col("Outcome").cast("double"), F.lit(0.0)).alias("_w")
     )
-    counts = weights.agg(F.count(F.lit(1)).alias("patients"), F.count(F.when(F.col("_w") > 0, 1)).alias("positive")).first()
+    positive = weights.where(F.col("_w") > 0).count()
     if n is None:
-        n = int(round(counts["patients"] * share))
-    if counts["positive"] < n:
-        raise ValueError(f"cannot draw {n} patients: only {counts['positive']} have positive weight")
+        n = round(positive * share)
+    if positive < n:
+        raise ValueError(f"cannot draw {n} patients: only {positive} have positive weight")
     keyed = weights.where(F.col("_w") > 0).withColumn(
         "_k", F.lit(1.0) - F.exp(F.log(uniform(seed, "PatientID")) / F.col("_w"))
     )

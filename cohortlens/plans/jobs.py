@@ -8,12 +8,13 @@ Parameters have the defaults a user would expect; pass others by keyword.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_ZONE, instant_to_date
 from ..ml import pipelines as ml_pipelines
 from ..ml.network import NetworkSpec
+from ..ml.recurrent import RecurrentSpec
 from ..ml.trainer import save_model
 from ..operators import embedding as embedding_ops
 from ..operators import explain, metrics, prepare
@@ -408,8 +409,12 @@ def prepare_training_data(spark: SparkSession, root: str, ratio: float = 0.8, se
     text = [c for c in types.text if c not in skip]
     feats = _column_map(numeric, "double")
     texts = _column_map(text, "string")
-    rows = kept.select("PatientID", "RecordTime", "Outcome", "LOS", feats.alias("features"), texts.alias("text_features"))
-    return split_ops.split_rows(rows, ratio=ratio, seed=seed)
+    # Rows saved twice draw their splits apart, by their number among the copies.
+    copy = F.row_number().over(Window.partitionBy("PatientID", "RecordTime").orderBy("PatientID"))
+    rows = kept.select(
+        "PatientID", "RecordTime", "Outcome", "LOS", feats.alias("features"), texts.alias("text_features"), copy.alias("_copy")
+    )
+    return split_ops.split_rows(rows, ratio=ratio, seed=seed, keys=("PatientID", "RecordTime", "_copy")).drop("_copy")
 
 
 # Profiles and splits ------------------------------------------------------------
@@ -599,6 +604,29 @@ def train_multitask(
     return spark.read.parquet(path_join(target, "scored"))
 
 
+def train_recurrent_network(
+    spark: SparkSession, root: str, task: str = MULTITASK_TASK, lr: float = 1e-3, epochs: int = 20, out: str | None = None
+) -> DataFrame:
+    """Fit a recurrent network on whole histories; risk, stay and state after every visit of every split. The model is saved.
+
+    A prediction depends on its visit and earlier ones of the same patient only.
+    """
+    if task not in (OUTCOME_TASK, LOS_TASK, MULTITASK_TASK):
+        raise ValueError(f"unknown task {task!r}")
+    names = feature_catalogue(spark, root)
+    visits = visit_table(spark, root)
+    rows = ml_pipelines.visit_rows(visit_ops.number_visits(visits), names, split_ops.split_patients(visits), keep=("visit_index",))
+    spec = RecurrentSpec(n_in=0, risk_head=task != LOS_TASK, los_head=task != OUTCOME_TASK, lr=lr, names=tuple(names))
+    fitted = ml_pipelines.fit_recurrent_network(rows, names, spec, "mse" if task == LOS_TASK else "auprc", epochs)
+    target = out or new_output_dir(spark, f"model-recurrent-{task}")
+    save_model(spark, path_join(target, "model"), fitted.spec, fitted.params, fitted.extra())
+    scored = fitted.transform(rows).select(
+        "PatientID", "RecordTime", "visit_index", "split", "risk", "los_pred", "embedding"
+    )
+    scored.write.mode("overwrite").parquet(path_join(target, "scored"))
+    return spark.read.parquet(path_join(target, "scored"))
+
+
 def explain_network(spark: SparkSession, root: str, model: str | None = None, out: str | None = None) -> DataFrame:
     """Advice of a saved multitask network (folder ``model``; without one, a network is trained first).
 

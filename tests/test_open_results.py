@@ -23,9 +23,10 @@ def test_prepare_training_data_laws(spark, sf_dir):
     text = {r[0] for r in prepared.select(F.explode(F.map_keys("text_features"))).distinct().collect()}
     labels = {"PatientID", "RecordTime", "Outcome", "LOS"}
     assert keys == set(types.numeric) - labels and text == set(types.text) - labels
-    # Rows saved twice stay twice, with one split.
-    dupes = prepared.groupBy("PatientID", "RecordTime").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("split").alias("s"))
-    assert dupes.where("s > 1").count() == 0
+    # Rows saved twice stay twice, and each draws its own split.
+    dupes = prepared.groupBy("PatientID", "RecordTime").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("split").alias("s")).where("n > 1")
+    twice = dupes.count()
+    assert twice > 0 and abs(dupes.where("s > 1").count() - 0.32 * twice) <= 4 * math.sqrt(twice * 0.22)
 
 
 def test_approximate_median_rank(spark, sf_dir):

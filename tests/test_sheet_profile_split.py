@@ -109,8 +109,10 @@ def test_weighted_sample_laws(spark, sf_dir):
     rest = cohort_difference(visits, drawn)
     assert rest.count() + 100 == visits.select("PatientID").distinct().count()
     assert rest.join(drawn, "PatientID").count() == 0
+    positive = patient_outcome(visits).where(F.col("Outcome") > 0).count()
+    assert weighted_patient_sample(visits).distinct().count() == round(0.7 * positive)
     with pytest.raises(ValueError):
-        weighted_patient_sample(visits)
+        weighted_patient_sample(visits, n=positive + 1)
 
 
 def test_export_writes_four_tables(spark, sf_dir, tmp_path):
