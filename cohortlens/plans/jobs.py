@@ -17,7 +17,7 @@ from ..ml.network import NetworkSpec
 from ..ml.recurrent import RecurrentSpec
 from ..ml.trainer import save_model
 from ..operators import embedding as embedding_ops
-from ..operators import explain, metrics, prepare
+from ..operators import explain, metrics, monitor, prepare, refit, replay
 from ..operators import features as feature_ops
 from ..operators import neighbours as neighbour_ops
 from ..operators import profile as profile_ops
@@ -28,8 +28,9 @@ from ..operators.scoring import LOS as LOS_TASK
 from ..operators.scoring import MULTITASK as MULTITASK_TASK
 from ..operators.scoring import OUTCOME as OUTCOME_TASK
 from ..operators.scoring import SCORED_COLUMNS, LinearScorer
-from ..session import files_state, new_output_dir, path_join
+from ..session import files_state, new_output_dir, path_exists, path_join
 from ..sources import export as export_ops
+from ..sources import scorers
 from ..sources import sheet as sheet_ops
 from ..sources.tables import RawTables, quoted, read_table
 from ..streaming import visits as streaming_visits
@@ -191,7 +192,9 @@ Scorer = LinearScorer | ml_pipelines.NetworkScorer
 
 
 def load_scorer(spark: SparkSession, root: str, model_id: int | str | None = None) -> Scorer:
-    """One scorer: a deployed one by id (default: the 'multitask' scorer with the smallest id), or a saved network by folder."""
+    """One scorer: a deployed one by id (default: the 'multitask' scorer with the smallest id), or a refitted one or a network by folder."""
+    if isinstance(model_id, str) and path_exists(spark, path_join(model_id, "model_features.parquet")):
+        return load_scorer(spark, model_id, read_table(spark, model_id, "risk_models").first().model_id)
     if isinstance(model_id, str):
         return ml_pipelines.NetworkScorer.load(spark, model_id)
     return LinearScorer.load(read_table(spark, root, "risk_models"), read_table(spark, root, "model_features"), model_id)
@@ -340,6 +343,50 @@ def los_info(spark: SparkSession, root: str) -> DataFrame:
     return metrics.los_info(visit_table(spark, root))
 
 
+# Scorers in use -------------------------------------------------------------------
+
+
+def linear_scorer(spark: SparkSession, root: str, model_id: int | str | None, needs_risk: bool = False) -> LinearScorer:
+    """One linear scorer, with a risk head where the job needs one."""
+    scorer = load_scorer(spark, root, model_id)
+    if not isinstance(scorer, LinearScorer):
+        raise ValueError(f"{model_id} is a network, not a linear scorer")
+    if needs_risk and not scorer.has_risk:
+        raise ValueError(f"scorer {scorer.model_id} has no risk head")
+    return scorer
+
+
+def refit_scorer(
+    spark: SparkSession, root: str, model_id: int | str | None = None, penalty: float = 0.01, out: str | None = None
+) -> DataFrame:
+    """Fit a linear scorer anew on the current visits and save it; its features with statistics, weights and biases.
+
+    Scoring jobs take the folder ``out`` as their ``model_id``.
+    """
+    fitted = refit.refit_scorer(visit_table(spark, root), linear_scorer(spark, root, model_id), penalty)
+    target = out or new_output_dir(spark, "scorer")
+    scorers.save_scorer(spark, target, fitted)
+    return read_table(spark, target, "model_features").select(
+        "position", "feature", "mean", "std", "risk_weight", "los_weight",
+        F.lit(fitted.risk_bias).cast("double").alias("risk_bias"), F.lit(fitted.los_bias).cast("double").alias("los_bias"),
+    )
+
+
+def replay_scores(spark: SparkSession, root: str, model_id: int | str | None = None, days: int = 3) -> DataFrame:
+    """Each dated visit's risk from the rows received within ``days`` of it, beside its risk from all rows."""
+    scored, scorer = scored_table(spark, root, model_id)
+    if not scorer.has_risk:
+        raise ValueError("replays need a scorer with a risk head")
+    raw = _raw(spark, root)
+    then = replay.visits_then(raw.labs, raw.events, raw.targets, days).withColumn("visit_index", F.lit(1))
+    return replay.replay_scores(scored, scorer.score(then))
+
+
+def monitor_scorer_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's values of every scorer's inputs against the statistics stored with the scorer."""
+    return monitor.monitor_scorer_inputs(visit_table(spark, root), read_table(spark, root, "model_features"))
+
+
 # Visit sheets ---------------------------------------------------------------------
 
 
