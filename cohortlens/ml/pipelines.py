@@ -99,6 +99,8 @@ class FittedNetwork:
 class NetworkScorer(NamedInputs):
     """A saved attention-gated network in the place of a linear scorer: same scored columns, same explanations."""
 
+    model_id = "network"
+
     def __init__(self, fitted: FittedNetwork):
         spec = fitted.spec
         if not spec.gate:

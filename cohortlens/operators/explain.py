@@ -166,6 +166,29 @@ def risk_curve(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
     )
 
 
+def observed_risk_curve(scored: DataFrame, scorer: NamedInputs) -> DataFrame:
+    """Risk curves with each visit's own ``values`` (the training mean where missing) instead of restored z-scores."""
+
+    def report(f: Column) -> Column:
+        return F.struct(
+            f["feature"].alias("feature"),
+            F.transform("v", lambda e: F.coalesce(e["values"][f["i"]], f["mean"])).alias("values"),
+            F.transform("v", lambda e: e["attention"][f["i"]]).alias("attention"),
+            F.transform("v", lambda e: e["missing"][f["i"]]).alias("missing"),
+            f["attention"].alias("importance"),
+        )
+
+    hist = patient_histories(scored, "RecordTime", "risk", "values", "missing", "attention")
+    rows = hist.select(
+        "PatientID", F.col("v.RecordTime").alias("times"), F.col("v.risk").alias("risk"),
+        F.posexplode(F.transform(_lab_features(scorer), report)).alias("pos", "f"),
+    )
+    return rows.select(
+        "PatientID", "f.feature", "times", "risk", "f.values", "f.attention", "f.missing", "f.importance",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+    )
+
+
 def static_dynamic_split(scored: DataFrame, demo_dim: int = 2) -> DataFrame:
     """Static inputs from the patient's first visit, dynamic inputs from each visit."""
     first_static = F.first(F.when(F.col("visit_index") == 1, F.slice("z", 1, demo_dim)), ignorenulls=True)

@@ -17,7 +17,7 @@ from ..ml.network import NetworkSpec
 from ..ml.recurrent import RecurrentSpec
 from ..ml.trainer import save_model
 from ..operators import embedding as embedding_ops
-from ..operators import explain, metrics, monitor, prepare, refit, replay
+from ..operators import clean, explain, intervals, metrics, monitor, prepare, refit, replay
 from ..operators import features as feature_ops
 from ..operators import neighbours as neighbour_ops
 from ..operators import profile as profile_ops
@@ -29,8 +29,8 @@ from ..operators.scoring import MULTITASK as MULTITASK_TASK
 from ..operators.scoring import OUTCOME as OUTCOME_TASK
 from ..operators.scoring import SCORED_COLUMNS, LinearScorer
 from ..session import files_state, new_output_dir, path_exists, path_join
+from ..sources import delimited, scorers
 from ..sources import export as export_ops
-from ..sources import scorers
 from ..sources import sheet as sheet_ops
 from ..sources.tables import RawTables, quoted, read_table
 from ..streaming import visits as streaming_visits
@@ -333,7 +333,8 @@ def evaluate_los(spark: SparkSession, root: str, model_id: int | str | None = No
 
 
 def variable_importance(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
-    """Rise in the scorer's main-task loss when each feature is held at its mean."""
+    """Rise in the main-task loss of a linear scorer when each feature is held at its mean."""
+    linear_scorer(spark, root, model_id)
     scored, scorer = scored_table(spark, root, model_id)
     return metrics.variable_importance(scored, scorer)
 
@@ -382,6 +383,14 @@ def replay_scores(spark: SparkSession, root: str, model_id: int | str | None = N
     return replay.replay_scores(scored, scorer.score(then))
 
 
+def metric_intervals(
+    spark: SparkSession, root: str, model_id: int | str | None = None, replicates: int = 1000, seed: int = 42
+) -> DataFrame:
+    """The scorer's metrics with 95% intervals over resamples of patients."""
+    scored, scorer = scored_table(spark, root, model_id)
+    return intervals.metric_intervals(scored, scorer.has_risk, scorer.has_los, replicates, seed)
+
+
 def monitor_scorer_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Every month's values of every scorer's inputs against the statistics stored with the scorer."""
     return monitor.monitor_scorer_inputs(visit_table(spark, root), read_table(spark, root, "model_features"))
@@ -553,16 +562,47 @@ def export_standard_tables(spark: SparkSession, root: str, zone: str = DEFAULT_Z
     catalogue = prepare.list_features(raw.labs, raw.events).collect()
     lab_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.LABTEST]
     ev_names = [r.name for r in sorted(catalogue, key=lambda r: r.position) if r.source == prepare.EVENTS]
-    lab_wide = prepare.pivot_observations(prepare.dedup_observations(raw.labs))
-    ev_wide = prepare.pivot_observations(prepare.dedup_observations(raw.events))
-    target = out or new_output_dir(spark, "standard-tables")
+    # First readings are found once and stored; all four tables are made from them.
+    first = {"labs": prepare.dedup_observations(raw.labs), "events": prepare.dedup_observations(raw.events), "targets": prepare.dedup_target(raw.targets)}
+    stored = new_output_dir(spark, "first-readings")
+    for name, df in first.items():
+        df.write.parquet(path_join(stored, name))
+    labs, events, targets = (spark.read.parquet(path_join(stored, name)) for name in first)
     report = export_ops.export_standard_tables(
-        target, (lab_wide, lab_names), (ev_wide, ev_names), prepare.dedup_target(raw.targets).drop("batch_id", "line_no"),
-        visit_table(spark, root), zone,
+        out or new_output_dir(spark, "standard-tables"), (prepare.pivot_observations(labs), lab_names), (prepare.pivot_observations(events), ev_names),
+        targets.drop("batch_id", "line_no"), prepare.forward_fill(prepare.merge_tables(labs, events, targets)), zone,
     )
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
 
 
+def prepare_exported_training_data(
+    spark: SparkSession, root: str, ratio: float = 0.8, seed: int = 123, zone: str = DEFAULT_ZONE, out: str | None = None
+) -> DataFrame:
+    """Export the standard tables as text, read them back with every column, and split the labelled visits into train and valid."""
+    target = out or new_output_dir(spark, "standard-tables")
+    export_standard_tables(spark, root, zone, target)
+    merged, names = delimited.read_exported(spark, path_join(target, "merged"), front=4)
+    labelled, _ = delimited.read_exported(spark, path_join(target, "target"), front=4)
+    visits, labelled = delimited.typed_visits(merged, zone), delimited.typed_visits(labelled, zone)
+    same_visit = (visits["PatientID"] == labelled["PatientID"]) & visits["RecordTime"].eqNullSafe(labelled["RecordTime"])
+    rows = delimited.cells_by_type(visits.join(labelled, same_visit, "left_semi"), names, sheet_ops.NUMERIC_PATTERN)
+    return split_ops.split_rows(rows, ratio=ratio, seed=seed)
+
+
+def build_visits_from_text(
+    spark: SparkSession, labs: str | list[str], events: str | list[str], targets: str | list[str], out: str | None = None
+) -> DataFrame:
+    """The visit table from delimited text files of labs, events and targets, whose lines are in input order; it is written."""
+    table = prepare.build_visits(
+        delimited.read_deliveries(spark, labs, delimited.OBSERVATION_COLUMNS),
+        delimited.read_deliveries(spark, events, delimited.OBSERVATION_COLUMNS),
+        delimited.read_deliveries(spark, targets, delimited.TARGET_COLUMNS),
+    )
+    target = out or new_output_dir(spark, "visits-from-text")
+    table.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Report unusable raw rows; the report is written as a quarantine table."""
     raw = _raw(spark, root)
@@ -571,6 +611,21 @@ def validate_raw_inputs(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
+def clean_lab_tests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give lab names one spelling and undo thousandfold unit slips; returns the changed readings.
+
+    The cleaned table, in the form of the raw one, is written as ``lab_tests.parquet`` below ``out``.
+    """
+    target = out or new_output_dir(spark, "clean-labs")
+    labs = read_table(spark, root, "lab_tests")
+    named = labs.where("Name is not null").dropDuplicates(["batch_id", "line_no"])
+    clean.spellings(named).write.mode("overwrite").parquet(path_join(target, "spellings"))
+    cleaned = clean.clean_lab_tests(labs, spark.read.parquet(path_join(target, "spellings")))
+    as_raw = cleaned.withColumns({"Name": F.col("new_name"), "Value": F.col("new_value")}).select(*labs.columns)
+    as_raw.write.mode("overwrite").parquet(path_join(target, "lab_tests.parquet"))
+    return clean.changed_readings(cleaned)
+
+
 def delivery_lateness(spark: SparkSession, root: str, max_days: int = validate_ops.DEFAULT_LATE_DAYS) -> DataFrame:
     """Per source and delivery, rows received more than ``max_days`` after their visit date."""
     raw = _raw(spark, root)
@@ -686,6 +741,33 @@ def explain_network(spark: SparkSession, root: str, model: str | None = None, ou
     return counterfactual_advice(spark, root, model)
 
 
+def explain_saved_network(spark: SparkSession, root: str, model: str | None = None, out: str | None = None) -> DataFrame:
+    """Score every visit with a saved network and write its scores, importance, risk curves and advice; returns the curves.
+
+    ``model`` is the folder of a network with a risk head; without one, a network is trained and saved first.
+    Visits may carry other names than the network was trained on: what it doesn't know is ignored, and what
+    the visits lack is missing.
+    """
+    target = out or new_output_dir(spark, "explain-network")
+    if model is None:
+        train_multitask(spark, root, out=target)
+        model = path_join(target, "model")
+    scorer = ml_pipelines.NetworkScorer.load(spark, model)
+    if not scorer.has_risk:
+        raise ValueError(f"the network in {model} has no risk head")
+    visits = visit_ops.number_visits(visit_table(spark, root)).withColumn("values", feature_ops.input_values(scorer.names))
+    scorer.score(visits, keep=("values",)).write.mode("overwrite").parquet(path_join(target, "explained-scores"))
+    scored = spark.read.parquet(path_join(target, "explained-scores"))
+    reports = {
+        "feature_importance": explain.feature_importance(scored, scorer),
+        "risk_curves": explain.observed_risk_curve(scored, scorer),
+        "advice": explain.counterfactual_advice(scored, scorer),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(path_join(target, name))
+    return spark.read.parquet(path_join(target, "risk_curves"))
+
+
 def select_best_epoch(
     spark: SparkSession, root: str, main_metric: str = "auprc", task: str = "multitask", epochs: int = 20,
     out: str | None = None,

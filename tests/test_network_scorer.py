@@ -44,6 +44,28 @@ def test_advice_of_a_network_matches_brute_force(spark, small_dir, model):
         assert abs(r.new_risk - risks.min()) < 1e-9
 
 
+def test_saved_network_explains_every_patient_from_their_own_values(spark, small_dir, model, tmp_path):
+    curves = jobs.explain_saved_network(spark, small_dir, model, out=str(tmp_path))
+    names = load_model(spark, model)[0].names
+    assert curves.columns == ["PatientID", "feature", "times", "risk", "values", "attention", "missing", "importance", "rank"]
+    visits = jobs.visit_table(spark, small_dir)
+    assert curves.count() == visits.select("PatientID").distinct().count() * (len(names) - 2)
+    labs = {(r.PatientID, r.RecordTime): r.labs for r in visits.collect()}
+    risks = {(r.PatientID, r.RecordTime): r.risk for r in jobs.score_visits(spark, small_dir, model).collect()}
+    for r in curves.where("feature = 'crp'").collect():
+        for day, risk, value, missing in zip(r.times, r.risk, r["values"], r.missing):
+            own = labs[r.PatientID, day].get("crp")
+            assert risks[r.PatientID, day] == risk and missing == (own is None) and (missing or value == own)
+    assert {p.name for p in tmp_path.iterdir()} >= {"explained-scores", "feature_importance", "risk_curves", "advice"}
+
+
+def test_visits_with_other_names_are_scored(spark, small_dir, model):
+    scorer = jobs.load_scorer(spark, small_dir, model)
+    renamed = jobs.visit_table(spark, small_dir).withColumn("labs", F.create_map(F.lit("new name"), F.lit(1.0))).withColumn("visit_index", F.lit(1))
+    scored = scorer.score(renamed)
+    assert scored.where(F.size(F.filter("missing", lambda m: ~m)) > 4).isEmpty() and scored.where("risk is null").isEmpty()
+
+
 def test_a_network_without_attention_is_refused():
     spec = network.NetworkSpec(n_in=1, names=("Age",))
     with pytest.raises(ValueError, match="attention"):
