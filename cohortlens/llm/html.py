@@ -45,6 +45,9 @@ IMPLIED_END = {
 
 #: Elements that surround an article, and words in class, id or role that suggest it.
 ASIDE = frozenset("aside button dialog footer menu nav".split())
+
+#: Elements in which a header belongs to the article; elsewhere it is the page's.
+ARTICLE = frozenset("article main".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "nav navbar navigation newsletter notice pagination popup promo promotion related reply respond share sharing sidebar "
@@ -121,7 +124,8 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             if len(stack) < MOST_DEPTH:
                 path += f"/{tag}" + "".join(f".{name}" for name in names[:3])
                 path += "+" * bool(words) if tag in TRUSTED else "".join(f"!{word}" for word in words)
-            stack.append((tag, path, aside or tag in ASIDE))
+            of_page = tag == "header" and not any(entry[0] in ARTICLE for entry in stack)
+            stack.append((tag, path, aside or of_page or tag in ASIDE))
     flush()
     return found
 
@@ -136,12 +140,14 @@ def elements(path: str) -> list[str]:
     return [path[: match.start()] for match in re.finditer("/|$", path)]
 
 
-def article_text(html: str, template: set[int]) -> str:
+def article_text(html: str, template: set[int] | None) -> str:
     """The blocks of the article, one per line.
 
     ``template`` numbers the host's fixed texts, and the elements with a suggestive word
-    that belong to its template. Such a word means nothing on a page that has most of its
-    text in elements with it. Where a page marks an article, blocks outside it are left out.
+    that belong to its template; it is None where a host has too few pages to show one, so
+    that the word alone decides. Such a word means nothing on a page that has most of its
+    text in elements with it. Where a page marks an article, blocks outside it are left out,
+    unless more of the text lies outside in elements that no word speaks against.
     """
     blocks = page_blocks(html)
     held, judged = Counter(), {}
@@ -153,17 +159,19 @@ def article_text(html: str, template: set[int]) -> str:
         if path not in judged:
             steps = [(element, element.rpartition("/")[2].split("!")[1:]) for element in elements(path)]
             # A form is known by its tag and needs no other sign.
-            judged[path] = any(held[word] < most and (word == "form" or _id(element) in template) for element, words in steps for word in words)
+            judged[path] = any(held[word] < most and (word == "form" or template is None or _id(element) in template) for element, words in steps for word in words)
         return judged[path]
 
-    blocks = [(path, text) for path, text in blocks if _id(path, text) not in template and not surrounds(path)]
-    if any(MARKED_ARTICLE.search(path) for path, _ in blocks):
-        blocks = [block for block in blocks if ANY_ARTICLE.search(block[0])]
+    blocks = [(path, text) for path, text in blocks if not (template and _id(path, text) in template) and not surrounds(path)]
+    marked = [block for block in blocks if ANY_ARTICLE.search(block[0])]
+    rival = sum(len(text) for path, text in blocks if not ANY_ARTICLE.search(path) and "!" not in path)
+    if any(MARKED_ARTICLE.search(path) for path, _ in marked) and sum(len(text) for _, text in marked) >= rival:
+        blocks = marked
     return "\n".join(text for _, text in blocks)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) for each host of ``pages(host, html)`` that shows a template.
+    """(host, template) for each host of ``pages(host, html)`` with enough different pages to show one, be it empty.
 
     Copies of a page count once. A class that makes up most of the text of its pages
     shows near copies of one article and not a template.
@@ -203,7 +211,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     on_all_pages = F.exists("elements", lambda element: element["path"] == "")
     suggestive = F.filter("elements", lambda element: element["path"].rlike("![^/]*$"))
     hosts = classes.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    return (
+    found = (
         classes.where(F.col("chars") * 2 <= F.col("all_chars"))
         .withColumn("fixed", F.filter("texts", inside))
         .withColumn("found", F.when(on_all_pages | (F.size("fixed") > 0), F.concat("fixed", suggestive)))
@@ -213,6 +221,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.flatten(F.collect_list(F.col("found.id"))).alias("template"))
     )
+    return hosts.join(found, "host", "left").select("host", F.coalesce("template", F.array().cast("array<bigint>")).alias("template"))
 
 
 def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -230,6 +239,6 @@ def extract_articles(df: DataFrame, page_id: str = "page_id", url: str = "url",
 
     def text(html: pa.Array, templates: pa.Array):
         rows = zip(html.to_pylist(), templates.to_pylist())
-        return [pa.array([article_text(value or "", set(template or ())) for value, template in rows], pa.string())]
+        return [pa.array([article_text(value or "", None if template is None else set(template)) for value, template in rows], pa.string())]
 
     return with_computed(pages.join(templates, "host", "left"), ["html", "template"], "text string", text, keep=["page_id", "url"])

@@ -207,3 +207,23 @@ def test_copies_make_no_template_but_repeated_notices_do(spark):
 )
 def test_elements_without_end_tag_end_where_html_ends_them(html, texts):
     assert [text for _, text in page_blocks(html)] == texts
+
+
+def test_a_marked_teaser_does_not_replace_the_story(spark):
+    story = "A story told at length, part {i}, with many words of its own and no mark around it"
+    bodies = [f"<div><p>{story.format(i=i)}</p></div><article class=teaser><p>Next: {i}</p></article>" for i in range(12)]
+    for i, text in enumerate(texts_of(spark, bodies, "https://b.example.com")):
+        assert story.format(i=i) in text
+
+
+def test_only_headers_of_articles_stay(spark):
+    bodies = [f"<header><p>Today is day {i}</p></header><article><header><h1>Title {i}</h1></header><p>Story number {i}</p></article>" for i in range(5)]
+    assert texts_of(spark, bodies, "https://c.example.com") == [f"Title {i}\nStory number {i}" for i in range(5)]
+    plain = [body.replace("article>", "div>").replace("<header><h1>", "<h1>").replace("</h1></header>", "</h1>") for body in bodies]
+    assert texts_of(spark, plain, "https://d.example.com") == [f"Title {i}\nStory number {i}" for i in range(5)]
+
+
+def test_names_decide_on_hosts_with_too_few_pages(spark):
+    body = "<div><p>The only story of this host, long enough to be most of its page</p></div><div class=comments><p>First!</p></div><div id=sidebar>Links</div>"
+    assert texts_of(spark, [body], "https://e.example.com") == ["The only story of this host, long enough to be most of its page"]
+    assert texts_of(spark, ["<div class=widget><p>All of it is in a widget</p></div>"], "https://f.example.com") == ["All of it is in a widget"]
