@@ -34,7 +34,7 @@ COMBINE = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB))
 
 #: Hash buckets in which the use of shingles is counted.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 
 #: Shingles with more sets than this compare them through the least edited one first.
 CROWDED = 8
@@ -81,9 +81,9 @@ def set_id(found: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(found.tobytes()) >> 1 | 1 if len(found) else 0
 
 
-def ordered(found: np.ndarray, rarity: np.ndarray, multiplier: np.uint64, count: int) -> np.ndarray:
+def ordered(found: np.ndarray, usage: np.ndarray, multiplier: np.uint64, count: int) -> np.ndarray:
     """The first ``count`` shingles: those of rarely used buckets first, shuffled among equals."""
-    keys = rarity[found % np.uint64(len(rarity))] << np.uint64(54) | found * multiplier >> np.uint64(10)
+    keys = usage[found % np.uint64(len(usage))] << np.uint64(54) | found * multiplier >> np.uint64(10)
     if count < len(found):
         first = np.argpartition(keys, count - 1)[:count]
         found, keys = found[first], keys[first]
@@ -92,7 +92,7 @@ def ordered(found: np.ndarray, rarity: np.ndarray, multiplier: np.uint64, count:
 
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).astype(kind)))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, kind), *(found.astype(kind) for found in arrays)])))
 
 
 def _texts(values: pa.Array) -> list[bytes]:
@@ -100,7 +100,7 @@ def _texts(values: pa.Array) -> list[bytes]:
 
 
 def mark_sets(docs: DataFrame, words: int, counters: int = COUNTERS) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, text_hash, n, set_id) of every row of ``docs(doc_id, text)``, and how rarely each bucket is used.
+    """(doc_id, text_hash, n, set_id) of every row of ``docs(doc_id, text)``, and how much each bucket is used.
 
     Both come from one pass over the texts; every task adds its counts up before it reports them.
     """
@@ -120,18 +120,19 @@ def mark_sets(docs: DataFrame, words: int, counters: int = COUNTERS) -> tuple[Da
                 yield pa.RecordBatch.from_arrays([ids, hashes, sizes, marks, pa.nulls(len(sets), pa.list_(pa.int64()))], names=schema.names)
         if kinds:
             none = [pa.nulls(1, kind) for kind in (*kinds, pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*none, pa.array([used.tolist()], pa.list_(pa.int64()))], names=schema.names)
+            places = np.flatnonzero(used)
+            yield pa.RecordBatch.from_arrays([*none, _lists([places + (used[places] << 32)], np.int64)], names=schema.names)
 
     both = rows.mapInArrow(run, schema).checkpoint()
-    sums = both.where("used is not null").select(F.posexplode("used").alias("bucket", "n")).groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    counts = both.where("used is not null").select(F.explode("used").alias("used"))
+    sums = counts.groupBy((F.col("used") % (1 << 32)).alias("bucket")).agg(F.sum(F.shiftright("used", 32)).alias("n")).toArrow()
     totals = np.zeros(counters)
-    for row in sums:
-        totals[row.bucket] = row.n
-    rarity = np.minimum(16 * np.log2(totals + 1), 1023).astype(np.uint64)
-    return both.where("used is null").drop("used"), rarity
+    totals[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
+    usage = np.minimum(16 * np.log2(totals + 1), 1023).astype(np.uint64)
+    return both.where("used is null").drop("used"), usage
 
 
-def prefixes(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
+def prefixes(docs: DataFrame, usage: np.ndarray, like: Likeness) -> DataFrame:
     """(set_id, n, first): each set's prefix under the first order. A task reports a set once; other tasks may report it again."""
     ship_package(docs.sparkSession)
     schema = StructType.fromDDL("set_id bigint, n bigint, first array<bigint>")
@@ -148,7 +149,7 @@ def prefixes(docs: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
                         seen.add(mark)
                         marks.append(mark)
                         sizes.append(len(found))
-                        first.append(ordered(found, rarity, ORDERS[0], like.prefix(len(found))))
+                        first.append(ordered(found, usage, ORDERS[0], like.prefix(len(found))))
                 yield pa.RecordBatch.from_arrays([pa.array(marks, pa.int64()), pa.array(sizes, pa.int64()), _lists(first, np.int64)], names=schema.names)
 
     return docs.select("text").mapInArrow(run, schema)
@@ -196,7 +197,7 @@ def _filter_bits(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def whole_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
+def whole_sets(docs: DataFrame, wanted: DataFrame, usage: np.ndarray, like: Likeness) -> DataFrame:
     """(row, set_id, second, third, tokens) of the texts whose hashes are in ``wanted``, and of some others.
 
     A filter of fixed size picks the texts where they are read, so that none is shuffled.
@@ -215,7 +216,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray, like: Lik
                 sets = {set_id(found): found for found in (shingles(text, like.words) for text in _texts(batch.slice(start, SLICE_ROWS).column(1)))}
                 sets = {mark: found for mark, found in sets.items() if mark and mark not in seen}
                 seen.update(sets)
-                others = [[ordered(found, rarity, order, like.prefix(len(found))) for found in sets.values()] for order in ORDERS[1:]]
+                others = [[ordered(found, usage, order, like.prefix(len(found))) for found in sets.values()] for order in ORDERS[1:]]
                 columns = [_lists(arrays, np.int32) for arrays in (*others, list(sets.values()))]
                 yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(sets)), pa.int64()), pa.array(list(sets), pa.int64()), *columns], names=schema.names)
                 row += len(sets)
@@ -223,12 +224,12 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray, like: Lik
     return docs.select(F.xxhash64("text"), "text").mapInArrow(run, schema)
 
 
-def linked(pairs: DataFrame, docs: DataFrame, marked: DataFrame, rarity: np.ndarray, like: Likeness) -> DataFrame:
+def linked(pairs: DataFrame, docs: DataFrame, marked: DataFrame, usage: np.ndarray, like: Likeness) -> DataFrame:
     """The pairs (a, b) whose sets link: filtered by the other orders' prefixes, then compared as a whole."""
     pairs = pairs.checkpoint()
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = marked.join(involved, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-    sets = _stored(whole_sets(docs, wanted, rarity, like), "shingle-sets")
+    sets = _stored(whole_sets(docs, wanted, usage, like), "shingle-sets")
     rows = sets.groupBy("set_id").agg(F.min("row").alias("row"))
     pairs = pairs.join(rows.select(F.col("set_id").alias("a"), F.col("row").alias("row_a")), "a").join(rows.select(F.col("set_id").alias("b"), F.col("row").alias("row_b")), "b")
 
@@ -253,14 +254,14 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     checkpoint_root(df.sparkSession)
     like = Likeness(percent, words)
     docs = df.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
-    marked, rarity = mark_sets(docs, words)
-    postings = shared_postings(prefixes(docs, rarity, like)).checkpoint()
+    marked, usage = mark_sets(docs, words)
+    postings = shared_postings(prefixes(docs, usage, like)).checkpoint()
     few = postings.where(F.col("sets") <= CROWDED).select("token", "set_id", "n", "at")
     pairs = _side(few, "a").join(_side(few, "b").hint("merge"), "token").where((F.col("set_id_a") < F.col("set_id_b")) & _possible(like))
     crowds = postings.where(F.col("sets") > CROWDED)
     center = [F.col("center")[name].alias(f"{name}_b") for name in ("set_id", "n", "at")]
     stars = crowds.select(*(F.col(name).alias(f"{name}_a") for name in ("set_id", "n", "at")), *center).where((F.col("set_id_a") != F.col("set_id_b")) & _possible(like))
-    links = linked(_pairs(pairs.drop("token").unionByName(stars)), docs, marked, rarity, like).checkpoint()
+    links = linked(_pairs(pairs.drop("token").unionByName(stars)), docs, marked, usage, like).checkpoint()
 
     # What the centers have not joined: sets outside the center's component against all others, by like sizes.
     roots = connected_components(links)
@@ -275,7 +276,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rest = apart.join(every, (apart["token"] == every["token"]) & (F.col("band_a") == F.col("band_b")))
     rest = _pairs(rest.where((F.col("root_a") != F.col("root_b")) & _possible(like))).checkpoint()
     if not rest.isEmpty():
-        roots = connected_components(links.unionByName(linked(rest, docs, marked, rarity, like)))
+        roots = connected_components(links.unionByName(linked(rest, docs, marked, usage, like)))
 
     groups = marked.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).where("set_id != 0")
     groups = groups.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
