@@ -92,13 +92,28 @@ def schedule(targets: DataFrame) -> DataFrame:
 
 
 def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) of every row of ``df``.
+    """(doc_id, source, size, source_size, target, taken, slot) of every row of ``df``.
 
     ``size`` counts the words of the text, ``taken`` the words that the mix takes of it,
-    repeats counted: from 0 up to ``MOST_REPEATS`` times the size. Null sources form a
-    source of their own, null and empty texts have size 0 and are never taken, and
-    repeated rows are separate rows. The result depends on the rows and the seed only.
+    repeats counted: from 0 up to ``MOST_REPEATS`` times the size. ``slot`` is the slot of the
+    mix that draws the text's first word, null if none does: read in this order, any stretch
+    of the documents is near the targets. Null sources form a source of their own, null and
+    empty texts have size 0 and are never taken, and repeated rows are separate rows. The
+    result depends on the rows and the seed only.
     """
+    rows, slots = _taken_words(df, doc_id, text, source, seed)
+    # The number, among its source's slots, of the one whose block holds the text's first word.
+    of_source = slots.groupBy("source_no").agg(F.count("*").alias("slots"), F.max("stop").alias("words"))
+    rank = F.expr("cast((cast(start + 1 as decimal(20, 0)) * slots - 1) div words as int)")
+    drawn = rows.where("taken > 0 and start < drawn").join(of_source, "source_no").withColumn("rank", rank).drop("slots", "words")
+    ranked = slots.select("source_no", "slot", (F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1).alias("rank"))
+    others = rows.where("not (taken > 0 and coalesce(start < drawn, false))").withColumn("slot", F.lit(None).cast("long"))
+    placed = drawn.join(ranked, ["source_no", "rank"]).drop("rank").unionByName(others)
+    return placed.select("doc_id", "source", "size", "source_size", "target", "taken", "slot")
+
+
+def _taken_words(df: DataFrame, doc_id: str, text: str, source: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every row with its words' place in its source and how many the mix takes, and the schedule."""
     checkpoint_root(df.sparkSession)
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(doc_id)), 1)
     sized = df.select(column(doc_id).alias("doc_id"), column(source).alias("source"), count_words(column(text)).alias("size"), shuffled.alias("order")).checkpoint()
@@ -122,14 +137,14 @@ def mix_sources(df: DataFrame, doc_id: str = "doc_id", text: str = "text", sourc
     )
 
     # The slots of a source together draw its words from the first on, in whole passes and the start of another.
-    drawn = schedule(targets).groupBy("source_no").agg(F.sum(F.col("stop") - F.col("start")).alias("drawn"))
+    slots = schedule(targets).checkpoint()
+    drawn = slots.groupBy("source_no").agg(F.sum(F.col("stop") - F.col("start")).alias("drawn"))
     passes, rest = F.expr("drawn div source_size"), F.col("drawn") % F.nullif("source_size", F.lit(0))
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("end", rest) - F.col("start"))
-    return (
-        lined_up.join(drawn, "source_no", "left")
-        .withColumn("taken", F.when((F.col("size") > 0) & F.col("drawn").isNotNull(), taken).otherwise(0).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+    counted = lined_up.join(drawn, "source_no", "left").withColumn(
+        "taken", F.when((F.col("size") > 0) & F.col("drawn").isNotNull(), taken).otherwise(0).cast("long")
     )
+    return counted.select("doc_id", "source", "size", "source_size", "target", "taken", "source_no", "start", "drawn").checkpoint(), slots
 
 
 def draw_mix(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
@@ -140,7 +155,7 @@ def draw_mix(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     repeated id are documents of their own.
     """
     keyed = df.withColumn("__key", row_key(doc_id, text, source))
-    plan = mix_sources(keyed, "__key", text, source, seed).where("size > 0")
+    plan = _taken_words(keyed, "__key", text, source, seed)[0].where("size > 0")
     # Rows with the same key are copies, so that each can take any of their numbers.
     copies = plan.groupBy(F.col("doc_id").alias("__planned")).agg(F.collect_list(F.round(F.col("taken") / F.col("size")).cast("int")).alias("__copies"))
     copies = copies.where(F.exists("__copies", lambda n: n > 0))

@@ -45,9 +45,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix by source weights 1, 2, 3 takes."""
+    """How many words of every document a mix by source weights 1, 2, 3 takes, and from which slot on."""
     mix = mixing.mix_sources(read(spark, folder, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,20 @@ def test_mix_is_near_its_targets_and_repeats(spark):
     assert drawn.columns == docs.columns and drawn.count() > 0
 
 
+def test_any_stretch_of_the_mix_is_near_its_targets(spark):
+    """Sources of very different sizes, one of them tiny, in documents of ten words."""
+    sizes = {"big": 1500, "middle": 400, "small": 60, "tiny": 1}
+    docs = documents(spark, [(100_000 * k + i, "w " * 10, source, "x") for k, (source, n) in enumerate(sizes.items()) for i in range(n)])
+    rows = mix_sources(docs).collect()
+    assert all((r.slot is None) == (r.taken == 0) for r in rows)
+    # In the order of their first slots, documents of each source come at an even pace.
+    for source in ("big", "middle"):
+        slots = sorted(r.slot for r in rows if r.source == source and r.slot is not None)
+        last = slots[-1] + 1
+        share = len(slots) / last
+        assert all(abs(sum(s < last * k // 8 for s in slots) - share * (last * k // 8)) <= 3 for k in range(9))
+
+
 def test_rows_with_null_and_repeated_ids_are_drawn_as_planned(spark):
     docs = documents(spark, [(None if i % 2 else 7, f"{i // 2} " * (5 + i % 3), "s", "x") for i in range(40)])
     assert Counter(r.text for r in draw_mix(docs).collect()) == Counter(r.text for r in docs.collect())
