@@ -37,52 +37,75 @@ def current_statistics(values: DataFrame, scorer: LinearScorer) -> LinearScorer:
     return replace(scorer, features=tuple(features))
 
 
-def _sums(rows: DataFrame, weights: np.ndarray, logistic: bool) -> tuple[float, np.ndarray, np.ndarray, int]:
-    """Loss, gradient, curvature and number of ``rows(z, y)`` at ``weights``, the bias last."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        width = len(weights)
-        total = np.zeros(2 + width + width * width)
-        for pdf in batches:
-            if len(pdf):
-                x = np.concatenate([np.stack(pdf["z"].to_numpy()).reshape(len(pdf), width - 1), np.ones((len(pdf), 1))], axis=1)
-                y, out = pdf["y"].to_numpy(), x @ weights
-                if logistic:
-                    p = 1 / (1 + np.exp(-np.clip(out, -700, 700)))
-                    loss, slope, bend = np.logaddexp(0, out) - y * out, p - y, p * (1 - p)
-                else:
-                    loss, slope, bend = (out - y) ** 2 / 2, out - y, np.ones(len(y))
-                total += np.concatenate([[len(pdf), loss.sum()], x.T @ slope, (x.T @ (x * bend[:, None])).ravel()])
-        yield pd.DataFrame({"sums": [total]})
-
-    sums = rows.mapInPandas(run, "sums array<double>").select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
-    n, width = int(sums[0]), len(weights)
-    mean = sums[1:] / max(n, 1)
-    return mean[0], mean[1 : 1 + width], mean[1 + width :].reshape(width, width), n
+def loss_terms(z: np.ndarray, y: np.ndarray, weights: np.ndarray, logistic: bool) -> np.ndarray:
+    """Number, loss, gradient and curvature of the rows at ``weights``, the bias last, as one array that adds up over rows."""
+    x = np.concatenate([z, np.ones((len(z), 1))], axis=1)
+    out = x @ weights
+    if logistic:
+        p = 1 / (1 + np.exp(-np.clip(out, -700, 700)))
+        loss, slope, bend = np.logaddexp(0, out) - y * out, p - y, p * (1 - p)
+    else:
+        loss, slope, bend = (out - y) ** 2 / 2, out - y, np.ones(len(y))
+    return np.concatenate([[len(y), loss.sum()], x.T @ slope, (x.T @ (x * bend[:, None])).ravel()])
 
 
-def fit_head(rows: DataFrame, width: int, penalty: float, logistic: bool) -> np.ndarray | None:
-    """Weights and, last, the bias that minimise the mean loss of ``rows(z, y)`` plus ``penalty`` / 2 times the squared weights.
+def add_up(sums: DataFrame) -> np.ndarray:
+    """The sum of the arrays ``sums`` of all rows, added up in the tasks."""
+    return sums.select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
+
+
+class HeadFit:
+    """Newton's method for one head: the mean loss plus ``penalty`` / 2 times the squared weights falls with every step.
 
-    Without rows there is nothing to fit. A step that makes the loss larger is halved until it does not.
+    A step that makes the loss larger is halved until it does not.
     """
+
+    def __init__(self, width: int, penalty: float):
+        self.ridge = np.r_[np.full(width, float(penalty)), 0.0]
+        self.weights, self.done = np.zeros(width + 1), False
+        self._best, self._least = None, np.inf
+
+    def advance(self, terms: np.ndarray) -> None:
+        """Move on from ``terms``, the summed :func:`loss_terms` at the present weights."""
+        n, width = terms[0], len(self.weights)
+        if n == 0:
+            self.done = True
+            return
+        mean = terms[1:] / n
+        loss = mean[0] + (self.ridge * self.weights**2).sum() / 2
+        if self._best is not None and loss > self._least + 1e-12 * abs(self._least):
+            self.weights = (self.weights + self._best) / 2
+            return
+        self._best, self._least = self.weights, loss
+        gradient, curvature = mean[1 : 1 + width], mean[1 + width :].reshape(width, width)
+        step = np.linalg.lstsq(curvature + np.diag(self.ridge), gradient + self.ridge * self.weights, rcond=None)[0]
+        self.weights = self.weights - step
+        self.done = bool(np.all(np.abs(step) <= TOLERANCE * np.maximum(np.abs(self.weights), 1)))
+
+    def result(self) -> np.ndarray | None:
+        """The fitted weights, the bias last; none without rows."""
+        return self.weights if self.done and self._best is not None else self._best
+
+
+def fit_head(rows: DataFrame, width: int, penalty: float, logistic: bool) -> np.ndarray | None:
+    """Weights and, last, the bias of a head fitted on ``rows(z, y)``; without rows there is nothing to fit."""
     ship_package(rows.sparkSession)
-    ridge = np.r_[np.full(width, float(penalty)), 0.0]
-    best, least, weights = None, np.inf, np.zeros(width + 1)
+    fit = HeadFit(width, penalty)
     for _ in range(MAX_PASSES):
-        loss, gradient, curvature, n = _sums(rows, weights, logistic)
-        if n == 0:
-            return None
-        loss += (ridge * weights**2).sum() / 2
-        if best is not None and loss > least + 1e-12 * abs(least):
-            weights = (weights + best) / 2
-            continue
-        best, least = weights, loss
-        step = np.linalg.lstsq(curvature + np.diag(ridge), gradient + ridge * weights, rcond=None)[0]
-        weights = weights - step
-        if np.all(np.abs(step) <= TOLERANCE * np.maximum(np.abs(weights), 1)):
-            return weights
-    return best
+        weights = fit.weights
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(2 + len(weights) + len(weights) ** 2)
+            for pdf in batches:
+                if len(pdf):
+                    z = np.stack(pdf["z"].to_numpy()).reshape(len(pdf), width)
+                    total += loss_terms(z, pdf["y"].to_numpy(), weights, logistic)
+            yield pd.DataFrame({"sums": [total]})
+
+        fit.advance(add_up(rows.mapInPandas(run, "sums array<double>")))
+        if fit.done:
+            break
+    return fit.result()
 
 
 def refit_scorer(visits: DataFrame, scorer: LinearScorer, penalty: float = 0.01) -> LinearScorer:

@@ -17,7 +17,7 @@ from ..ml.network import NetworkSpec
 from ..ml.recurrent import RecurrentSpec
 from ..ml.trainer import save_model
 from ..operators import embedding as embedding_ops
-from ..operators import clean, explain, intervals, metrics, monitor, prepare, refit, replay
+from ..operators import backtest, clean, explain, intervals, metrics, monitor, prepare, refit, replay
 from ..operators import features as feature_ops
 from ..operators import neighbours as neighbour_ops
 from ..operators import profile as profile_ops
@@ -383,6 +383,22 @@ def replay_scores(spark: SparkSession, root: str, model_id: int | str | None = N
     return replay.replay_scores(scored, scorer.score(then))
 
 
+def backtest_scorer(spark: SparkSession, root: str, model_id: int | str | None = None, penalty: float = 0.01) -> DataFrame:
+    """Per quarter, how a scorer refitted on what was known at its start does on new patients, beside the deployed one."""
+    scorer = linear_scorer(spark, root, model_id, needs_risk=True)
+    visits = visit_table(spark, root)
+    span = visits.select(F.min("RecordTime").alias("first"), F.max("RecordTime").alias("last"))
+    first, last = span.select(backtest.quarter_number("first"), backtest.quarter_number("last")).first()
+    if first is None:
+        return spark.createDataFrame([], backtest.REPORT_SCHEMA)
+    raw = _raw(spark, root)
+    target = new_output_dir(spark, "backtest")
+    backtest.rows_by_quarter(raw.labs, raw.events, raw.targets, first, last).write.parquet(path_join(target, "rows"))
+    over_time = backtest.visits_over_time(spark.read.parquet(path_join(target, "rows")), last)
+    over_time.write.parquet(path_join(target, "visits"))
+    return backtest.backtest_scorer(visits, spark.read.parquet(path_join(target, "visits")), scorer, first, last, penalty)
+
+
 def metric_intervals(
     spark: SparkSession, root: str, model_id: int | str | None = None, replicates: int = 1000, seed: int = 42
 ) -> DataFrame:
@@ -857,6 +873,14 @@ def embedding_tsne(spark: SparkSession, root: str, model_id: int | str | None =
     return embedding_ops.embedding_tsne(scored, dimension, target)
 
 
+def cohort_embedding_tsne(
+    spark: SparkSession, root: str, model_id: int | str | None = None, dimension: int = 2, target: str = "outcome", seed: int = 42
+) -> DataFrame:
+    """All visits of the cohort on one shared t-SNE map."""
+    scored, _ = scored_table(spark, root, model_id)
+    return embedding_ops.cohort_embedding_tsne(scored, dimension, target, seed)
+
+
 # Incremental visit table -------------------------------------------------------------
 
 
