@@ -19,6 +19,7 @@ from ..ml.trainer import save_model
 from ..operators import embedding as embedding_ops
 from ..operators import backtest, clean, explain, intervals, metrics, monitor, prepare, refit, replay
 from ..operators import features as feature_ops
+from ..operators import histories as history_ops
 from ..operators import neighbours as neighbour_ops
 from ..operators import profile as profile_ops
 from ..operators import split as split_ops
@@ -920,6 +921,12 @@ def similar_patients(
     return neighbour_ops.similar_patients(scored, n_clu, topk)
 
 
+def similar_histories(spark: SparkSession, root: str, model_id: int | str | None = None, topk: int = 6) -> DataFrame:
+    """For each patient, the ``topk`` patients whose whole course of visits ran most alike, at whatever pace."""
+    scored, _ = scored_table(spark, root, model_id)
+    return history_ops.similar_histories(scored, topk)
+
+
 # Whole-cohort explanation ----------------------------------------------------------------
 
 
