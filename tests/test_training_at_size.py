@@ -7,7 +7,7 @@ import pytest
 from cohortlens.plans import jobs
 
 
-@pytest.mark.parametrize("train", [jobs.train_dropout_mlp, jobs.train_mlp])
+@pytest.mark.parametrize("train", [jobs.train_dropout_mlp, jobs.train_mlp, jobs.train_regressor])
 def test_visits_are_not_broadcast(spark, small_dir, train):
     predicted = train(spark, small_dir, epochs=1)
     predicted.collect()
