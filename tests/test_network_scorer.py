@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,14 @@ def test_a_network_without_attention_is_refused():
     spec = network.NetworkSpec(n_in=1, names=("Age",))
     with pytest.raises(ValueError, match="attention"):
         pipelines.NetworkScorer(pipelines.FittedNetwork(spec, {}, [(0.0, 1.0)]))
+
+
+def test_inputs_of_many_rows_are_varied_at_once(monkeypatch):
+    spec = network.NetworkSpec(n_in=2, hidden=(3,), gate=True, names=("a", "b"))
+    params, calls = network.init_params(spec), []
+    monkeypatch.setattr(pipelines, "forward", lambda *given: calls.append(1) or network.forward(*given))
+    rows = pd.DataFrame({"z": [[0.5, -1.0]] * 3, "i": [0, 1, 1], "grid": [[0.0, 1.0], [2.0], [0.5, 0.0, 9.0]]})
+    found = pipelines.varied_risks(spec, params, rows)
+    tried = [[[0.0, -1.0], [1.0, -1.0]], [[0.5, 2.0]], [[0.5, 0.5], [0.5, 0.0], [0.5, pipelines.Z_CLIP]]]
+    assert len(calls) == 1
+    assert all(np.allclose(got, network.forward(spec, params, np.array(x))[0]["risk"]) for got, x in zip(found, tried, strict=True))
