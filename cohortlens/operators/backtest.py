@@ -1,8 +1,8 @@
 """Backtesting a linear scorer: refit it at every quarter's start and test it on that quarter's new patients.
 
-What was known changes only when rows of a patient arrive. A patient's visits are therefore
-built once for each quarter that brought rows, and stand until the next such quarter, rather
-than once for every quarter. All quarters' scorers are fitted side by side: each pass over the
+What was known of a visit changes only when rows of it arrive, or a Sex that carries over to it.
+A visit is therefore built once for each quarter that brought such rows, and stands until the next
+such quarter, rather than once for every quarter. All quarters' scorers are fitted side by side: each pass over the
 visits adds up the loss terms of every quarter in which a visit stood.
 
 Quarters are numbered: four times the year plus the quarter, from 1 to 4.
@@ -15,7 +15,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import sigmoid, sum_of
@@ -56,18 +56,35 @@ def rows_by_quarter(labs: DataFrame, events: DataFrame, targets: DataFrame, firs
 
 
 def visits_over_time(rows: DataFrame, last: int) -> DataFrame:
-    """Every patient's visits as they stood from quarter ``since`` until before quarter ``until``.
+    """Every visit as it stood from quarter ``since`` until before quarter ``until``.
 
     ``rows`` are those of :func:`rows_by_quarter`. A visit table at one quarter's start is the visits that stood then.
+    Once dealt by patient, rows are not shuffled again.
     """
-    known = rows.select("*", F.col("PatientID.PatientID").alias("_patient"), F.col("PatientID.known").alias("_known"))
-    changes = known.groupBy("_patient").agg(F.array_sort(F.collect_set("_known")).alias("_changes"))
-    standing = known.join(changes, "_patient").withColumn("_since", F.explode(F.filter("_changes", lambda q: q >= F.col("_known"))))
-    later = F.array_min(F.filter("_changes", lambda q: q > F.col("_since")))
-    version = F.struct(F.col("_patient").alias("PatientID"), F.col("_since").alias("since"), F.coalesce(later, F.lit(last + 1)).alias("until"))
-    firsts = prepare.merge_first_rows(standing.withColumn("PatientID", version))
-    visits = prepare.forward_fill(prepare.visits_from_first_rows(firsts))
-    return visits.select("PatientID.*", *[c for c in visits.columns if c != "PatientID"])
+    is_sex = (F.col("_src") == 1) & (F.col("Name") == "Sex")
+    known = rows.select("PatientID.*", *[c for c in rows.columns if c != "PatientID"]).repartition("PatientID")
+    own = F.collect_set("known").over(Window.partitionBy(*prepare.VISIT_KEY))
+    carried = F.collect_set(F.when(is_sex, F.col("known"))).over(Window.partitionBy("PatientID"))
+    changes = known.withColumn("_own", own).withColumn("_changes", F.array_union("_own", carried))
+    standing = changes.withColumn("since", F.explode(F.filter("_changes", lambda q: q >= F.col("known"))))
+    later = F.array_min(F.filter("_changes", lambda q: q > F.col("since")))
+    # A visit that stood in several forms is as many visits of its patient.
+    form = F.struct("RecordTime", "since", F.coalesce(later, F.lit(last + 1)).alias("until"))
+    visits = prepare.visits_from_first_rows(prepare.merge_first_rows(standing.withColumn("RecordTime", form)))
+    visits = visits.select("PatientID", "RecordTime.*", *[c for c in visits.columns if c not in prepare.VISIT_KEY])
+    return visits.withColumn("Sex", _sex_known())
+
+
+def _sex_known() -> Column:
+    """The patient's last Sex up to each visit, among the visits that stood at the same time."""
+    reading = F.when(F.col("Sex").isNotNull(), F.struct("RecordTime", "since", "until", "Sex"))
+    readings = F.collect_list(reading).over(Window.partitionBy("PatientID"))
+
+    def stood(r: Column) -> Column:
+        no_later = F.coalesce(r["RecordTime"] <= F.col("RecordTime"), r["RecordTime"].isNull())
+        return no_later & (r["since"] <= F.col("since")) & (F.col("since") < r["until"])
+
+    return F.array_max(F.filter(readings, stood))["Sex"]
 
 
 def _statistics(values: DataFrame, scorer: LinearScorer, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
