@@ -1,6 +1,6 @@
 """Backtesting a linear scorer: refit it at every quarter's start and test it on that quarter's new patients.
 
-What was known of a visit changes only when rows of it arrive, or a Sex that carries over to it.
+What was known of a visit changes only when rows of it arrive, or another Sex carries over to it.
 A visit is therefore built once for each quarter that brought such rows, and stands until the next
 such quarter, rather than once for every quarter. All quarters' scorers are fitted side by side: each pass over the
 visits adds up the loss terms of every quarter in which a visit stood.
@@ -41,50 +41,62 @@ def first_day(number: int) -> date:
     return date((number - 1) // 4, 3 * ((number - 1) % 4) + 1, 1)
 
 
-def rows_by_quarter(labs: DataFrame, events: DataFrame, targets: DataFrame, first: int, last: int) -> DataFrame:
-    """First readings per visit, source and name among the rows that became known by each quarter's start.
+def rows_by_quarter(labs: DataFrame, events: DataFrame, targets: DataFrame, first: int, last: int, whole: bool = False) -> DataFrame:
+    """Usable rows with the quarter at whose start they were first ``known``, the one after their arrival.
 
-    A row is known from the quarter after its arrival. ``PatientID`` is a struct of the patient and that quarter;
-    all that was known before the ``first`` quarter counts for it, and what came too late for the ``last`` is left out.
+    All that was known before the ``first`` quarter counts for it. What came too late for the ``last`` is left out
+    or, with ``whole``, counts for the last.
     """
 
     def tagged(raw: DataFrame) -> DataFrame:
         known = F.greatest(quarter_number("received_at") + 1, F.lit(first))
-        return raw.where(known <= last).withColumn("PatientID", F.struct("PatientID", known.alias("known")))
+        kept = raw if whole else raw.where(known <= last)
+        return kept.withColumn("PatientID", F.struct("PatientID", F.least(known, F.lit(last)).alias("known")))
 
-    return prepare.first_rows(prepare.raw_rows(tagged(labs), tagged(events), tagged(targets)))
+    rows = prepare.usable_rows(prepare.raw_rows(tagged(labs), tagged(events), tagged(targets)))
+    return rows.select("PatientID.*", *[c for c in rows.columns if c != "PatientID"])
 
 
 def visits_over_time(rows: DataFrame, last: int) -> DataFrame:
     """Every visit as it stood from quarter ``since`` until before quarter ``until``.
 
     ``rows`` are those of :func:`rows_by_quarter`. A visit table at one quarter's start is the visits that stood then.
-    Once dealt by patient, rows are not shuffled again.
+    Rows are shuffled once, by visit, so that a patient with very many rows is spread over tasks; only finished visits
+    are then gathered by patient, to carry Sex forward.
     """
-    is_sex = (F.col("_src") == 1) & (F.col("Name") == "Sex")
-    known = rows.select("PatientID.*", *[c for c in rows.columns if c != "PatientID"]).repartition("PatientID")
-    own = F.collect_set("known").over(Window.partitionBy(*prepare.VISIT_KEY))
-    carried = F.collect_set(F.when(is_sex, F.col("known"))).over(Window.partitionBy("PatientID"))
-    changes = known.withColumn("_own", own).withColumn("_changes", F.array_union("_own", carried))
+    known = rows.repartition(*prepare.VISIT_KEY)
+    changes = known.withColumn("_changes", F.collect_set("known").over(Window.partitionBy(*prepare.VISIT_KEY)))
     standing = changes.withColumn("since", F.explode(F.filter("_changes", lambda q: q >= F.col("known"))))
     later = F.array_min(F.filter("_changes", lambda q: q > F.col("since")))
-    # A visit that stood in several forms is as many visits of its patient.
-    form = F.struct("RecordTime", "since", F.coalesce(later, F.lit(last + 1)).alias("until"))
-    visits = prepare.visits_from_first_rows(prepare.merge_first_rows(standing.withColumn("RecordTime", form)))
-    visits = visits.select("PatientID", "RecordTime.*", *[c for c in visits.columns if c not in prepare.VISIT_KEY])
-    return visits.withColumn("Sex", _sex_known())
+    standing = standing.withColumn("until", F.coalesce(later, F.lit(last + 1)))
+    span = ("since", "until")
+    return _carry_sex(prepare.gather_visits(prepare.merge_first_rows(standing, span), span))
 
 
-def _sex_known() -> Column:
-    """The patient's last Sex up to each visit, among the visits that stood at the same time."""
-    reading = F.when(F.col("Sex").isNotNull(), F.struct("RecordTime", "since", "until", "Sex"))
-    readings = F.collect_list(reading).over(Window.partitionBy("PatientID"))
-
-    def stood(r: Column) -> Column:
-        no_later = F.coalesce(r["RecordTime"] <= F.col("RecordTime"), r["RecordTime"].isNull())
-        return no_later & (r["since"] <= F.col("since")) & (F.col("since") < r["until"])
+def _carry_sex(visits: DataFrame) -> DataFrame:
+    """Give each visit the patient's last Sex up to it, among the visits that stood at the same time.
 
-    return F.array_max(F.filter(readings, stood))["Sex"]
+    A visit is cut in two only where that Sex changes.
+    """
+    reading = F.when(F.col("Sex").isNotNull(), F.struct("RecordTime", "since", "until", "Sex"))
+    no_later = lambda r: F.coalesce(r["RecordTime"] <= F.col("RecordTime"), r["RecordTime"].isNull())
+    read = visits.repartition("PatientID").withColumn("_all", F.collect_list(reading).over(Window.partitionBy("PatientID")))
+    read = read.withColumn("_readings", F.filter("_all", no_later)).drop("_all")
+    ends = F.array_distinct(F.concat("_readings.since", "_readings.until"))
+    cuts = F.array_sort(F.concat(F.array("since"), F.filter(ends, lambda q: (q > F.col("since")) & (q < F.col("until")))))
+
+    def sex_at(q: Column) -> Column:
+        stood = F.filter("_readings", lambda r: (r["since"] <= q) & (q < r["until"]))
+        return F.struct(q.alias("since"), F.array_max(stood)["Sex"].alias("Sex"))
+
+    known = read.withColumn("_known", F.transform(cuts, sex_at)).drop("_readings")
+    is_new = lambda k, i: (i == 0) | ~k["Sex"].eqNullSafe(F.get("_known", i - 1)["Sex"])
+    parts = known.withColumn("_parts", F.filter("_known", is_new)).select("*", F.posexplode("_parts").alias("_i", "_part"))
+    end = F.coalesce(F.get("_parts", F.col("_i") + 1)["since"], F.col("until"))
+    return parts.select(
+        *[F.col("_part.Sex").alias(c) if c == "Sex" else F.col(c) for c in prepare.VISIT_COLUMNS],
+        F.col("_part.since").alias("since"), end.alias("until"),
+    )
 
 
 def _statistics(values: DataFrame, scorer: LinearScorer, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
