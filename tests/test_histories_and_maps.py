@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import embedding, histories
+from cohortlens.operators.visits import with_first_age
 from cohortlens.plans import jobs
 
 SCORED = "PatientID long, visit_index int, embedding array<double>"
@@ -89,3 +90,15 @@ def test_a_visit_that_equals_a_landmark_lies_on_it(spark):
     assert embedding.cohort_embedding_tsne(spark.createDataFrame([], schema)).isEmpty()
     one = embedding.cohort_embedding_tsne(spark.createDataFrame([(1, None, 1, [2.0, 1.0], 0.5, 40.7)], schema)).first()
     assert one.coords == [0.0, 0.0] and one.age == 40
+
+
+@pytest.mark.parametrize("project", [jobs.cohort_embedding_tsne])
+def test_shared_maps_shuffle_no_visits(spark, small_dir, project):
+    assert "Exchange" not in project(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_age_is_that_of_the_first_visit(spark):
+    rows = [(1, None, None), (1, "2020-01-01", 50.0), (2, "2020-03-01", 41.0), (2, "2020-01-01", 40.0)]
+    visits = spark.createDataFrame(rows, "PatientID long, RecordTime string, Age double")
+    found = with_first_age(visits).select("PatientID", "first_age").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, None), (1, None), (2, 40.0), (2, 40.0)]
