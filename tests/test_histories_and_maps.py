@@ -92,7 +92,7 @@ def test_a_visit_that_equals_a_landmark_lies_on_it(spark):
     assert one.coords == [0.0, 0.0] and one.age == 40
 
 
-@pytest.mark.parametrize("project", [jobs.cohort_embedding_tsne])
+@pytest.mark.parametrize("project", [jobs.cohort_embedding_pca, jobs.cohort_embedding_tsne])
 def test_shared_maps_shuffle_no_visits(spark, small_dir, project):
     assert "Exchange" not in project(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
 
