@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.ml import network
+from cohortlens.ml.pipelines import fit_network, network_spec
 from cohortlens.ml.trainer import SHARDS_PER_TASK, DataParallelTrainer
 from cohortlens.plans import jobs
 
@@ -47,3 +48,25 @@ def test_shards_side_by_side_learn_what_each_learns_alone():
     parts = [np.split(column, np.cumsum(sizes)[:-1]) for column in columns]
     alone = [network.local_epoch(spec, params, *[p[i] for p in parts], sizes[i : i + 1], [np.random.default_rng(i)]) for i in range(4)]
     assert np.allclose(together, sum(alone))
+
+
+@pytest.mark.parametrize("train", [jobs.train_mlp])
+def test_patients_are_ranked_once_for_their_splits(spark, small_dir, train):
+    plan = train(spark, small_dir, epochs=1)._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan
+
+
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        computed.add(1)
+        return [float(i % 2), float(i)]
+
+    rows = spark.range(40).select(
+        F.col("id").alias("PatientID"), F.lit(None).cast("date").alias("RecordTime"), (F.col("id") % 2).cast("int").alias("Outcome"),
+        F.lit(None).cast("double").alias("LOS"), F.when(F.col("id") < 30, "train").otherwise("val").alias("split"), features("id").alias("features"),
+    )
+    fit_network(rows, network_spec("MLP", 2), epochs=2)
+    assert computed.value == 40
