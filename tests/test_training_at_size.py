@@ -50,7 +50,7 @@ def test_shards_side_by_side_learn_what_each_learns_alone():
     assert np.allclose(together, sum(alone))
 
 
-@pytest.mark.parametrize("train", [jobs.train_mlp])
+@pytest.mark.parametrize("train", [jobs.train_mlp, jobs.train_regressor])
 def test_patients_are_ranked_once_for_their_splits(spark, small_dir, train):
     plan = train(spark, small_dir, epochs=1)._jdf.queryExecution().executedPlan().toString()
     assert "row_number" not in plan
