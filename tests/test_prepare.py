@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import prepare, visit_sql
 from cohortlens.operators.visits import number_visits
 from cohortlens.plans import jobs
+from cohortlens.sources.tables import RawTables
 
 from .compare import assert_same, duck
 
@@ -129,6 +130,14 @@ def test_one_exchange_by_patient_serves_window(spark, sf_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_raw_rows_are_not_sorted_before_their_shuffle(spark, sf_dir):
+    raw = RawTables.load(spark, sf_dir)
+    raw_rows = prepare.raw_rows(raw.labs, raw.events, raw.targets)
+    for first in (prepare.dedup_observations(raw.labs), prepare.dedup_target(raw.targets), prepare.first_rows(raw_rows)):
+        plan = first._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange") :], plan
+
+
 def test_visit_gaps_brute_force(spark):
     import datetime as dt
 
