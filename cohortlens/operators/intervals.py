@@ -13,7 +13,7 @@ the score; a first pass adds up each range, and a second starts where the ranges
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp, factorial
+from math import ceil, exp, factorial
 
 import numpy as np
 import pandas as pd
@@ -28,12 +28,19 @@ from .metrics import EPS_LOGLOSS, evaluate_los, evaluate_outcome
 OUTCOME_METRICS = ("auroc", "auprc", "gini", "logloss", "mse", "rmse", "mean_per_class_error")
 LOS_METRICS = ("mse", "rmse", "mae")
 
-#: Visits whose weights are held at once, for all resamples.
-ROWS_AT_ONCE = 1000
+#: Visits whose weights are held at once, for all resamples; the arrays made of them stay in a core's cache.
+ROWS_AT_ONCE = 50
+
+#: Visits that one task resamples, about. They are few bytes each, so tasks cut by bytes would be few and long.
+ROWS_PER_TASK = 100_000
 
 #: Chances of being drawn at most 0, 1, 2, ... times.
 DRAWN_AT_MOST = np.cumsum([exp(-1) / factorial(k) for k in range(12)])
 
+#: Times drawn by the first 16 bits of a random number; -1 where the other bits decide.
+DRAWN_BY_START = np.searchsorted(DRAWN_AT_MOST, np.arange(2**16 + 1) / 2.0**16, side="right").astype(float)
+DRAWN_BY_START = np.where(DRAWN_BY_START[:-1] == DRAWN_BY_START[1:], DRAWN_BY_START[:-1], -1.0)
+
 
 def times_drawn(patients: np.ndarray, replicates: int, seed: int) -> np.ndarray:
     """How often each patient is drawn in each resample (patients, replicates)."""
@@ -41,9 +48,13 @@ def times_drawn(patients: np.ndarray, replicates: int, seed: int) -> np.ndarray:
         mixed = patients.astype(np.int64).view(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
         mixed = mixed + (np.arange(replicates, dtype=np.uint64) + np.uint64(seed) * np.uint64(1_000_003)) * np.uint64(0xD1B54A32D192ED03)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+            mixed ^= mixed >> np.uint64(shift)
+            mixed *= np.uint64(factor)
         mixed ^= mixed >> np.uint64(31)
-    return np.searchsorted(DRAWN_AT_MOST, mixed / 2.0**64, side="right").astype(float)
+    drawn = DRAWN_BY_START[(mixed >> np.uint64(48)).view(np.int64)]
+    open_ones = drawn < 0
+    drawn[open_ones] = np.searchsorted(DRAWN_AT_MOST, mixed[open_ones] / 2.0**64, side="right")
+    return drawn
 
 
 def _weighted(pdf: pd.DataFrame, columns: list[np.ndarray], replicates: int, seed: int) -> np.ndarray:
@@ -68,7 +79,8 @@ def _per_task(rows: DataFrame, compute, shape: tuple[int, int]) -> dict[int, np.
 def _outcome_samples(scored: DataFrame, replicates: int, seed: int) -> dict[str, np.ndarray]:
     rows = scored.where("Outcome is not null and risk is not null").select("PatientID", F.col("Outcome").cast("double").alias("y"), (-F.col("risk")).alias("key"))
     checkpoint_root(scored.sparkSession)
-    rows = rows.repartitionByRange("key").sortWithinPartitions("key").checkpoint()
+    tasks = max(1, ceil(rows.count() / ROWS_PER_TASK))
+    rows = rows.repartitionByRange(tasks, "key").sortWithinPartitions("key").checkpoint()
 
     def totals(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         sums = np.zeros((4, replicates))
@@ -128,13 +140,16 @@ def _outcome_samples(scored: DataFrame, replicates: int, seed: int) -> dict[str,
 
 
 def _los_samples(scored: DataFrame, replicates: int, seed: int) -> dict[str, np.ndarray]:
-    rows = scored.where("LOS is not null and los_pred is not null").select("PatientID", (F.col("los_pred") - F.col("LOS")).alias("error"))
+    error = F.col("los_pred") - F.col("LOS")
+    # All of a patient's visits are drawn together, so their sums are enough.
+    rows = scored.where("LOS is not null and los_pred is not null").groupBy("PatientID").agg(
+        F.count(error).cast("double").alias("n"), F.sum(error * error).alias("squares"), F.sum(F.abs(error)).alias("sizes")
+    )
 
     def totals(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         sums = np.zeros((3, replicates))
         for pdf in batches:
-            error = pdf["error"].to_numpy()
-            sums += _weighted(pdf, [np.ones(len(error)), error**2, np.abs(error)], replicates, seed)
+            sums += _weighted(pdf, [pdf[c].to_numpy() for c in ("n", "squares", "sizes")], replicates, seed)
         return sums
 
     n, squares, sizes = sum(_per_task(rows, totals, (3, replicates)).values(), np.zeros((3, replicates)))

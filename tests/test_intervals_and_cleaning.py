@@ -28,6 +28,24 @@ def area(y, s):
     return ((pos[:, None] > neg).mean() + (pos[:, None] >= neg).mean()) / 2 if len(pos) and len(neg) else math.nan
 
 
+def test_resampling_is_dealt_by_visits_and_any_dealing_gives_the_same(spark, monkeypatch):
+    _, scored = made_up_scores(spark)
+    whole = intervals.metric_intervals(scored, True, False, 50).collect()
+    tasks, per_task = [], intervals._per_task
+    monkeypatch.setattr(intervals, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(intervals, "_per_task", lambda rows, *a: tasks.append(rows.rdd.getNumPartitions()) or per_task(rows, *a))
+    dealt = intervals.metric_intervals(scored, True, False, 50).collect()
+    assert min(tasks) >= scored.count() // 40
+    for a, b in zip(whole, dealt):
+        assert a.metric == b.metric and np.allclose((a.low, a.high), (b.low, b.high), rtol=1e-12)
+
+
+def test_times_drawn_follow_the_chances():
+    drawn = intervals.times_drawn(np.arange(3000), 1000, 3)
+    shares = np.bincount(drawn.astype(int).ravel(), minlength=6)[:6] / drawn.size
+    assert np.allclose(shares, np.diff(intervals.DRAWN_AT_MOST[:6], prepend=0), atol=1e-3)
+
+
 def test_intervals_match_a_plain_bootstrap(spark):
     rows, scored = made_up_scores(spark)
     found = {(r.task, r.metric): r for r in intervals.metric_intervals(scored, True, True).collect()}
