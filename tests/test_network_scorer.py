@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.ml import network, pipelines
-from cohortlens.ml.trainer import Z_CLIP, load_model
+from cohortlens.ml.trainer import Z_CLIP, load_model, score
 from cohortlens.plans import jobs
 
 
@@ -67,6 +67,19 @@ def test_visits_with_other_names_are_scored(spark, small_dir, model):
     assert scored.where(F.size(F.filter("missing", lambda m: ~m)) > 4).isEmpty() and scored.where("risk is null").isEmpty()
 
 
+def test_only_inputs_and_outputs_pass_through_python(spark):
+    spec = network.NetworkSpec(n_in=2, hidden=(3,), gate=True, names=("a", "b"))
+    params, x = network.init_params(spec), [[0.5, -1.0], [9.0, 0.0], [0.1, 0.2]]
+    frame = spark.createDataFrame([(i, "kept", v) for i, v in enumerate(x)], "id int, note string, x array<double>")
+    scored = score(frame, spec, params).where("risk > 0")
+    nodes = [line for line in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Python" in line or "Pandas" in line]
+    assert len([n for n in nodes if "EvalPython" in n and "[run(x#" in n]) == 1 and not any("MapInPandas" in n for n in nodes)
+    want = network.forward(spec, params, np.clip(np.array(x), -Z_CLIP, Z_CLIP))[0]
+    for r in scored.collect():
+        assert r.note == "kept" and r.x == x[r.id] and r.los_out is None and np.isclose(r.risk, want["risk"][r.id])
+        assert np.allclose(r.embedding, want["embedding"][r.id]) and np.allclose(r.attention, want["attention"][r.id])
+
+
 def test_a_network_without_attention_is_refused():
     spec = network.NetworkSpec(n_in=1, names=("Age",))
     with pytest.raises(ValueError, match="attention"):
