@@ -56,7 +56,10 @@ def test_patients_are_ranked_once_for_their_splits(spark, small_dir, train):
     assert "row_number" not in plan
 
 
-def test_training_rows_are_computed_once(spark):
+@pytest.mark.parametrize("judge", [False, True])
+def test_training_rows_are_computed_once(spark, judge):
+    seen = []
+    on_epoch = (lambda epoch, fitted, predicted: seen.append(predicted.where("risk > 0").count())) if judge else None
     computed = spark.sparkContext.accumulator(0)
 
     @F.udf("array<double>")
@@ -68,5 +71,6 @@ def test_training_rows_are_computed_once(spark):
         F.col("id").alias("PatientID"), F.lit(None).cast("date").alias("RecordTime"), (F.col("id") % 2).cast("int").alias("Outcome"),
         F.lit(None).cast("double").alias("LOS"), F.when(F.col("id") < 30, "train").otherwise("val").alias("split"), features("id").alias("features"),
     )
-    fit_network(rows, network_spec("MLP", 2), epochs=2)
+    fit_network(rows, network_spec("MLP", 2), epochs=2, on_epoch=on_epoch)
     assert computed.value == 40
+    assert seen == ([10, 10] if judge else [])
